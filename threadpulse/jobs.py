@@ -187,3 +187,30 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# ---- integrity ------------------------------------------------------------------
+
+def read_forum_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    names = ("users", "topics", "messages", "logs", "action_type", "target_types")
+    return {n: read_table(spark, tables_dir, n) for n in names}
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from threadpulse.operators.integrity import check_not_null as run
+    return run(read_forum_tables(spark, tables_dir))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from threadpulse.operators.integrity import check_unique as run
+    return run(read_forum_tables(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from threadpulse.operators.integrity import check_foreign_keys as run
+    return run(read_forum_tables(spark, tables_dir))
+
+
+def validate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from threadpulse.operators.integrity import validate_tables as run
+    return run(read_forum_tables(spark, tables_dir))

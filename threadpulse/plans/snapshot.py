@@ -113,7 +113,9 @@ def snapshot_freshness(logs: DataFrame, snapshot: DataFrame | None) -> DataFrame
     if snapshot is None:
         snapshot = spark.createDataFrame([], SERIES_SCHEMA)
     last_snap = snapshot.agg(F.max("day").alias("last_snapshot_day"))
-    return (last_log.crossJoin(last_snap)
+    # Both sides are single-row aggregates; a constant key pairs them.
+    return (last_log.withColumn("_k", F.lit(1)).join(last_snap.withColumn("_k", F.lit(1)), "_k")
+            .drop("_k")
             .withColumn("dates_are_equal",
                         F.col("last_log_day") == F.col("last_snapshot_day")))
 
