@@ -214,3 +214,84 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     from threadpulse.operators.integrity import validate_tables as run
     return run(read_forum_tables(spark, tables_dir))
+
+
+# ---- incoming files and loads ---------------------------------------------------
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/batch_lines.parquet")
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming CSV data lines that cannot be loaded, with the first reason."""
+    from threadpulse.sources.batches import quarantine_bad_lines as run
+    return run(_lines(spark, tables_dir))
+
+
+def csv_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the incoming log files strictly; fails on the first malformed line."""
+    from threadpulse.sources.batches import csv_typed_scan as run
+    return run(_lines(spark, tables_dir))
+
+
+def append_log_batch(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Append each incoming log file whole or not at all, after the loaded log."""
+    from threadpulse.plans.ingest import append_log_batches
+    t = read_forum_tables(spark, tables_dir)
+    return append_log_batches(_lines(spark, tables_dir), t["logs"], t["users"],
+                              store or new_work_dir(spark, "log-batches"))
+
+
+def load_incoming_batches(spark: SparkSession, tables_dir: str,
+                          store: str | None = None) -> DataFrame:
+    """Ingest every incoming batch folder into a store seeded with the given tables."""
+    from threadpulse.plans.ingest import load_incoming_batches as run
+    t = read_forum_tables(spark, tables_dir)
+    return run(_lines(spark, tables_dir), t, store or new_work_dir(spark, "incoming"))
+
+
+def _staged(spark: SparkSession, tables_dir: str):
+    t = read_forum_tables(spark, tables_dir)
+    staged = {k: t[k] for k in ("users", "topics", "messages", "logs")}
+    dictionaries = {k: t[k] for k in ("action_type", "target_types")}
+    return staged, dictionaries
+
+
+def load_tables(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Validate the four tables as one staged load and load them all or none."""
+    from threadpulse.plans.ingest import load_tables as run
+    staged, dictionaries = _staged(spark, tables_dir)
+    return run(staged, dictionaries, store or new_work_dir(spark, "load"))
+
+
+def truncate_reload(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Replace the managed tables with the staged ones if they validate."""
+    from threadpulse.plans.ingest import truncate_reload as run
+    staged, dictionaries = _staged(spark, tables_dir)
+    return run(staged, dictionaries, store or new_work_dir(spark, "reload"))
+
+
+def late_batch_backfill(spark: SparkSession, tables_dir: str, from_date=REPORT_FROM,
+                        to_date=REPORT_TO, store: str | None = None) -> DataFrame:
+    """Add the incoming log rows and return the report days whose figures changed."""
+    from threadpulse.plans.ingest import backfill_changed_days
+    return backfill_changed_days(_logs(spark, tables_dir), _lines(spark, tables_dir),
+                                 store or new_work_dir(spark, "backfill"), from_date, to_date)
+
+
+def csv_table_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Save the action log as a CSV folder and read it back."""
+    from threadpulse.sources.csv_files import export_logs_csv, read_logs_csv
+    path = out or new_work_dir(spark, "logs-csv")
+    export_logs_csv(_logs(spark, tables_dir), path, mode="overwrite")
+    return read_logs_csv(spark, path)
+
+
+def report_csv_export(spark: SparkSession, tables_dir: str, from_date=REPORT_FROM,
+                      to_date=REPORT_TO, path: str | None = None) -> DataFrame:
+    """Run the daily report and save it as one CSV file; return the file read back."""
+    from threadpulse.sources.csv_files import read_report_csv, write_single_csv
+    report = daily_report(spark, tables_dir, from_date, to_date)
+    target = path or f"{new_work_dir(spark, 'report')}.csv"
+    write_single_csv(report, target, sort_by="day")
+    return read_report_csv(spark, target)
