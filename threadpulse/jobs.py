@@ -295,3 +295,58 @@ def report_csv_export(spark: SparkSession, tables_dir: str, from_date=REPORT_FRO
     target = path or f"{new_work_dir(spark, 'report')}.csv"
     write_single_csv(report, target, sort_by="day")
     return read_report_csv(spark, target)
+
+
+# ---- synthetic data -------------------------------------------------------------
+
+SYNTH_START, SYNTH_DAYS, SYNTH_SEED = "2026-01-01", 30, 2026
+
+
+def synth_users(spark: SparkSession, tables_dir: str, seed: int = SYNTH_SEED) -> DataFrame:
+    """As many synthetic accounts as the accounts table has distinct ids."""
+    from threadpulse.operators.synth import synth_users as run
+    n = read_table(spark, tables_dir, "users").select("id").distinct().count()
+    return run(spark, n, SYNTH_START, SYNTH_DAYS, seed)
+
+
+def synth_topics(spark: SparkSession, tables_dir: str, seed: int = SYNTH_SEED) -> DataFrame:
+    """Synthetic topics written by the accounts of the users table."""
+    from threadpulse.operators.synth import synth_topics as run
+    return run(read_table(spark, tables_dir, "users"), SYNTH_START, SYNTH_DAYS, seed)
+
+
+def synth_messages(spark: SparkSession, tables_dir: str, seed: int = SYNTH_SEED) -> DataFrame:
+    """Synthetic messages in the topics table, by the accounts of the users table."""
+    from threadpulse.operators.synth import synth_messages as run
+    t = read_forum_tables(spark, tables_dir)
+    return run(t["topics"], t["users"], SYNTH_START, SYNTH_DAYS, seed)
+
+
+def synth_logs(spark: SparkSession, tables_dir: str, seed: int = SYNTH_SEED,
+               shards: int = 4) -> DataFrame:
+    """A synthetic action log over the given accounts, topics and messages, in shards."""
+    from threadpulse.operators.synth import synth_logs as run
+    t = read_forum_tables(spark, tables_dir)
+    codes = sorted(r["id"] for r in t["action_type"].select("id").collect())
+    return run(t["users"], t["topics"], t["messages"], codes, SYNTH_START, SYNTH_DAYS, seed, shards)
+
+
+def cap_topic_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day by day: creates, delete attempts, kept attempts, deletes and topic balance."""
+    from threadpulse.operators.delete_cap import cap_topic_deletes as run
+    return run(_logs(spark, tables_dir))
+
+
+def generate_dataset(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Generate the default data set (30 days, 100 accounts) as CSV folders; row counts."""
+    from threadpulse.plans.generate import generate_dataset as run
+    codes = sorted(r["id"] for r in read_table(spark, tables_dir, "action_type").select("id").collect())
+    return run(spark, codes, out or new_work_dir(spark, "dataset"))
+
+
+def full_run(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Generate, load, refresh the snapshot and export the 31-day report."""
+    from threadpulse.plans.generate import full_run as run
+    t = read_forum_tables(spark, tables_dir)
+    dictionaries = {k: t[k] for k in ("action_type", "target_types")}
+    return run(spark, dictionaries, work or new_work_dir(spark, "full-run"))
