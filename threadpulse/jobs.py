@@ -350,3 +350,17 @@ def full_run(spark: SparkSession, tables_dir: str, work: str | None = None) -> D
     t = read_forum_tables(spark, tables_dir)
     dictionaries = {k: t[k] for k in ("action_type", "target_types")}
     return run(spark, dictionaries, work or new_work_dir(spark, "full-run"))
+
+
+def snapshot_refresh_versioned(spark: SparkSession, tables_dir: str,
+                               store: str | None = None) -> DataFrame:
+    """Refresh the stored series whenever the log's (row count, highest id) changed.
+
+    The raw log carries no ids, so it is first numbered 1..N in log order, as a
+    load would number it; a second refresh of the same log rebuilds nothing.
+    """
+    from threadpulse.operators.ids import assign_serial_ids
+    store = store or new_work_dir(spark, "snapshot")
+    logs = assign_serial_ids(_logs(spark, tables_dir), 0)
+    SN.refresh_by_version(logs, store)
+    return SN.refresh_by_version(logs, store)
