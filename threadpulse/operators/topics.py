@@ -37,15 +37,23 @@ def calendar_from_data(logs: DataFrame) -> DataFrame:
 
 
 def gap_fill_topic_changes(logs: DataFrame) -> DataFrame:
-    """Daily change on every date between the first and last topic event, 0 when quiet."""
+    """Daily change on every date between the first and last topic event, 0 when quiet.
+
+    Each day with events expands to itself plus the quiet days before the next
+    event day, so the log is scanned once and no separate bounds are needed.
+    The series has one row per event day, ordered by a window without a
+    partition key: a bounded number of rows whatever the size of the log.
+    """
     changes = daily_topic_change(logs)
-    days = calendar_between(bounds_of(changes))
-    return (days.join(changes, "day", "left")
-            .select("day", F.coalesce(F.col("change"), F.lit(0).cast("bigint")).alias("change")))
+    following = F.lead("day").over(_by_day())
+    last = F.coalesce(F.date_sub(following, 1), F.col("day"))
+    return (changes.select("day", "change", last.alias("_last"))
+            .select(F.explode(F.sequence("day", "_last")).alias("_d"), "day", "change")
+            .select(F.col("_d").alias("day"),
+                    F.when(F.col("_d") == F.col("day"), F.col("change"))
+                    .otherwise(F.lit(0).cast("bigint")).alias("change")))
 
 
-# The series holds one row per day of history, so these windows need no partition
-# key: a year is 365 rows whatever the size of the log.
 def _by_day():
     return Window.orderBy("day")
 

@@ -272,11 +272,18 @@ def _earliest_per_key(cands: DataFrame, accepted: DataFrame, keys: list[str]) ->
     return out
 
 
+def _keys_span_batches(cands: DataFrame, keys: list[str]) -> bool:
+    spans = [cands.where(F.col(k).isNotNull()).groupBy(k)
+             .agg(F.count_distinct("batch").alias("_nb")).where("_nb > 1").select(F.lit(1).alias("_x"))
+             for k in keys]
+    return len(_union_all(spans).limit(1).collect()) > 0
+
+
 def _resolve_keyed(table: str, parsed: DataFrame, given: DataFrame,
                    parents: dict[str, DataFrame]) -> DataFrame:
     """Per-line status of a keyed file: appended, dropped repeat or quarantined."""
     keys = LOAD_KEYS[table]
-    lines = _dedupe_repeats(good_lines(parsed))
+    lines = _dedupe_repeats(good_lines(parsed)).cache()
     firsts = lines.where(~F.col("_repeat"))
     conflict = F.lit(False)
     for n, key in enumerate(keys):
@@ -291,18 +298,23 @@ def _resolve_keyed(table: str, parsed: DataFrame, given: DataFrame,
     for n, (column, parent) in enumerate(LOAD_REFERENCES.get(table, [])):
         firsts = _reference_ok(firsts, column, parents[parent], f"_ref{n}")
         refs_ok = refs_ok & F.col(f"_ref{n}")
-    firsts = firsts.withColumn("_conflict", conflict).withColumn("_refs_ok", refs_ok)
+    firsts = firsts.withColumn("_conflict", conflict).withColumn("_refs_ok", refs_ok).cache()
     cands = firsts.where(~F.col("_conflict") & F.col("_refs_ok")).checkpoint()
-    # An earlier batch's accepted line owns a key; resolving the earliest owner
-    # is exact after one step for one key and reaches a fixed point for two.
-    accepted = _earliest_per_key(cands, cands, keys).checkpoint()
-    if len(keys) > 1:
+    # An earlier batch's accepted line owns a key.  With one key the earliest
+    # candidate wins outright; with two, ownership can chain across batches,
+    # so it is iterated to its fixed point, but only when some key value
+    # actually occurs in more than one batch.
+    accepted = _earliest_per_key(cands, cands, keys).cache()
+    if len(keys) > 1 and _keys_span_batches(cands, keys):
         for _ in range(64):
             nxt = _earliest_per_key(cands, accepted, keys).checkpoint()
-            if nxt.count() == accepted.count() and \
-                    nxt.join(accepted, ["file_name", "line_no"], "left_anti").limit(1).count() == 0:
-                break
+            changed = (nxt.select("file_name", "line_no")
+                       .exceptAll(accepted.select("file_name", "line_no")).limit(1).count()
+                       + accepted.select("file_name", "line_no")
+                       .exceptAll(nxt.select("file_name", "line_no")).limit(1).count())
             accepted = nxt
+            if changed == 0:
+                break
     acc_keys = accepted.select("file_name", "line_no", F.lit(True).alias("_acc"))
     status = (firsts.join(acc_keys, ["file_name", "line_no"], "left")
               .withColumn("status", F.when(F.col("_acc").isNotNull(), F.lit("appended"))
@@ -347,6 +359,7 @@ def load_incoming_batches(lines: DataFrame, tables: dict[str, DataFrame], store:
         quarantined.append(bad_lines(parsed).select("file_name", "line_no", "line", "batch",
                                                     F.col("reason").alias("status")))
         parents = {p: _parent_first_batch(given[p], accepted.get(p)) for p in ("users", "topics")}
+        # Each table's verdicts are a lineage boundary: later tables join to them.
         status = _resolve_keyed(table, parsed, given[table], parents).checkpoint()
         statuses[table] = status
         accepted[table] = status.where(F.col("status") == "appended")
@@ -387,7 +400,7 @@ def load_incoming_batches(lines: DataFrame, tables: dict[str, DataFrame], store:
                .select("file_name", "n_lines",
                        F.coalesce("n_quarantined", F.lit(0)).alias("n_quarantined"),
                        F.coalesce("n_appended", F.lit(0)).alias("n_appended"))
-               .checkpoint())
+               .cache())
     finished = lines.select(batch_name().alias("batch")).distinct() \
         .withColumn("finished_at", F.lit(_now()))
     finished.write.mode("append").parquet(f"{root}/batches")

@@ -4,7 +4,7 @@ Storage layout under one folder:
 
 * ``series/v=<n>``: complete versions of the series, written once each;
 * ``versions``: a small append-only ledger, one row per finished version
-  (version, path, the log version it was built from, its last day).
+  (version, path, the log version it was built from).
 
 A version becomes visible only when its ledger row is appended, which happens
 after the series files are fully written.  Readers take the highest version in
@@ -35,7 +35,6 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("log_rows", T.LongType()),
     T.StructField("log_max_id", T.LongType()),
-    T.StructField("last_day", T.DateType()),
     T.StructField("built_at", T.TimestampType()),
 ])
 
@@ -89,10 +88,9 @@ def write_series(spark: SparkSession, store: str, series: DataFrame,
      .repartition(1).sortWithinPartitions("day")
      .write.mode("overwrite").parquet(path))
     stored = spark.read.schema(SERIES_SCHEMA).parquet(path)
-    last_day = stored.agg(F.max("day")).first()[0]
     ledger_row = spark.createDataFrame(
-        [(number, path, version[0], version[1], last_day,
-          dt.datetime.now(dt.timezone.utc))], LEDGER_SCHEMA)
+        [(number, path, version[0], version[1], dt.datetime.now(dt.timezone.utc))],
+        LEDGER_SCHEMA)
     ledger_row.coalesce(1).write.mode("append").parquet(_ledger_path(store))
     return stored
 
@@ -109,7 +107,8 @@ def snapshot_freshness(logs: DataFrame, snapshot: DataFrame | None) -> DataFrame
     NULL when either side is empty (or no snapshot is stored).
     """
     spark = logs.sparkSession
-    last_log = logs.agg(F.max(utc_day("event_time")).alias("last_log_day"))
+    # The UTC day is monotonic in time, so the day of the latest event is the latest day.
+    last_log = logs.agg(F.max("event_time").alias("_t")).select(utc_day("_t").alias("last_log_day"))
     if snapshot is None:
         snapshot = spark.createDataFrame([], SERIES_SCHEMA)
     last_snap = snapshot.agg(F.max("day").alias("last_snapshot_day"))
