@@ -19,9 +19,10 @@ def with_dense_index(df: DataFrame, order: list[Column], start, name: str = "id"
     retry, then a per-partition count (one row per partition) gives each
     partition's offset.  Rows equal in every order column are interchangeable.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution may merge small neighbouring
+    # ranges; merged partitions stay in range order, so positions remain exact.
+    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
+              else df.repartitionByRange(*order)).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _SHIFT)
     counts = tagged.groupBy(part.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))

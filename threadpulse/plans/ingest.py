@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from threadpulse import schema as S
 from threadpulse.operators.ids import log_order, with_dense_index
 from threadpulse.operators.integrity import missing_parents, repeated_keys
+from threadpulse.session import path_exists
 from threadpulse.sources.batches import batch_name, bad_lines, file_kind, good_lines, parse_lines
 
 ORDERED_TABLES = ("users", "topics", "messages", "logs")
@@ -49,11 +50,10 @@ def _now() -> dt.datetime:
 
 def read_id_counter(spark: SparkSession, store: str) -> int:
     """Highest log id ever issued (0 for a new store); it survives truncation."""
-    try:
-        row = spark.read.schema(COUNTER_SCHEMA).parquet(f"{store}/id_counter") \
-            .agg(F.max("max_id")).first()
-    except Exception:
+    if not path_exists(spark, f"{store}/id_counter"):
         return 0
+    row = spark.read.schema(COUNTER_SCHEMA).parquet(f"{store}/id_counter") \
+        .agg(F.max("max_id")).first()
     return int(row[0]) if row and row[0] is not None else 0
 
 
@@ -112,10 +112,9 @@ def _load_counts(flagged: dict[str, DataFrame]) -> DataFrame:
 def _write_load(spark: SparkSession, store: str, staged: dict[str, DataFrame]) -> str:
     """Write users, topics, messages and numbered logs as one new load version."""
     ledger = f"{store}/loads"
-    try:
+    version = 0
+    if path_exists(spark, ledger):
         version = spark.read.parquet(ledger).agg(F.max("version")).first()[0] or 0
-    except Exception:
-        version = 0
     path = f"{store}/tables/v={version + 1:06d}"
     for table in ("users", "topics", "messages"):
         staged[table].write.mode("overwrite").parquet(f"{path}/{table}")
@@ -127,10 +126,10 @@ def _write_load(spark: SparkSession, store: str, staged: dict[str, DataFrame]) -
 
 
 def current_load(spark: SparkSession, store: str) -> str | None:
-    try:
-        row = spark.read.parquet(f"{store}/loads").orderBy(F.col("version").desc()).first()
-    except Exception:
+    """Folder of the newest finished load, or None."""
+    if not path_exists(spark, f"{store}/loads"):
         return None
+    row = spark.read.parquet(f"{store}/loads").orderBy(F.col("version").desc()).first()
     return row["path"] if row else None
 
 
@@ -408,21 +407,17 @@ def load_incoming_batches(lines: DataFrame, tables: dict[str, DataFrame], store:
 
 
 def _finished_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/batches").select("batch").distinct()
-    except Exception:
+    if not path_exists(spark, f"{root}/batches"):
         return None
+    return spark.read.parquet(f"{root}/batches").select("batch").distinct()
 
 
 def _current_rows(spark: SparkSession, root: str, table: str, base: DataFrame,
                   done: DataFrame | None) -> DataFrame:
     """The given table plus rows appended by finished batches of this store."""
-    if done is None:
-        return base
-    try:
-        appended = spark.read.parquet(f"{root}/{table}").join(done, "batch", "left_semi")
-    except Exception:
+    if done is None or not path_exists(spark, f"{root}/{table}"):
         return base
+    appended = spark.read.parquet(f"{root}/{table}").join(done, "batch", "left_semi")
     return base.unionByName(appended.select(*base.columns))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from threadpulse import schema as S
 from threadpulse.functions.dates import utc_day
 from threadpulse.operators.topics import topic_growth_series
+from threadpulse.session import path_exists
 
 SERIES_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()),
@@ -48,10 +49,9 @@ def _ledger_path(store: str) -> str:
 
 
 def _read_ledger(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(_ledger_path(store))
-    except Exception:
+    if not path_exists(spark, _ledger_path(store)):
         return None
+    return spark.read.schema(LEDGER_SCHEMA).parquet(_ledger_path(store))
 
 
 def current_entry(spark: SparkSession, store: str):

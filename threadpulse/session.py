@@ -69,3 +69,11 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder under the shared checkpoint root for one job's tables."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/threadpulse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
