@@ -30,6 +30,8 @@ CASES = [
     (jobs.running_topic_total, OPS / "running_topic_total.sql"),
     (jobs.previous_topic_total, OPS / "previous_topic_total.sql"),
     (jobs.topic_growth_pct, OPS / "topic_growth_pct.sql"),
+    (jobs.daily_active_accounts, OPS / "daily_active_accounts.sql"),
+    (jobs.top_topics_by_messages, OPS / "top_topics_by_messages.sql"),
     (jobs.check_not_null, OPS / "check_not_null.sql"),
     (jobs.check_unique, OPS / "check_unique.sql"),
     (jobs.check_foreign_keys, OPS / "check_foreign_keys.sql"),

@@ -364,3 +364,19 @@ def snapshot_refresh_versioned(spark: SparkSession, tables_dir: str,
     logs = assign_serial_ids(_logs(spark, tables_dir), 0)
     SN.refresh_by_version(logs, store)
     return SN.refresh_by_version(logs, store)
+
+
+# ---- activity views -------------------------------------------------------------
+
+def daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct acting accounts per UTC day."""
+    from threadpulse.operators.activity import daily_active_accounts as run
+    return run(_logs(spark, tables_dir))
+
+
+def top_topics_by_messages(spark: SparkSession, tables_dir: str, from_date="2026-01-01",
+                           to_date="2026-03-31", k: int = 20) -> DataFrame:
+    """The busiest topics of the first quarter of 2026 by message events."""
+    from threadpulse.operators.activity import top_topics_by_messages as run
+    return run(_logs(spark, tables_dir), read_table(spark, tables_dir, "messages"),
+               from_date, to_date, k)
