@@ -62,10 +62,14 @@ def record_id_counter(spark: SparkSession, store: str, max_id: int) -> None:
         .coalesce(1).write.mode("append").parquet(f"{store}/id_counter")
 
 
-def assign_and_record_ids(logs: DataFrame, store: str) -> DataFrame:
-    """Number log rows after the recorded counter and record the new highest id."""
+def assign_and_record_ids(logs: DataFrame, store: str, after: int | None = None) -> DataFrame:
+    """Number log rows after the highest id issued and record the new highest id.
+
+    ``after`` defaults to the store's recorded counter; a larger given value
+    wins, so ids are never reused.
+    """
     spark = logs.sparkSession
-    after = read_id_counter(spark, store)
+    after = max(read_id_counter(spark, store), after or 0)
     numbered = with_dense_index(logs, log_order(), after)
     top = numbered.agg(F.max("id")).first()[0]
     if top is not None:
@@ -75,38 +79,42 @@ def assign_and_record_ids(logs: DataFrame, store: str) -> DataFrame:
 
 # ---- validated loads ------------------------------------------------------------
 
-def row_violations(tables: dict[str, DataFrame], dictionaries: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each staged table with ``_bad``: the row breaks at least one constraint.
+def violation_counts(tables: dict[str, DataFrame], dictionaries: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, n_staged, n_bad): rows in each staged table, and rows breaking a constraint.
 
-    Repeated keys and dangling references are first reduced to their (small)
-    sets of offending values, then joined back to flag rows.
+    A row is bad when a required column is NULL, its key value is repeated, or
+    a non-NULL reference names no parent.  Each table is first aggregated by
+    the columns the checks read (keys, references and a NULL flag) with
+    map-side partial aggregation, so the busiest account of the log becomes
+    one row per task; only that aggregate meets the small sets of repeated
+    keys and missing parents.
     """
     parents = {**tables, **dictionaries}
-    out = {}
-    for table, df in tables.items():
-        conds = [F.col(c).isNull() for c in S.REQUIRED_COLUMNS[table]]
-        flagged = df
-        for n, (t, c) in enumerate(k for k in S.UNIQUE_KEYS if k[0] == table):
-            dups = repeated_keys(df, c).select(F.col("key_value").alias(f"_dup{n}"),
-                                               F.lit(True).alias(f"_isdup{n}"))
-            flagged = flagged.join(dups, F.col(c).cast("string") == F.col(f"_dup{n}"), "left")
-            conds.append(F.col(f"_isdup{n}").isNotNull())
-        for n, (child, col, parent, pcol) in enumerate(fk for fk in S.FOREIGN_KEYS if fk[0] == table):
+    frames = []
+    for table in ORDERED_TABLES:
+        df = tables[table]
+        keys = [c for t, c in S.UNIQUE_KEYS if t == table]
+        refs = [(col, parent, pcol) for child, col, parent, pcol in S.FOREIGN_KEYS if child == table]
+        cols = list(dict.fromkeys(keys + [col for col, _, _ in refs]))
+        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in S.REQUIRED_COLUMNS[table]])
+        grouped = df.groupBy(*cols, any_null.alias("_null")).agg(F.count(F.lit(1)).alias("_n"))
+        bad = F.col("_null")
+        for n, key in enumerate(keys):
+            dups = repeated_keys(df, key).select(F.col("key_value").alias(f"_dup{n}"),
+                                                 F.lit(True).alias(f"_isdup{n}"))
+            grouped = grouped.join(dups, F.col(key).cast("string") == F.col(f"_dup{n}"), "left")
+            bad = bad | F.col(f"_isdup{n}").isNotNull()
+        for n, (col, parent, pcol) in enumerate(refs):
             miss = missing_parents(df, col, parents[parent], pcol,
                                    small_parent=parent in dictionaries) \
                 .select(F.col("missing_value").alias(f"_mv{n}"), F.lit(True).alias(f"_ismiss{n}"))
-            flagged = flagged.join(miss, F.col(col).cast("bigint") == F.col(f"_mv{n}"), "left")
-            conds.append(F.col(f"_ismiss{n}").isNotNull())
-        bad = reduce(lambda a, b: a | b, conds)
-        out[table] = flagged.select(*df.columns, bad.alias("_bad"))
-    return out
-
-
-def _load_counts(flagged: dict[str, DataFrame]) -> DataFrame:
-    return _union_all([
-        flagged[t].agg(F.count(F.lit(1)).alias("n_staged"), F.count_if("_bad").alias("n_bad"))
-        .select(F.lit(t).alias("table_name"), "n_staged", "n_bad")
-        for t in ORDERED_TABLES])
+            grouped = grouped.join(miss, F.col(col).cast("bigint") == F.col(f"_mv{n}"), "left")
+            bad = bad | F.col(f"_ismiss{n}").isNotNull()
+        frames.append(grouped.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_staged"),
+                                  F.coalesce(F.sum(F.when(bad, F.col("_n"))), F.lit(0))
+                                  .cast("bigint").alias("n_bad"))
+                      .select(F.lit(table).alias("table_name"), "n_staged", "n_bad"))
+    return _union_all(frames)
 
 
 def _write_load(spark: SparkSession, store: str, staged: dict[str, DataFrame]) -> str:
@@ -140,7 +148,7 @@ def load_tables(staged: dict[str, DataFrame], dictionaries: dict[str, DataFrame]
     Returns (table_name, n_staged, n_bad, loaded, n_rows).
     """
     spark = staged["logs"].sparkSession
-    counts = _load_counts(row_violations(staged, dictionaries)).cache()
+    counts = violation_counts(staged, dictionaries).cache()
     total_bad = counts.agg(F.sum("n_bad")).first()[0] or 0
     loaded = total_bad == 0
     if loaded:
@@ -157,7 +165,7 @@ def truncate_reload(staged: dict[str, DataFrame], dictionaries: dict[str, DataFr
     a failed validation changes nothing.
     """
     spark = staged["logs"].sparkSession
-    counts = _load_counts(row_violations(staged, dictionaries)).cache()
+    counts = violation_counts(staged, dictionaries).cache()
     if (counts.agg(F.sum("n_bad")).first()[0] or 0) == 0:
         _write_load(spark, store, staged)
     path = current_load(spark, store)
