@@ -22,9 +22,33 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _null_counts(table: str, df: DataFrame, columns: list[str]) -> DataFrame:
-    aggs = [F.count_if(F.col(c).isNull()).alias(c) for c in columns]
-    counted = df.agg(*aggs)
+def profile(table: str, df: DataFrame) -> DataFrame:
+    """One aggregate per table feeding every check: rows grouped by the table's
+    key and reference columns, with row counts and NULL counts of required columns.
+
+    Every check derived from it shares one scan and one exchange (Spark reuses
+    identical exchanges within a query); the log collapses to its distinct
+    (account, action, target type) combinations.
+    """
+    keys = [c for t, c in S.UNIQUE_KEYS if t == table]
+    refs = [c for child, c, _, _ in S.FOREIGN_KEYS if child == table]
+    cols = list(dict.fromkeys(keys + refs))
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in S.REQUIRED_COLUMNS[table]]
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"), *nulls)
+
+
+def _profiles(tables: dict[str, DataFrame], shared: bool = False) -> dict[str, DataFrame]:
+    """Profiles of the forum tables.  ``shared`` checkpoints each one (it is far
+    smaller than its table) when several checks read it, since pushed-down
+    key filters would otherwise give every check its own scan of the table."""
+    out = {t: profile(t, tables[t]) for t in S.REQUIRED_COLUMNS if t in tables}
+    return {t: p.checkpoint() for t, p in out.items()} if shared else out
+
+
+def _null_counts(table: str, prof: DataFrame) -> DataFrame:
+    columns = S.REQUIRED_COLUMNS[table]
+    counted = prof.agg(*[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).cast("bigint").alias(c)
+                         for c in columns])
     stack = ", ".join(f"'{c}', `{c}`" for c in columns)
     return counted.select(F.lit(table).alias("table_name"),
                           F.expr(f"stack({len(columns)}, {stack}) AS (column_name, n_null)"))
@@ -32,48 +56,58 @@ def _null_counts(table: str, df: DataFrame, columns: list[str]) -> DataFrame:
 
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     """NULL count of every required column (zero counts included)."""
-    return _union_all([_null_counts(t, tables[t], cols)
-                       for t, cols in S.REQUIRED_COLUMNS.items() if t in tables])
+    profiles = _profiles(tables)
+    return _union_all([_null_counts(t, p) for t, p in profiles.items()])
 
 
-def repeated_keys(df: DataFrame, column: str) -> DataFrame:
-    """(key_value, n_rows) for each non-NULL value held by two or more rows."""
+def repeated_keys(df: DataFrame, column: str, counts: str | None = None) -> DataFrame:
+    """(key_value, n_rows) for each non-NULL value held by two or more rows.
+
+    ``counts`` names a column of pre-aggregated row counts, when ``df`` is a profile.
+    """
+    n = F.sum(counts) if counts else F.count(F.lit(1))
     return (df.where(F.col(column).isNotNull())
             .groupBy(F.col(column).cast("string").alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("n_rows"))
+            .agg(n.cast("bigint").alias("n_rows"))
             .where(F.col("n_rows") > 1))
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Every key value held by more than one row: ids and usernames compared exactly."""
+    profiles = _profiles(tables)
     return _union_all([
-        repeated_keys(tables[t], c).select(F.lit(t).alias("table_name"),
-                                           F.lit(c).alias("column_name"), "key_value", "n_rows")
-        for t, c in S.UNIQUE_KEYS if t in tables])
+        repeated_keys(profiles[t], c, "_n").select(F.lit(t).alias("table_name"),
+                                                   F.lit(c).alias("column_name"),
+                                                   "key_value", "n_rows")
+        for t, c in S.UNIQUE_KEYS if t in profiles])
 
 
 def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_column: str = "id",
-                    small_parent: bool = False) -> DataFrame:
+                    small_parent: bool = False, counts: str | None = None) -> DataFrame:
     """(missing_value, n_rows): non-NULL child values with no parent row."""
+    n = F.sum(counts) if counts else F.count(F.lit(1))
     keys = (child.where(F.col(column).isNotNull())
             .groupBy(F.col(column).cast("bigint").alias("missing_value"))
-            .agg(F.count(F.lit(1)).alias("n_rows")))
+            .agg(n.cast("bigint").alias("n_rows")))
     parents = parent.select(F.col(parent_column).cast("bigint").alias("missing_value"))
     if small_parent:
         parents = F.broadcast(parents)
     return keys.join(parents, "missing_value", "left_anti")
 
 
+def _missing(profiles: dict[str, DataFrame], tables: dict[str, DataFrame]):
+    for child, col, parent, pcol in S.FOREIGN_KEYS:
+        yield child, col, missing_parents(profiles[child], col, tables[parent], pcol,
+                                          small_parent=parent in DICTIONARY_PARENTS, counts="_n")
+
+
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Dangling references for the six foreign keys (target_id is not checked)."""
-    frames = []
-    for child, col, parent, pcol in S.FOREIGN_KEYS:
-        missing = missing_parents(tables[child], col, tables[parent], pcol,
-                                  small_parent=parent in DICTIONARY_PARENTS)
-        frames.append(missing.select(F.lit(child).alias("child_table"),
-                                     F.lit(col).alias("child_column"),
-                                     "missing_value", "n_rows"))
-    return _union_all(frames)
+    profiles = _profiles(tables, shared=True)
+    return _union_all([
+        missing.select(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
+                       "missing_value", "n_rows")
+        for child, col, missing in _missing(profiles, tables)])
 
 
 def _summary(check: str, table: str, column: str, bad: DataFrame, values: Column | None) -> DataFrame:
@@ -87,20 +121,19 @@ def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """One quality summary: 15 not-null, 4 unique and 6 foreign-key rows, zeros included.
 
     n_bad_rows counts failing rows (every copy of a repeated key); n_values
-    counts distinct failing values (NULL for the not-null checks).
+    counts distinct failing values (NULL for the not-null checks).  All rows
+    derive from one profile per table.
     """
-    nulls = check_not_null(tables).select(
+    profiles = _profiles(tables, shared=True)
+    nulls = _union_all([_null_counts(t, p) for t, p in profiles.items()]).select(
         F.lit("not_null").alias("check"), "table_name", "column_name",
         F.col("n_null").alias("n_bad_rows"), F.lit(None).cast("bigint").alias("n_values"))
     frames = [nulls]
     for t, c in S.UNIQUE_KEYS:
-        frames.append(_summary("unique", t, c, repeated_keys(tables[t], c),
-                               F.count(F.lit(1)).cast("bigint")))
-    for child, col, parent, pcol in S.FOREIGN_KEYS:
-        missing = missing_parents(tables[child], col, tables[parent], pcol,
-                                  small_parent=parent in DICTIONARY_PARENTS)
-        frames.append(_summary("foreign_key", child, col, missing,
+        frames.append(_summary("unique", t, c, repeated_keys(profiles[t], c, "_n"),
                                F.count(F.lit(1)).cast("bigint")))
+    for child, col, missing in _missing(profiles, tables):
+        frames.append(_summary("foreign_key", child, col, missing, F.count(F.lit(1)).cast("bigint")))
     return _union_all(frames)
 
 
