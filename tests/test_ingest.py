@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
 from threadpulse import schema as S
 from threadpulse.plans.ingest import append_log_batches, load_incoming_batches
@@ -92,3 +92,88 @@ def test_incoming_batches_follow_keys_and_references(spark, scratch):
     again = {r["file_name"]: tuple(r)[1:] for r in load_incoming_batches(lines, t, scratch).collect()}
     assert again == {}
     assert spark.read.parquet(f"{scratch}/logs").count() == 4
+
+
+KEY_POSITIONS = {"users": {"id": 0, "username": 1}, "topics": {"id": 0}, "messages": {"id": 0}}
+
+
+def _sequential_ingest(rows, users, topics, messages):
+    """The incoming-batch rules applied one batch and one file at a time, in plain Python."""
+    from line_rules import judge
+
+    known = {
+        ("users", "id"): {r["id"] for r in users if r["id"] is not None},
+        ("users", "username"): {r["username"] for r in users if r["username"] is not None},
+        ("topics", "id"): {r["id"] for r in topics if r["id"] is not None},
+        ("messages", "id"): {r["id"] for r in messages if r["id"] is not None},
+    }
+    files = {}
+    for r in rows:
+        files.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    batches = sorted({name.rsplit("/", 1)[0] for name in files})
+    out = {}
+    for batch in batches:
+        for table in ("users", "topics", "messages", "logs"):
+            name = f"{batch}/{table}.csv"
+            if name not in files:
+                continue
+            data = sorted(x for x in files[name] if x[0] > 1)
+            judged = [(no, line, *judge(line, table)) for no, line in data]
+            good = [(no, line, typed) for no, line, reason, typed in judged if reason is None]
+            quarantined = len(judged) - len(good)
+            appended = 0
+            if table == "logs":
+                for _, _, typed in good:
+                    if typed[1] is None or typed[1] in known[("users", "id")]:
+                        appended += 1
+                    else:
+                        quarantined += 1
+                out[name] = (len(data), quarantined, appended)
+                continue
+            first_of, firsts, repeats = {}, [], []
+            for no, line, typed in good:
+                if line in first_of:
+                    repeats.append(line)
+                else:
+                    first_of[line] = typed
+                    firsts.append((line, typed))
+            positions = KEY_POSITIONS[table]
+            seen = {k: {} for k in positions}
+            for _, typed in firsts:
+                for k, pos in positions.items():
+                    seen[k][typed[pos]] = seen[k].get(typed[pos], 0) + 1
+            accepted = set()
+            for line, typed in firsts:
+                clash = any(seen[k][typed[p]] > 1 or typed[p] in known[(table, k)]
+                            for k, p in positions.items())
+                if table == "topics":
+                    refs = typed[3] in known[("users", "id")]
+                elif table == "messages":
+                    refs = typed[2] in known[("topics", "id")] and (
+                        typed[3] is None or typed[3] in known[("users", "id")])
+                else:
+                    refs = True
+                if not clash and refs:
+                    accepted.add(line)
+                else:
+                    quarantined += 1
+            for line, typed in firsts:
+                if line in accepted:
+                    for k, p in positions.items():
+                        known[(table, k)].add(typed[p])
+            quarantined += sum(1 for line in repeats if line not in accepted)
+            out[name] = (len(data), quarantined, len(accepted))
+    return out
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_incoming_batches_match_sequential_rules(spark, data_root, scratch, sf):
+    import os
+    folder = os.path.join(data_root, sf)
+    tables = {n: spark.read.parquet(os.path.join(folder, f"{n}.parquet"))
+              for n in ("users", "topics", "messages", "logs", "batch_lines")}
+    lines = tables.pop("batch_lines")
+    got = {r["file_name"]: tuple(r)[1:] for r in load_incoming_batches(lines, tables, scratch).collect()}
+    want = _sequential_ingest(lines.collect(), tables["users"].collect(),
+                              tables["topics"].collect(), tables["messages"].collect())
+    assert got == want
