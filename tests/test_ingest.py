@@ -27,6 +27,7 @@ def _tables(spark, users, topics=(), messages=(), logs=()):
 
 
 def test_log_batches_are_all_or_nothing(spark, scratch):
+    # accounts, log rows and incoming files below are made up for the test
     t = _tables(spark, [(1, "ann", T0), (2, "bob", T0)],
                 logs=[(3, 1, T0, None, None, True)] * 3)
     files = {
@@ -49,6 +50,7 @@ def test_log_batches_are_all_or_nothing(spark, scratch):
 
 
 def test_incoming_batches_follow_keys_and_references(spark, scratch):
+    # accounts, topics and incoming files below are made up for the test
     t = _tables(spark, [(1, "ann", T0)], topics=[(10, "t", "x", 1, False, T0)])
     files = {
         "in/0001/users.csv": ["id,username,created_at", "2,bob,2026-01-01 00:00:00",

@@ -1,7 +1,8 @@
 """Deletes with the schema's referential rules, erasure and default filling.
 
 Parquet tables cannot delete rows in place, so each operation writes new
-versions of the changed tables to an output folder and returns row counts.
+versions of the changed tables to a new output folder (never over existing
+data) and returns row counts.
 """
 
 from __future__ import annotations
@@ -48,8 +49,8 @@ def delete_topics_cascade(topics: DataFrame, messages: DataFrame, logs: DataFram
     new_topics = topics.join(ids, topics["id"] == ids["_tid"], "left_anti")
     new_messages = messages.join(ids, messages["topic"] == ids["_tid"], "left_anti")
     out = out_dir.rstrip("/")
-    new_topics.write.mode("overwrite").parquet(f"{out}/topics")
-    new_messages.write.mode("overwrite").parquet(f"{out}/messages")
+    new_topics.write.mode("errorifexists").parquet(f"{out}/topics")
+    new_messages.write.mode("errorifexists").parquet(f"{out}/messages")
     spark = topics.sparkSession
     after = {"topics": spark.read.parquet(f"{out}/topics"),
              "messages": spark.read.parquet(f"{out}/messages"), "logs": logs}
@@ -60,12 +61,11 @@ def delete_topics_cascade(topics: DataFrame, messages: DataFrame, logs: DataFram
 
 
 def _blank(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """Set ``column`` to NULL where it names one of ``ids``; flag changed rows."""
+    """Set ``column`` to NULL where it names one of ``ids``."""
     joined = df.join(ids, df[column] == ids["_uid"], "left")
     hit = F.col("_uid").isNotNull()
-    return (joined.withColumn(column, F.when(hit, F.lit(None).cast("bigint"))
-                              .otherwise(F.col(column)))
-            .withColumn("_blanked", hit).drop("_uid"))
+    return joined.withColumn(column, F.when(hit, F.lit(None).cast("bigint"))
+                             .otherwise(F.col(column))).select(*df.columns)
 
 
 def delete_users_set_null(users: DataFrame, topics: DataFrame, messages: DataFrame,
@@ -83,11 +83,11 @@ def delete_users_set_null(users: DataFrame, topics: DataFrame, messages: DataFra
     ids = _id_set(user_ids, "_uid")
     out = out_dir.rstrip("/")
     users.join(ids, users["id"] == ids["_uid"], "left_anti") \
-        .write.mode("overwrite").parquet(f"{out}/users")
-    _blank(messages, "author", ids).drop("_blanked") \
-        .write.mode("overwrite").parquet(f"{out}/messages")
-    _blank(logs, "user_id", ids).drop("_blanked") \
-        .write.mode("overwrite").parquet(f"{out}/logs")
+        .write.mode("errorifexists").parquet(f"{out}/users")
+    _blank(messages, "author", ids) \
+        .write.mode("errorifexists").parquet(f"{out}/messages")
+    _blank(logs, "user_id", ids) \
+        .write.mode("errorifexists").parquet(f"{out}/logs")
     spark = users.sparkSession
     rows = [spark.read.parquet(f"{out}/users").agg(F.count(F.lit(1)).alias("n_after"))
             .select(F.lit("users").alias("table_name"), "n_after",

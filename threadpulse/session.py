@@ -71,9 +71,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/threadpulse/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system the path names."""
+def hadoop_fs(spark: SparkSession, path: str):
+    """(Hadoop Path, its FileSystem) for ``path``: local disk, HDFS or an object store alike."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    hpath, fs = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadpulse import schema as S
+from threadpulse.session import hadoop_fs
 
 log = logging.getLogger(__name__)
 
@@ -69,12 +70,6 @@ def read_logs_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_FILE_SCHEMA).options(**READ_OPTIONS).csv(path)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def write_single_csv(df: DataFrame, path: str, sort_by: str | None = None) -> int:
     """Write a small result as exactly one CSV file at ``path``; return the row count.
 
@@ -88,9 +83,9 @@ def write_single_csv(df: DataFrame, path: str, sort_by: str | None = None) -> in
     if sort_by:
         one = one.sortWithinPartitions(sort_by)
     one.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(staging)
-    stage_path, fs = _hadoop_path(spark, staging)
+    stage_path, fs = hadoop_fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")]
-    target, target_fs = _hadoop_path(spark, path)
+    target, target_fs = hadoop_fs(spark, path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     jvm = spark.sparkContext._jvm
     out = target_fs.create(target, True)
