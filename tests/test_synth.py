@@ -90,3 +90,15 @@ def test_cap_on_real_logs_never_negative_from_zero(spark, data_root):
     logs = spark.read.parquet(os.path.join(data_root, "sf0.01", "logs.parquet"))
     res = cap_topic_deletes(logs).collect()
     assert res and all(r["balance"] >= 0 for r in res)
+
+
+def test_generated_tables_pass_every_constraint(spark):
+    from threadpulse.operators.integrity import validate_tables
+    from threadpulse.plans.generate import generate_tables
+
+    tables = generate_tables(spark, CODES, "2026-01-01", 6, 15, seed=5)
+    tables["action_type"] = spark.createDataFrame(S.ACTION_TYPES, "id int, name string")
+    tables["target_types"] = spark.createDataFrame(S.TARGET_TYPES, "id int, name string")
+    summary = validate_tables(tables).collect()
+    assert len(summary) == 25
+    assert all(r["n_bad_rows"] == 0 for r in summary), [tuple(r) for r in summary if r["n_bad_rows"]]
