@@ -86,8 +86,7 @@ def main(argv: list[str] | None = None) -> int:
                 raise SystemExit(f"nothing loaded in {args.store}")
             logs = spark.read.parquet(f"{path}/logs")
             growth = snapshot.refresh_snapshot(logs, f"{args.store}/snapshot", args.policy)
-            result = report.daily_report(logs.select(*S.LOG_COLUMNS), args.from_date,
-                                         args.to_date, growth)
+            result = report.daily_report(logs, args.from_date, args.to_date, growth)
             n = write_single_csv(result, args.output, sort_by="day")
             print(f"wrote {n} rows to {args.output}")
         elif args.command == "full":

@@ -80,6 +80,6 @@ def full_run(spark: SparkSession, dictionaries: dict[str, DataFrame], work_dir:
     growth = snapshot.refresh_by_version(logs, f"{root}/store/snapshot")
     first = to_date_value(start)
     last = first + dt.timedelta(days=days)
-    result = report.daily_report(logs.select(*S.LOG_COLUMNS), first, last, growth)
+    result = report.daily_report(logs, first, last, growth)
     write_single_csv(result, f"{root}/report.csv", sort_by="day")
     return read_report_csv(spark, f"{root}/report.csv")

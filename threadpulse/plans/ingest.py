@@ -79,6 +79,16 @@ def assign_and_record_ids(logs: DataFrame, store: str, after: int | None = None)
 
 # ---- validated loads ------------------------------------------------------------
 
+def write_log_by_day(logs: DataFrame, path: str) -> None:
+    """Write a log partitioned by its UTC day, so reports over a period read
+    only that period's folders.  Rows are sorted by day inside each task, so
+    a task writes one file per day it holds; rows without a time land in the
+    default partition."""
+    from threadpulse.operators.events import with_utc_day
+    (with_utc_day(logs).sortWithinPartitions("day")
+     .write.mode("overwrite").partitionBy("day").parquet(path))
+
+
 def violation_counts(tables: dict[str, DataFrame], dictionaries: dict[str, DataFrame]) -> DataFrame:
     """(table_name, n_staged, n_bad): rows in each staged table, and rows breaking a constraint.
 
@@ -126,7 +136,7 @@ def _write_load(spark: SparkSession, store: str, staged: dict[str, DataFrame]) -
     path = f"{store}/tables/v={version + 1:06d}"
     for table in ("users", "topics", "messages"):
         staged[table].write.mode("overwrite").parquet(f"{path}/{table}")
-    assign_and_record_ids(staged["logs"], store).write.mode("overwrite").parquet(f"{path}/logs")
+    write_log_by_day(assign_and_record_ids(staged["logs"], store), f"{path}/logs")
     spark.createDataFrame([(version + 1, path, _now())],
                           "version long, path string, loaded_at timestamp") \
         .coalesce(1).write.mode("append").parquet(ledger)

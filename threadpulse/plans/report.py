@@ -31,7 +31,11 @@ def calendar_join_stats(logs: DataFrame, from_date, to_date) -> DataFrame:
     first, last = check_period(from_date, to_date)
     n_days = (last - first).days + 1
     spark = logs.sparkSession
-    stats = daily_stats(logs.where(event_time_in_days("event_time", first, last)))
+    in_period = event_time_in_days("event_time", first, last)
+    if "day" in logs.columns:
+        # a log stored by day: the same period as a partition filter prunes folders
+        in_period = in_period & F.col("day").between(F.lit(first), F.lit(last))
+    stats = daily_stats(logs.where(in_period))
     zero = F.lit(0).cast("bigint")
     return (calendar_range(spark, first, last)
             .join(_maybe_broadcast(stats, n_days), "day", "left")
