@@ -44,7 +44,11 @@ def gap_fill_topic_changes(logs: DataFrame) -> DataFrame:
     The series has one row per event day, ordered by a window without a
     partition key: a bounded number of rows whatever the size of the log.
     """
-    changes = daily_topic_change(logs)
+    return fill_changes(daily_topic_change(logs))
+
+
+def fill_changes(changes: DataFrame) -> DataFrame:
+    """(day, change) on every date from the first to the last day of ``changes``."""
     following = F.lead("day").over(_by_day())
     last = F.coalesce(F.date_sub(following, 1), F.col("day"))
     return (changes.select("day", "change", last.alias("_last"))
@@ -88,4 +92,10 @@ def topic_growth_pct(logs: DataFrame) -> DataFrame:
 
 def topic_growth_series(logs: DataFrame) -> DataFrame:
     """(day, topic_growth_pct) over the whole history of the log."""
-    return with_growth_pct(previous_topic_total(logs)).select("day", "topic_growth_pct")
+    return series_from_changes(daily_topic_change(logs))
+
+
+def series_from_changes(changes: DataFrame) -> DataFrame:
+    """(day, topic_growth_pct) from per-day changes (days with a topic event)."""
+    totals = with_previous_total(with_running_total(fill_changes(changes)))
+    return with_growth_pct(totals).select("day", "topic_growth_pct")

@@ -3,6 +3,9 @@
 Storage layout under one folder:
 
 * ``series/v=<n>``: complete versions of the series, written once each;
+* ``changes/v=<n>``: the per-day topic change (days with a topic event) the
+  version was built from, so new log rows can be merged without rereading
+  the history;
 * ``versions``: a small append-only ledger, one row per finished version
   (version, path, the log version it was built from).
 
@@ -15,6 +18,7 @@ and a failed rebuild leaves the previous version current.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +27,7 @@ from pyspark.sql import types as T
 
 from threadpulse import schema as S
 from threadpulse.functions.dates import utc_day
-from threadpulse.operators.topics import topic_growth_series
+from threadpulse.operators.topics import daily_topic_change, series_from_changes
 from threadpulse.session import path_exists
 
 SERIES_SCHEMA = T.StructType([
@@ -36,6 +40,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("log_rows", T.LongType()),
     T.StructField("log_max_id", T.LongType()),
+    T.StructField("changes_path", T.StringType()),
     T.StructField("built_at", T.TimestampType()),
 ])
 
@@ -78,27 +83,50 @@ def log_version(logs: DataFrame) -> tuple[int, int | None]:
     return int(row["n"]), (None if row["m"] is None else int(row["m"]))
 
 
+CHANGES_SCHEMA = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("change", T.LongType()),
+])
+
+
 def write_series(spark: SparkSession, store: str, series: DataFrame,
-                 version: tuple[int, int | None] = (None, None)) -> DataFrame:
-    """Store ``series`` as a new version and make it current; return it as stored."""
+                 version: tuple[int, int | None] = (None, None),
+                 changes: DataFrame | None = None, changes_path: str | None = None) -> DataFrame:
+    """Store ``series`` as a new current version, with the per-day changes behind
+    it (given as a frame to write, or as a folder already written)."""
     entry = current_entry(spark, store)
     number = 1 if entry is None else int(entry["version"]) + 1
-    path = f"{store.rstrip('/')}/series/v={number:06d}"
+    root = store.rstrip("/")
+    path = f"{root}/series/v={number:06d}"
+    if changes is not None:
+        changes_path = f"{root}/changes/v={number:06d}"
+        (changes.select(F.col("day").cast("date"), F.col("change").cast("bigint"))
+         .repartition(1).sortWithinPartitions("day").write.mode("overwrite").parquet(changes_path))
     (series.select(F.col("day").cast("date"), F.col("topic_growth_pct").cast(S.PCT_TYPE))
      .repartition(1).sortWithinPartitions("day")
      .write.mode("overwrite").parquet(path))
     stored = spark.read.schema(SERIES_SCHEMA).parquet(path)
     ledger_row = spark.createDataFrame(
-        [(number, path, version[0], version[1], dt.datetime.now(dt.timezone.utc))],
+        [(number, path, version[0], version[1], changes_path, dt.datetime.now(dt.timezone.utc))],
         LEDGER_SCHEMA)
     ledger_row.coalesce(1).write.mode("append").parquet(_ledger_path(store))
     return stored
 
 
 def build_snapshot(logs: DataFrame, store: str) -> DataFrame:
-    """Compute the growth series over all of the log and store it as a new version."""
+    """Compute the growth series over all of the log and store it as a new version.
+
+    The per-day changes (one row per day with a topic event) are written
+    first and the series is derived from the stored copy, so the log is read
+    once.
+    """
+    spark = logs.sparkSession
     version = log_version(logs) if "id" in logs.columns else (None, None)
-    return write_series(logs.sparkSession, store, topic_growth_series(logs), version)
+    changes_path = f"{store.rstrip('/')}/changes/built-{uuid.uuid4().hex[:12]}"
+    daily_topic_change(logs).repartition(1).write.mode("errorifexists").parquet(changes_path)
+    changes = spark.read.schema(CHANGES_SCHEMA).parquet(changes_path)
+    return write_series(spark, store, series_from_changes(changes), version,
+                        changes_path=changes_path)
 
 
 def snapshot_freshness(logs: DataFrame, snapshot: DataFrame | None) -> DataFrame:
@@ -163,25 +191,34 @@ def refresh_snapshot(logs: DataFrame, store: str, policy: str = "version",
     return refresh_by_last_day(logs, store, allow_stale)
 
 
-def upsert_by_day(logs: DataFrame, store: str) -> DataFrame:
-    """Merge recomputed days into the stored series by day and store the result.
+def upsert_by_day(new_rows: DataFrame, store: str) -> DataFrame:
+    """Merge new log rows into the stored series by day.
 
-    Days whose value changed (NULL-safe) or that are new replace or join the
-    stored ones; unchanged days are kept.  The merged series is written as a
-    new version, so no day is stored twice and readers never see a mix.
+    Only ``new_rows`` are read from the log: their per-day changes are added
+    to the stored per-day changes (changes add up day by day), the series is
+    recomputed from that small table, and the days whose value changed
+    (NULL-safe) or that are new replace or join the stored days.  The merged
+    series is written as a new version, so no day is stored twice and readers
+    never see a mix.
     """
-    spark = logs.sparkSession
-    fresh = topic_growth_series(logs)
-    old = read_series(spark, store)
-    if old is None:
-        return write_series(spark, store, fresh,
-                            log_version(logs) if "id" in logs.columns else (None, None))
+    spark = new_rows.sparkSession
+    entry = current_entry(spark, store)
+    delta = daily_topic_change(new_rows)
+    if entry is None:
+        return build_snapshot(new_rows, store)
+    if entry["changes_path"] is None:
+        raise SnapshotRefreshError("the stored series has no per-day changes to merge into; "
+                                   "build it again over the whole log")
+    old_changes = spark.read.schema(CHANGES_SCHEMA).parquet(entry["changes_path"])
+    merged = (old_changes.unionByName(delta.select("day", "change"))
+              .groupBy("day").agg(F.sum("change").cast("bigint").alias("change")))
+    fresh = series_from_changes(merged)
+    old = spark.read.schema(SERIES_SCHEMA).parquet(entry["path"])
     o = old.alias("o")
     changed = (fresh.alias("n")
                .join(o, F.col("n.day") == F.col("o.day"), "left")
                .where(F.col("o.day").isNull()
                       | ~F.col("n.topic_growth_pct").eqNullSafe(F.col("o.topic_growth_pct")))
                .select("n.day", "n.topic_growth_pct"))
-    merged = old.join(changed.select("day"), "day", "left_anti").unionByName(changed)
-    return write_series(spark, store, merged,
-                        log_version(logs) if "id" in logs.columns else (None, None))
+    result = old.join(changed.select("day"), "day", "left_anti").unionByName(changed)
+    return write_series(spark, store, result, (None, None), merged)
