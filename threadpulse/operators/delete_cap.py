@@ -65,7 +65,7 @@ def delete_cap_plan(topic_events: DataFrame, stream: str = "_stream") -> tuple[D
     succeeded = F.coalesce(F.col("success"), F.lit(False))
     creates = (topic_events.where(F.col("action") == S.CREATE_TOPIC)
                .groupBy(stream, "day").agg(F.count_if(succeeded).alias("creates")))
-    ranked = _rank_deletes(topic_events.where(F.col("action") == S.DELETE_TOPIC), stream).cache()
+    ranked = _rank_deletes(topic_events.where(F.col("action") == S.DELETE_TOPIC), stream)
     attempts = ranked.groupBy(stream, "day").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.array_sort(F.collect_list(F.when(~F.coalesce(F.col("success"), F.lit(False)),

@@ -38,11 +38,18 @@ def profile(table: str, df: DataFrame) -> DataFrame:
 
 
 def _profiles(tables: dict[str, DataFrame], shared: bool = False) -> dict[str, DataFrame]:
-    """Profiles of the forum tables.  ``shared`` checkpoints each one (it is far
-    smaller than its table) when several checks read it, since pushed-down
-    key filters would otherwise give every check its own scan of the table."""
+    """Profiles of the forum tables.
+
+    With ``shared`` (several checks read the profiles) the log's profile is
+    checkpointed: it is far smaller than the log, which would otherwise be
+    scanned once per check because each check's key filter is pushed down to
+    the scan.  The other tables' profiles are about as large as their key
+    columns, so rereading those columns costs no more than a checkpoint.
+    """
     out = {t: profile(t, tables[t]) for t in S.REQUIRED_COLUMNS if t in tables}
-    return {t: p.checkpoint() for t, p in out.items()} if shared else out
+    if shared and "logs" in out:
+        out["logs"] = out["logs"].checkpoint()
+    return out
 
 
 def _null_counts(table: str, prof: DataFrame) -> DataFrame:

@@ -127,6 +127,11 @@ def violation_counts(tables: dict[str, DataFrame], dictionaries: dict[str, DataF
     return _union_all(frames)
 
 
+def _counts_frame(spark: SparkSession, counts: DataFrame) -> DataFrame:
+    """Materialize the four per-table counts once (one row per forum table)."""
+    return spark.createDataFrame(counts.collect(), counts.schema)
+
+
 def _write_load(spark: SparkSession, store: str, staged: dict[str, DataFrame]) -> str:
     """Write users, topics, messages and numbered logs as one new load version."""
     ledger = f"{store}/loads"
@@ -158,7 +163,7 @@ def load_tables(staged: dict[str, DataFrame], dictionaries: dict[str, DataFrame]
     Returns (table_name, n_staged, n_bad, loaded, n_rows).
     """
     spark = staged["logs"].sparkSession
-    counts = violation_counts(staged, dictionaries).cache()
+    counts = _counts_frame(spark, violation_counts(staged, dictionaries))
     total_bad = counts.agg(F.sum("n_bad")).first()[0] or 0
     loaded = total_bad == 0
     if loaded:
@@ -175,7 +180,7 @@ def truncate_reload(staged: dict[str, DataFrame], dictionaries: dict[str, DataFr
     a failed validation changes nothing.
     """
     spark = staged["logs"].sparkSession
-    counts = violation_counts(staged, dictionaries).cache()
+    counts = _counts_frame(spark, violation_counts(staged, dictionaries))
     if (counts.agg(F.sum("n_bad")).first()[0] or 0) == 0:
         _write_load(spark, store, staged)
     path = current_load(spark, store)
@@ -297,10 +302,14 @@ def _keys_span_batches(cands: DataFrame, keys: list[str]) -> bool:
 
 
 def _resolve_keyed(table: str, parsed: DataFrame, given: DataFrame,
-                   parents: dict[str, DataFrame]) -> DataFrame:
-    """Per-line status of a keyed file: appended, dropped repeat or quarantined."""
+                   parents: dict[str, DataFrame], cached: list[DataFrame]) -> DataFrame:
+    """Per-line status of a keyed file: appended, dropped repeat or quarantined.
+
+    Frames cached on the way are added to ``cached`` for the caller to release.
+    """
     keys = LOAD_KEYS[table]
     lines = _dedupe_repeats(good_lines(parsed)).cache()
+    cached.append(lines)
     firsts = lines.where(~F.col("_repeat"))
     conflict = F.lit(False)
     for n, key in enumerate(keys):
@@ -316,15 +325,18 @@ def _resolve_keyed(table: str, parsed: DataFrame, given: DataFrame,
         firsts = _reference_ok(firsts, column, parents[parent], f"_ref{n}")
         refs_ok = refs_ok & F.col(f"_ref{n}")
     firsts = firsts.withColumn("_conflict", conflict).withColumn("_refs_ok", refs_ok).cache()
+    cached.append(firsts)
     cands = firsts.where(~F.col("_conflict") & F.col("_refs_ok")).checkpoint()
     # An earlier batch's accepted line owns a key.  With one key the earliest
     # candidate wins outright; with two, ownership can chain across batches,
     # so it is iterated to its fixed point, but only when some key value
     # actually occurs in more than one batch.
     accepted = _earliest_per_key(cands, cands, keys).cache()
+    cached.append(accepted)
     if len(keys) > 1 and _keys_span_batches(cands, keys):
         for _ in range(64):
             nxt = _earliest_per_key(cands, accepted, keys).checkpoint()
+            cached.append(nxt)
             changed = (nxt.select("file_name", "line_no")
                        .exceptAll(accepted.select("file_name", "line_no")).limit(1).count()
                        + accepted.select("file_name", "line_no")
@@ -370,14 +382,14 @@ def load_incoming_batches(lines: DataFrame, tables: dict[str, DataFrame], store:
         lines = lines.join(done, "batch", "left_anti")
     lines = lines.drop("batch")
     given = {t: _current_rows(spark, root, t, tables[t], done) for t in ORDERED_TABLES}
-    statuses, accepted, quarantined = {}, {}, []
+    statuses, accepted, quarantined, cached = {}, {}, [], []
     for table in ("users", "topics", "messages"):
         parsed = _with_batch(parse_lines(lines, table))
         quarantined.append(bad_lines(parsed).select("file_name", "line_no", "line", "batch",
                                                     F.col("reason").alias("status")))
         parents = {p: _parent_first_batch(given[p], accepted.get(p)) for p in ("users", "topics")}
         # Each table's verdicts are a lineage boundary: later tables join to them.
-        status = _resolve_keyed(table, parsed, given[table], parents).checkpoint()
+        status = _resolve_keyed(table, parsed, given[table], parents, cached).checkpoint()
         statuses[table] = status
         accepted[table] = status.where(F.col("status") == "appended")
     parsed = _with_batch(parse_lines(lines, "logs"))
@@ -413,15 +425,18 @@ def load_incoming_batches(lines: DataFrame, tables: dict[str, DataFrame], store:
     counts = everything.groupBy("file_name").agg(
         F.count_if(~F.col("status").isin("appended", "dropped")).alias("n_quarantined"),
         F.count_if(F.col("status") == "appended").alias("n_appended"))
-    summary = (sizes.join(counts, "file_name", "left")
-               .select("file_name", "n_lines",
-                       F.coalesce("n_quarantined", F.lit(0)).alias("n_quarantined"),
-                       F.coalesce("n_appended", F.lit(0)).alias("n_appended"))
-               .cache())
+    run_id = _now().strftime("%Y%m%dT%H%M%S%f")
+    (sizes.join(counts, "file_name", "left")
+     .select("file_name", "n_lines",
+             F.coalesce("n_quarantined", F.lit(0)).alias("n_quarantined"),
+             F.coalesce("n_appended", F.lit(0)).alias("n_appended"))
+     .write.mode("errorifexists").parquet(f"{root}/runs/{run_id}"))
     finished = lines.select(batch_name().alias("batch")).distinct() \
         .withColumn("finished_at", F.lit(_now()))
     finished.write.mode("append").parquet(f"{root}/batches")
-    return summary
+    for frame in cached:
+        frame.unpersist()
+    return spark.read.parquet(f"{root}/runs/{run_id}")
 
 
 def _finished_batches(spark: SparkSession, root: str) -> DataFrame | None:
