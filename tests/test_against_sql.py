@@ -1,4 +1,4 @@
-"""Library jobs against the reference SQL stored beside them, on real-shaped tables."""
+"""Library jobs against the DuckDB SQL stored beside them, on real-shaped tables."""
 
 import os
 from pathlib import Path
