@@ -140,3 +140,20 @@ def test_version_rule_skips_unchanged_log(spark, golden, scratch):
     SN.refresh_by_version(logs, scratch)
     SN.refresh_by_version(logs, scratch)
     assert SN.current_entry(spark, scratch)["version"] == 1
+
+
+def test_version_rule_merges_appended_rows_without_a_full_rebuild(spark, scratch):
+    base = GOLDEN_LOGS[:15]
+    SN.refresh_by_version(_with_ids(spark, base), scratch)
+    grown = _with_ids(spark, GOLDEN_LOGS)
+    merged = sorted(tuple(r) for r in SN.refresh_by_version(grown, scratch).collect())
+    entry = SN.current_entry(spark, scratch)
+    assert (entry["log_rows"], entry["log_max_id"]) == (len(GOLDEN_LOGS), len(GOLDEN_LOGS))
+    assert "/changes/v=" in entry["changes_path"]
+    full = sorted(tuple(r) for r in SN.build_snapshot(grown, f"{scratch}-full").collect())
+    assert merged == full
+    # a reload that rewrites ids is not an append: it rebuilds in full
+    reordered = _with_ids(spark, list(reversed(GOLDEN_LOGS)))
+    again = sorted(tuple(r) for r in SN.refresh_by_version(reordered.where("id > 3"), scratch).collect())
+    assert again == sorted(tuple(r) for r in SN.build_snapshot(reordered.where("id > 3"),
+                                                              f"{scratch}-full2").collect())

@@ -171,13 +171,27 @@ def refresh_by_last_day(logs: DataFrame, store: str, allow_stale: bool = False)
 
 
 def refresh_by_version(logs: DataFrame, store: str, allow_stale: bool = False) -> DataFrame:
-    """Rebuild whenever the log's (row count, highest id) differs from the one
-    stored with the series, so backfills and same-day appends are never missed."""
+    """Refresh whenever the log's (row count, highest id) differs from the one
+    stored with the series, so backfills and same-day appends are never missed.
+
+    When the log only grew by appended rows (every new id is above the stored
+    highest id and the counts add up), just those rows are merged into the
+    stored per-day changes; the id predicate lets Parquet skip the row groups
+    of earlier loads.  Any other change rebuilds the series in full.
+    """
     spark = logs.sparkSession
     entry = current_entry(spark, store)
     version = log_version(logs)
     if entry is not None and (entry["log_rows"], entry["log_max_id"]) == version:
         return spark.read.schema(SERIES_SCHEMA).parquet(entry["path"])
+    if entry is not None and entry["changes_path"] and entry["log_max_id"] is not None \
+            and entry["log_rows"] is not None:
+        appended = logs.where(F.col("id") > F.lit(int(entry["log_max_id"])))
+        if entry["log_rows"] + appended.count() == version[0]:
+            try:
+                return upsert_by_day(appended, store, version)
+            except Exception as exc:
+                raise SnapshotRefreshError(f"topic growth snapshot merge failed: {exc}") from exc
     return _rebuild(logs, store, allow_stale)
 
 
@@ -191,7 +205,8 @@ def refresh_snapshot(logs: DataFrame, store: str, policy: str = "version",
     return refresh_by_last_day(logs, store, allow_stale)
 
 
-def upsert_by_day(new_rows: DataFrame, store: str) -> DataFrame:
+def upsert_by_day(new_rows: DataFrame, store: str,
+                  version: tuple[int, int | None] = (None, None)) -> DataFrame:
     """Merge new log rows into the stored series by day.
 
     Only ``new_rows`` are read from the log: their per-day changes are added
@@ -221,4 +236,4 @@ def upsert_by_day(new_rows: DataFrame, store: str) -> DataFrame:
                       | ~F.col("n.topic_growth_pct").eqNullSafe(F.col("o.topic_growth_pct")))
                .select("n.day", "n.topic_growth_pct"))
     result = old.join(changed.select("day"), "day", "left_anti").unionByName(changed)
-    return write_series(spark, store, result, (None, None), merged)
+    return write_series(spark, store, result, version, merged)
