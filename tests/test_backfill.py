@@ -1,6 +1,5 @@
 """Late rows: the changed report days equal a diff of two reference reports."""
 
-import datetime as dt
 import os
 from pathlib import Path
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse import schema as S
 from threadpulse.operators import events as E
 from threadpulse.operators import metrics as M
 from threadpulse.operators import topics as TP
