@@ -13,13 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadpulse.operators import activity as ACT
+from threadpulse.operators import delete_cap as DC
 from threadpulse.operators import events as E
+from threadpulse.operators import ids as IDS
+from threadpulse.operators import integrity as IC
 from threadpulse.operators import metrics as M
+from threadpulse.operators import synth as SY
 from threadpulse.operators import topics as TP
 from threadpulse.operators.calendars import calendar_range, check_period
+from threadpulse.plans import generate as GEN
+from threadpulse.plans import ingest as IG
 from threadpulse.plans import report as R
 from threadpulse.plans import snapshot as SN
 from threadpulse.session import new_work_dir
+from threadpulse.sources import batches as BL
+from threadpulse.sources import csv_files as CSV
 from threadpulse.sources.tables import read_logs, read_table
 
 # Default report period: 2025-12-28 to 2026-04-05.
@@ -196,23 +205,19 @@ def read_forum_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFra
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from threadpulse.operators.integrity import check_not_null as run
-    return run(read_forum_tables(spark, tables_dir))
+    return IC.check_not_null(read_forum_tables(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from threadpulse.operators.integrity import check_unique as run
-    return run(read_forum_tables(spark, tables_dir))
+    return IC.check_unique(read_forum_tables(spark, tables_dir))
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from threadpulse.operators.integrity import check_foreign_keys as run
-    return run(read_forum_tables(spark, tables_dir))
+    return IC.check_foreign_keys(read_forum_tables(spark, tables_dir))
 
 
 def validate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from threadpulse.operators.integrity import validate_tables as run
-    return run(read_forum_tables(spark, tables_dir))
+    return IC.validate_tables(read_forum_tables(spark, tables_dir))
 
 
 # ---- incoming files and loads ---------------------------------------------------
@@ -223,30 +228,26 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming CSV data lines that cannot be loaded, with the first reason."""
-    from threadpulse.sources.batches import quarantine_bad_lines as run
-    return run(_lines(spark, tables_dir))
+    return BL.quarantine_bad_lines(_lines(spark, tables_dir))
 
 
 def csv_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the incoming log files strictly; fails on the first malformed line."""
-    from threadpulse.sources.batches import csv_typed_scan as run
-    return run(_lines(spark, tables_dir))
+    return BL.csv_typed_scan(_lines(spark, tables_dir))
 
 
 def append_log_batch(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Append each incoming log file whole or not at all, after the loaded log."""
-    from threadpulse.plans.ingest import append_log_batches
     t = read_forum_tables(spark, tables_dir)
-    return append_log_batches(_lines(spark, tables_dir), t["logs"], t["users"],
+    return IG.append_log_batches(_lines(spark, tables_dir), t["logs"], t["users"],
                               store or new_work_dir(spark, "log-batches"))
 
 
 def load_incoming_batches(spark: SparkSession, tables_dir: str,
                           store: str | None = None) -> DataFrame:
     """Ingest every incoming batch folder into a store seeded with the given tables."""
-    from threadpulse.plans.ingest import load_incoming_batches as run
     t = read_forum_tables(spark, tables_dir)
-    return run(_lines(spark, tables_dir), t, store or new_work_dir(spark, "incoming"))
+    return IG.load_incoming_batches(_lines(spark, tables_dir), t, store or new_work_dir(spark, "incoming"))
 
 
 def _staged(spark: SparkSession, tables_dir: str):
@@ -258,42 +259,37 @@ def _staged(spark: SparkSession, tables_dir: str):
 
 def load_tables(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Validate the four tables as one staged load and load them all or none."""
-    from threadpulse.plans.ingest import load_tables as run
     staged, dictionaries = _staged(spark, tables_dir)
-    return run(staged, dictionaries, store or new_work_dir(spark, "load"))
+    return IG.load_tables(staged, dictionaries, store or new_work_dir(spark, "load"))
 
 
 def truncate_reload(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Replace the managed tables with the staged ones if they validate."""
-    from threadpulse.plans.ingest import truncate_reload as run
     staged, dictionaries = _staged(spark, tables_dir)
-    return run(staged, dictionaries, store or new_work_dir(spark, "reload"))
+    return IG.truncate_reload(staged, dictionaries, store or new_work_dir(spark, "reload"))
 
 
 def late_batch_backfill(spark: SparkSession, tables_dir: str, from_date=REPORT_FROM,
                         to_date=REPORT_TO, store: str | None = None) -> DataFrame:
     """Add the incoming log rows and return the report days whose figures changed."""
-    from threadpulse.plans.ingest import backfill_changed_days
-    return backfill_changed_days(_logs(spark, tables_dir), _lines(spark, tables_dir),
+    return IG.backfill_changed_days(_logs(spark, tables_dir), _lines(spark, tables_dir),
                                  store or new_work_dir(spark, "backfill"), from_date, to_date)
 
 
 def csv_table_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Save the action log as a CSV folder and read it back."""
-    from threadpulse.sources.csv_files import export_logs_csv, read_logs_csv
     path = out or new_work_dir(spark, "logs-csv")
-    export_logs_csv(_logs(spark, tables_dir), path, mode="overwrite")
-    return read_logs_csv(spark, path)
+    CSV.export_logs_csv(_logs(spark, tables_dir), path, mode="overwrite")
+    return CSV.read_logs_csv(spark, path)
 
 
 def report_csv_export(spark: SparkSession, tables_dir: str, from_date=REPORT_FROM,
                       to_date=REPORT_TO, path: str | None = None) -> DataFrame:
     """Run the daily report and save it as one CSV file; return the file read back."""
-    from threadpulse.sources.csv_files import read_report_csv, write_single_csv
     report = daily_report(spark, tables_dir, from_date, to_date)
     target = path or f"{new_work_dir(spark, 'report')}.csv"
-    write_single_csv(report, target, sort_by="day")
-    return read_report_csv(spark, target)
+    CSV.write_single_csv(report, target, sort_by="day")
+    return CSV.read_report_csv(spark, target)
 
 
 # ---- synthetic data -------------------------------------------------------------
@@ -303,52 +299,45 @@ SYNTH_START, SYNTH_DAYS, SYNTH_SEED = "2026-01-01", 30, 2026
 
 def synth_users(spark: SparkSession, tables_dir: str, seed: int = SYNTH_SEED) -> DataFrame:
     """As many synthetic accounts as the accounts table has distinct ids."""
-    from threadpulse.operators.synth import synth_users as run
     n = read_table(spark, tables_dir, "users").select("id").distinct().count()
-    return run(spark, n, SYNTH_START, SYNTH_DAYS, seed)
+    return SY.synth_users(spark, n, SYNTH_START, SYNTH_DAYS, seed)
 
 
 def synth_topics(spark: SparkSession, tables_dir: str, seed: int = SYNTH_SEED) -> DataFrame:
     """Synthetic topics written by the accounts of the users table."""
-    from threadpulse.operators.synth import synth_topics as run
-    return run(read_table(spark, tables_dir, "users"), SYNTH_START, SYNTH_DAYS, seed)
+    return SY.synth_topics(read_table(spark, tables_dir, "users"), SYNTH_START, SYNTH_DAYS, seed)
 
 
 def synth_messages(spark: SparkSession, tables_dir: str, seed: int = SYNTH_SEED) -> DataFrame:
     """Synthetic messages in the topics table, by the accounts of the users table."""
-    from threadpulse.operators.synth import synth_messages as run
     t = read_forum_tables(spark, tables_dir)
-    return run(t["topics"], t["users"], SYNTH_START, SYNTH_DAYS, seed)
+    return SY.synth_messages(t["topics"], t["users"], SYNTH_START, SYNTH_DAYS, seed)
 
 
 def synth_logs(spark: SparkSession, tables_dir: str, seed: int = SYNTH_SEED,
                shards: int = 4) -> DataFrame:
     """A synthetic action log over the given accounts, topics and messages, in shards."""
-    from threadpulse.operators.synth import synth_logs as run
     t = read_forum_tables(spark, tables_dir)
     codes = sorted(r["id"] for r in t["action_type"].select("id").collect())
-    return run(t["users"], t["topics"], t["messages"], codes, SYNTH_START, SYNTH_DAYS, seed, shards)
+    return SY.synth_logs(t["users"], t["topics"], t["messages"], codes, SYNTH_START, SYNTH_DAYS, seed, shards)
 
 
 def cap_topic_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day by day: creates, delete attempts, kept attempts, deletes and topic balance."""
-    from threadpulse.operators.delete_cap import cap_topic_deletes as run
-    return run(_logs(spark, tables_dir))
+    return DC.cap_topic_deletes(_logs(spark, tables_dir))
 
 
 def generate_dataset(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Generate the default data set (30 days, 100 accounts) as CSV folders; row counts."""
-    from threadpulse.plans.generate import generate_dataset as run
     codes = sorted(r["id"] for r in read_table(spark, tables_dir, "action_type").select("id").collect())
-    return run(spark, codes, out or new_work_dir(spark, "dataset"))
+    return GEN.generate_dataset(spark, codes, out or new_work_dir(spark, "dataset"))
 
 
 def full_run(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Generate, load, refresh the snapshot and export the 31-day report."""
-    from threadpulse.plans.generate import full_run as run
     t = read_forum_tables(spark, tables_dir)
     dictionaries = {k: t[k] for k in ("action_type", "target_types")}
-    return run(spark, dictionaries, work or new_work_dir(spark, "full-run"))
+    return GEN.full_run(spark, dictionaries, work or new_work_dir(spark, "full-run"))
 
 
 def snapshot_refresh_versioned(spark: SparkSession, tables_dir: str,
@@ -358,9 +347,8 @@ def snapshot_refresh_versioned(spark: SparkSession, tables_dir: str,
     The raw log carries no ids, so it is first numbered 1..N in log order, as a
     load would number it; a second refresh of the same log rebuilds nothing.
     """
-    from threadpulse.operators.ids import assign_serial_ids
     store = store or new_work_dir(spark, "snapshot")
-    logs = assign_serial_ids(_logs(spark, tables_dir), 0)
+    logs = IDS.assign_serial_ids(_logs(spark, tables_dir), 0)
     SN.refresh_by_version(logs, store)
     return SN.refresh_by_version(logs, store)
 
@@ -369,13 +357,11 @@ def snapshot_refresh_versioned(spark: SparkSession, tables_dir: str,
 
 def daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct acting accounts per UTC day."""
-    from threadpulse.operators.activity import daily_active_accounts as run
-    return run(_logs(spark, tables_dir))
+    return ACT.daily_active_accounts(_logs(spark, tables_dir))
 
 
 def top_topics_by_messages(spark: SparkSession, tables_dir: str, from_date="2026-01-01",
                            to_date="2026-03-31", k: int = 20) -> DataFrame:
     """The busiest topics of the first quarter of 2026 by message events."""
-    from threadpulse.operators.activity import top_topics_by_messages as run
-    return run(_logs(spark, tables_dir), read_table(spark, tables_dir, "messages"),
+    return ACT.top_topics_by_messages(_logs(spark, tables_dir), read_table(spark, tables_dir, "messages"),
                from_date, to_date, k)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse import schema as S
+from threadpulse.functions.dates import to_date_value
 from threadpulse.operators import synth as G
-from threadpulse.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
+from threadpulse.plans import ingest, report, snapshot
+from threadpulse.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, read_report_csv, write_single_csv
 
 DEFAULT_START, DEFAULT_DAYS, DEFAULT_USERS = "2026-01-01", 30, 100
 
@@ -62,12 +66,6 @@ def full_run(spark: SparkSession, dictionaries: dict[str, DataFrame], work_dir:
     The report covers ``days + 1`` days from the start, so its last day lies
     after the data.  Returns the exported report read back.
     """
-    import datetime as dt
-
-    from threadpulse.functions.dates import to_date_value
-    from threadpulse.plans import ingest, report, snapshot
-    from threadpulse.sources.csv_files import read_report_csv, write_single_csv
-
     root = work_dir.rstrip("/")
     codes = [r["id"] for r in dictionaries["action_type"].select("id").collect()]
     generate_dataset(spark, sorted(codes), f"{root}/data", start, days, n_users, seed)
