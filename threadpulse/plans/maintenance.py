@@ -14,26 +14,14 @@ from pyspark.sql import functions as F
 
 from threadpulse import schema as S
 from threadpulse.operators.integrity import delete_blockers
+from threadpulse.operators.joins import join_keys, key_set
 from threadpulse.plans import report as R
 from threadpulse.plans import snapshot as SN
 
-# An id list up to this many rows is broadcast to the big tables it filters
-# (8 bytes per id); a longer list is joined by shuffle, with adaptive skew
-# splitting for hot keys such as a very busy account.
-MAX_BROADCAST_IDS = 2_000_000
-
-
 class DeleteRefused(RuntimeError):
     """A delete would break a foreign key that does not cascade or set NULL."""
 
 
-def _id_set(ids: DataFrame, name: str) -> DataFrame:
-    keys = ids.select(F.col(ids.columns[0]).cast("bigint").alias(name)).distinct()
-    if keys.count() <= MAX_BROADCAST_IDS:
-        return F.broadcast(keys)
-    return keys
-
-
 def _count(df: DataFrame, table: str, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name)).select(F.lit(table).alias("table_name"), name)
 
@@ -45,9 +33,9 @@ def delete_topics_cascade(topics: DataFrame, messages: DataFrame, logs: DataFram
     Writes ``topics`` and ``messages`` under ``out_dir`` and returns
     (table_name, n_before, n_after) for topics, messages and logs.
     """
-    ids = _id_set(topic_ids, "_tid")
-    new_topics = topics.join(ids, topics["id"] == ids["_tid"], "left_anti")
-    new_messages = messages.join(ids, messages["topic"] == ids["_tid"], "left_anti")
+    ids, n_ids = key_set(topic_ids, "_tid")
+    new_topics = join_keys(topics, "id", ids, n_ids, "left_anti")
+    new_messages = join_keys(messages, "topic", ids, n_ids, "left_anti")
     out = out_dir.rstrip("/")
     new_topics.write.mode("errorifexists").parquet(f"{out}/topics")
     new_messages.write.mode("errorifexists").parquet(f"{out}/messages")
@@ -60,9 +48,9 @@ def delete_topics_cascade(topics: DataFrame, messages: DataFrame, logs: DataFram
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
-def _blank(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+def _blank(df: DataFrame, column: str, ids: DataFrame, n_ids: int) -> DataFrame:
     """Set ``column`` to NULL where it names one of ``ids``."""
-    joined = df.join(ids, df[column] == ids["_uid"], "left")
+    joined = join_keys(df, column, ids, n_ids, "left")
     hit = F.col("_uid").isNotNull()
     return joined.withColumn(column, F.when(hit, F.lit(None).cast("bigint"))
                              .otherwise(F.col(column))).select(*df.columns)
@@ -80,13 +68,13 @@ def delete_users_set_null(users: DataFrame, topics: DataFrame, messages: DataFra
     if blocked:
         raise DeleteRefused(f"account {blocked[0]['parent_id']} still authors "
                             f"{blocked[0]['n_blocking']} topic(s)")
-    ids = _id_set(user_ids, "_uid")
+    ids, n_ids = key_set(user_ids, "_uid")
     out = out_dir.rstrip("/")
-    users.join(ids, users["id"] == ids["_uid"], "left_anti") \
+    join_keys(users, "id", ids, n_ids, "left_anti") \
         .write.mode("errorifexists").parquet(f"{out}/users")
-    _blank(messages, "author", ids) \
+    _blank(messages, "author", ids, n_ids) \
         .write.mode("errorifexists").parquet(f"{out}/messages")
-    _blank(logs, "user_id", ids) \
+    _blank(logs, "user_id", ids, n_ids) \
         .write.mode("errorifexists").parquet(f"{out}/logs")
     spark = users.sparkSession
     rows = [spark.read.parquet(f"{out}/users").agg(F.count(F.lit(1)).alias("n_after"))
@@ -95,7 +83,7 @@ def delete_users_set_null(users: DataFrame, topics: DataFrame, messages: DataFra
     for t, source, column in (("messages", messages, "author"), ("logs", logs, "user_id")):
         n_after = (spark.read.parquet(f"{out}/{t}").agg(F.count(F.lit(1)).alias("n_after"))
                    .withColumn("table_name", F.lit(t)))
-        n_null = (source.join(ids, source[column] == ids["_uid"], "left_semi")
+        n_null = (join_keys(source, column, ids, n_ids, "left_semi")
                   .agg(F.count(F.lit(1)).alias("n_set_null"))
                   .withColumn("table_name", F.lit(t)))
         rows.append(n_after.join(n_null, "table_name")
