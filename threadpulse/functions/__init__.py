@@ -1,0 +1 @@
+"""Column expressions: UTC day, exact percentages, CSV field parsing, seeded randomness."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving log rows and incoming log files."""
