@@ -61,6 +61,9 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "select" and args.from_date > args.to_date:
         parser.error("--from-date is after --to-date")
+    from pyspark.sql import SparkSession
+
+    owned = SparkSession.getActiveSession() is None
     spark = build_session(master=args.master)
     dictionaries = _dictionaries(spark, args.dictionaries)
     codes = sorted(r["id"] for r in dictionaries["action_type"].select("id").collect())
@@ -81,10 +84,9 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "select":
             from threadpulse.plans import ingest, report, snapshot
             from threadpulse.sources.csv_files import write_single_csv
-            path = ingest.current_load(spark, args.store)
-            if path is None:
+            logs = ingest.read_managed(spark, args.store, "logs")
+            if logs is None:
                 raise SystemExit(f"nothing loaded in {args.store}")
-            logs = spark.read.parquet(f"{path}/logs")
             growth = snapshot.refresh_snapshot(logs, f"{args.store}/snapshot", args.policy)
             result = report.daily_report(logs, args.from_date, args.to_date, growth)
             n = write_single_csv(result, args.output, sort_by="day")
@@ -94,7 +96,8 @@ def main(argv: list[str] | None = None) -> int:
             result = full_run(spark, dictionaries, args.work)
             print(f"report rows: {result.count()}")
     finally:
-        spark.stop()
+        if owned:
+            spark.stop()
     return 0
 
 

@@ -73,8 +73,7 @@ def full_run(spark: SparkSession, dictionaries: dict[str, DataFrame], work_dir:
     counts = ingest.load_tables(staged, dictionaries, f"{root}/store")
     if not all(r["loaded"] for r in counts.collect()):
         raise RuntimeError("generated data failed validation")
-    loaded = ingest.current_load(spark, f"{root}/store")
-    logs = spark.read.parquet(f"{loaded}/logs")
+    logs = ingest.read_managed(spark, f"{root}/store", "logs")
     growth = snapshot.refresh_by_version(logs, f"{root}/store/snapshot")
     first = to_date_value(start)
     last = first + dt.timedelta(days=days)

@@ -91,17 +91,24 @@ def write_log_by_day(logs: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("day").parquet(path))
 
 
-def violation_counts(tables: dict[str, DataFrame], dictionaries: dict[str, DataFrame]) -> DataFrame:
+def violation_counts(tables: dict[str, DataFrame], dictionaries: dict[str, DataFrame],
+                     existing: dict[str, DataFrame] | None = None) -> DataFrame:
     """(table_name, n_staged, n_bad): rows in each staged table, and rows breaking a constraint.
 
-    A row is bad when a required column is NULL, its key value is repeated, or
-    a non-NULL reference names no parent.  Each table is first aggregated by
-    the columns the checks read (keys, references and a NULL flag) with
-    map-side partial aggregation, so the busiest account of the log becomes
-    one row per task; only that aggregate meets the small sets of repeated
-    keys and missing parents.
+    A row is bad when a required column is NULL, its key value is repeated
+    (within the batch or against ``existing`` stored rows), or a non-NULL
+    reference names no parent among staged and stored rows.  Each table is
+    first aggregated by the columns the checks read (keys, references and a
+    NULL flag) with map-side partial aggregation, so the busiest account of
+    the log becomes one row per task; only that aggregate meets the small sets
+    of repeated keys and missing parents.
     """
-    parents = {**tables, **dictionaries}
+    existing = existing or {}
+    parents = {}
+    for t, df in tables.items():
+        parents[t] = df if t not in existing else \
+            df.select("id").unionByName(existing[t].select("id"))
+    parents.update(dictionaries)
     frames = []
     for table in ORDERED_TABLES:
         df = tables[table]
@@ -112,8 +119,11 @@ def violation_counts(tables: dict[str, DataFrame], dictionaries: dict[str, DataF
         grouped = df.groupBy(*cols, any_null.alias("_null")).agg(F.count(F.lit(1)).alias("_n"))
         bad = F.col("_null")
         for n, key in enumerate(keys):
-            dups = repeated_keys(df, key).select(F.col("key_value").alias(f"_dup{n}"),
-                                                 F.lit(True).alias(f"_isdup{n}"))
+            key_rows = df.select(key)
+            if table in existing:
+                key_rows = key_rows.unionByName(existing[table].select(key))
+            dups = repeated_keys(key_rows, key).select(F.col("key_value").alias(f"_dup{n}"),
+                                                       F.lit(True).alias(f"_isdup{n}"))
             grouped = grouped.join(dups, F.col(key).cast("string") == F.col(f"_dup{n}"), "left")
             bad = bad | F.col(f"_isdup{n}").isNotNull()
         for n, (col, parent, pcol) in enumerate(refs):
@@ -134,71 +144,101 @@ def _counts_frame(spark: SparkSession, counts: DataFrame) -> DataFrame:
     return spark.createDataFrame(counts.collect(), counts.schema)
 
 
-def _write_load(spark: SparkSession, store: str, staged: dict[str, DataFrame]) -> str:
-    """Write users, topics, messages and numbered logs as one new load version."""
-    ledger = f"{store}/loads"
-    version = 0
-    if path_exists(spark, ledger):
-        version = spark.read.parquet(ledger).agg(F.max("version")).first()[0] or 0
-    path = f"{store}/tables/v={version + 1:06d}"
-    for table in ("users", "topics", "messages"):
-        staged[table].write.mode("overwrite").parquet(f"{path}/{table}")
-    write_log_by_day(assign_and_record_ids(staged["logs"], store), f"{path}/logs")
-    spark.createDataFrame([(version + 1, path, _now())],
-                          "version long, path string, loaded_at timestamp") \
-        .coalesce(1).write.mode("append").parquet(ledger)
-    return path
+# The managed store: every load writes ``tables/<table>/load=<n>`` (the log also
+# by day inside it) and is committed by a row in ``loads``; a reload that
+# empties the tables first starts a new generation, hiding earlier loads.
+LOAD_LEDGER = "version long, kind string, loaded_at timestamp"
 
 
-def current_load(spark: SparkSession, store: str) -> str | None:
-    """Folder of the newest finished load, or None."""
+def _ledger(spark: SparkSession, store: str) -> list:
     if not path_exists(spark, f"{store}/loads"):
+        return []
+    return sorted(spark.read.parquet(f"{store}/loads").collect(), key=lambda r: r["version"])
+
+
+def committed_loads(spark: SparkSession, store: str) -> list[int]:
+    """Loads of the current generation: from the last emptying reload on."""
+    rows = _ledger(spark, store)
+    start = max([r["version"] for r in rows if r["kind"] == "reload"], default=0)
+    return [r["version"] for r in rows if r["version"] >= start]
+
+
+def read_managed(spark: SparkSession, store: str, table: str) -> DataFrame | None:
+    """A managed table as of the committed loads, or None when nothing is loaded.
+
+    The load number is a partition column, so the filter prunes folders of
+    uncommitted or superseded loads.
+    """
+    loads = committed_loads(spark, store)
+    path = f"{store}/tables/{table}"
+    if not loads or not path_exists(spark, path):
         return None
-    row = spark.read.parquet(f"{store}/loads").orderBy(F.col("version").desc()).first()
-    return row["path"] if row else None
+    df = spark.read.parquet(path).where(F.col("load").isin(loads))
+    return df.drop("load")
+
+
+def _write_load(spark: SparkSession, store: str, staged: dict[str, DataFrame], kind: str) -> int:
+    """Write users, topics, messages and numbered logs as one load, then commit it."""
+    version = max([r["version"] for r in _ledger(spark, store)], default=0) + 1
+    for table in ("users", "topics", "messages"):
+        staged[table].write.mode("overwrite").parquet(f"{store}/tables/{table}/load={version}")
+    write_log_by_day(assign_and_record_ids(staged["logs"], store),
+                     f"{store}/tables/logs/load={version}")
+    spark.createDataFrame([(version, kind, _now())], LOAD_LEDGER) \
+        .coalesce(1).write.mode("append").parquet(f"{store}/loads")
+    return version
 
 
 def load_tables(staged: dict[str, DataFrame], dictionaries: dict[str, DataFrame],
                 store: str) -> DataFrame:
-    """Validate all four staged tables, then load them all or none.
+    """Validate the four staged tables against each other and the stored rows,
+    then append them all or none.
 
-    Returns (table_name, n_staged, n_bad, loaded, n_rows).
+    Returns (table_name, n_staged, n_bad, loaded, n_rows), n_rows being the
+    managed table's size afterwards.
     """
     spark = staged["logs"].sparkSession
-    counts = _counts_frame(spark, violation_counts(staged, dictionaries))
-    total_bad = counts.agg(F.sum("n_bad")).first()[0] or 0
-    loaded = total_bad == 0
+    existing = {t: df for t in ("users", "topics", "messages")
+                if (df := read_managed(spark, store, t)) is not None}
+    counts = _counts_frame(spark, violation_counts(staged, dictionaries, existing))
+    loaded = (counts.agg(F.sum("n_bad")).first()[0] or 0) == 0
     if loaded:
-        _write_load(spark, store, staged)
-    return counts.select("table_name", "n_staged", "n_bad", F.lit(loaded).alias("loaded"),
-                         (F.col("n_staged") if loaded else F.lit(0).cast("bigint")).alias("n_rows"))
-
+        _write_load(spark, store, staged, "load")
+    sizes = _managed_sizes(spark, store)
+    return (counts.join(sizes, "table_name")
+            .select("table_name", "n_staged", "n_bad", F.lit(loaded).alias("loaded"), "n_rows"))
 
-def truncate_reload(staged: dict[str, DataFrame], dictionaries: dict[str, DataFrame],
-                    store: str) -> DataFrame:
-    """Validate, then replace the four forum tables; dictionaries and the id counter stay.
 
-    Returns (table_name, n_bad, n_rows, min_log_id, max_log_id) after the job;
-    a failed validation changes nothing.
-    """
-    spark = staged["logs"].sparkSession
-    counts = _counts_frame(spark, violation_counts(staged, dictionaries))
-    if (counts.agg(F.sum("n_bad")).first()[0] or 0) == 0:
-        _write_load(spark, store, staged)
-    path = current_load(spark, store)
+def _managed_sizes(spark: SparkSession, store: str) -> DataFrame:
     frames = []
     for t in ORDERED_TABLES:
-        if path is None:
+        df = read_managed(spark, store, t)
+        if df is None:
             stats = spark.createDataFrame([(0, None, None)],
                                           "n_rows long, min_log_id long, max_log_id long")
         else:
-            df = spark.read.parquet(f"{path}/{t}")
             ids = (F.min("id"), F.max("id")) if t == "logs" else \
                 (F.lit(None).cast("bigint"), F.lit(None).cast("bigint"))
             stats = df.agg(F.count(F.lit(1)).alias("n_rows"), ids[0].alias("min_log_id"),
                            ids[1].alias("max_log_id"))
         frames.append(stats.select(F.lit(t).alias("table_name"), "*"))
-    return (counts.select("table_name", "n_bad").join(_union_all(frames), "table_name")
+    return _union_all(frames)
+
+
+def truncate_reload(staged: dict[str, DataFrame], dictionaries: dict[str, DataFrame],
+                    store: str) -> DataFrame:
+    """Validate, then replace the four forum tables; dictionaries and the id counter stay.
+
+    The staged tables are checked on their own (the tables are emptied first);
+    if they pass they become the first load of a new generation, so readers
+    no longer see earlier loads.  Returns (table_name, n_bad, n_rows,
+    min_log_id, max_log_id) after the job; a failed validation changes nothing.
+    """
+    spark = staged["logs"].sparkSession
+    counts = _counts_frame(spark, violation_counts(staged, dictionaries))
+    if (counts.agg(F.sum("n_bad")).first()[0] or 0) == 0:
+        _write_load(spark, store, staged, "reload")
+    return (counts.select("table_name", "n_bad").join(_managed_sizes(spark, store), "table_name")
             .select("table_name", "n_bad", "n_rows", "min_log_id", "max_log_id"))
 
 
