@@ -45,6 +45,9 @@ CASES = [
     (jobs.load_tables, PLANS / "load_tables.sql"),
     (jobs.truncate_reload, PLANS / "truncate_reload.sql"),
     (jobs.csv_table_export, SOURCES / "csv_table_export.sql"),
+    (jobs.dictionary_tables, SOURCES / "dictionary_tables.sql"),
+    (jobs.table_row_counts, SOURCES / "table_row_counts.sql"),
+    (jobs.snapshot_freshness, PLANS / "snapshot_freshness.sql"),
     (jobs.report_csv_export, PLANS / "daily_report.sql"),
 ]
 
