@@ -32,6 +32,7 @@ CASES = [
     (jobs.topic_growth_pct, OPS / "topic_growth_pct.sql"),
     (jobs.daily_active_accounts, OPS / "daily_active_accounts.sql"),
     (jobs.top_topics_by_messages, OPS / "top_topics_by_messages.sql"),
+    (jobs.account_retention, OPS / "account_retention.sql"),
     (jobs.cap_topic_deletes, OPS / "cap_topic_deletes.sql"),
     (jobs.check_not_null, OPS / "check_not_null.sql"),
     (jobs.check_unique, OPS / "check_unique.sql"),

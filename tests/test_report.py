@@ -157,3 +157,21 @@ def test_version_rule_merges_appended_rows_without_a_full_rebuild(spark, scratch
     again = sorted(tuple(r) for r in SN.refresh_by_version(reordered.where("id > 3"), scratch).collect())
     assert again == sorted(tuple(r) for r in SN.build_snapshot(reordered.where("id > 3"),
                                                               f"{scratch}-full2").collect())
+
+
+def test_retention_boundaries(spark):
+    from threadpulse.operators.activity import account_retention
+    # made-up accounts: 1 returns on day +7, 2 on day +8, 3 only acts on its
+    # registration day, 4 registers twice (the first return also counts)
+    rows = [(2, 1, t("2026-01-01 10:00:00"), None, None, True),
+            (3, 1, t("2026-01-08 23:00:00"), None, None, True),
+            (2, 2, t("2026-01-01 11:00:00"), None, None, False),
+            (8, 2, t("2026-01-09 01:00:00"), 1, 1, True),
+            (2, 3, t("2026-01-01 12:00:00"), None, None, True),
+            (6, 3, t("2026-01-01 13:00:00"), None, None, True),
+            (2, 4, t("2026-01-01 09:00:00"), None, None, True),
+            (2, 4, t("2026-01-03 09:00:00"), None, None, True),
+            (2, None, t("2026-01-01 09:00:00"), None, None, True)]
+    got = {r["day"].isoformat(): tuple(r)[1:] for r in
+           account_retention(spark.createDataFrame(rows, S.LOGS)).collect()}
+    assert got == {"2026-01-01": (4, 2, 3, D("50.00")), "2026-01-03": (1, 0, 0, D("0.00"))}

@@ -365,3 +365,8 @@ def top_topics_by_messages(spark: SparkSession, tables_dir: str, from_date="2026
     """The busiest topics of the first quarter of 2026 by message events."""
     return ACT.top_topics_by_messages(_logs(spark, tables_dir), read_table(spark, tables_dir, "messages"),
                from_date, to_date, k)
+
+
+def account_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registration day, accounts active again within 7 and 30 days."""
+    return ACT.account_retention(_logs(spark, tables_dir))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse import schema as S
 from threadpulse.functions.dates import event_time_in_days
+from threadpulse.functions.numeric import exact_pct
 from threadpulse.operators.calendars import check_period
 from threadpulse.operators.events import with_utc_day
 
@@ -41,3 +42,32 @@ def top_topics_by_messages(logs: DataFrame, messages: DataFrame, from_date, to_d
                  .groupBy("topic").agg(F.sum("n").alias("message_events"),
                                        F.count(F.lit(1)).alias("messages_touched")))
     return per_topic.orderBy(F.col("message_events").desc(), F.col("topic")).limit(k)
+
+
+def account_retention(logs: DataFrame) -> DataFrame:
+    """Per UTC registration day: accounts registering that day and how many act
+    again on a later day within 7 and within 30 days.
+
+    Registration and activity are reduced to distinct (account, day) rows; one
+    window per account then finds, for each registration day, the next day the
+    account was active.  The window holds one row per account and day, so even
+    the busiest account is bounded by the calendar, and no registration is
+    paired with every later action.
+    """
+    dated = with_utc_day(logs.where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull()))
+    regs = dated.where(F.col("action") == S.REGISTER).select("user_id", "day").distinct()
+    active = dated.select("user_id", "day").distinct()
+    marked = (regs.withColumn("_reg", F.lit(1))
+              .unionByName(active.withColumn("_reg", F.lit(0))))
+    later = Window.partitionBy("user_id").orderBy("day", "_reg") \
+        .rowsBetween(1, Window.unboundedFollowing)
+    nxt = marked.withColumn("_next", F.min(F.when(F.col("_reg") == 0, F.col("day"))).over(later)) \
+        .where(F.col("_reg") == 1)
+    def within(n: int):
+        return F.col("_next").isNotNull() & (F.col("_next") <= F.date_add("day", n))
+
+    counts = nxt.groupBy("day").agg(F.count(F.lit(1)).alias("new_accounts"),
+                                    F.count_if(within(7)).alias("retained_7d"),
+                                    F.count_if(within(30)).alias("retained_30d"))
+    return counts.select("day", "new_accounts", "retained_7d", "retained_30d",
+                         exact_pct(F.col("retained_7d"), F.col("new_accounts")).alias("retention_7d_pct"))
