@@ -26,7 +26,8 @@ from threadpulse.llm.storage import pick, saved, with_key
 # Odd factors of polynomial hashes modulo 2^64; INVERSE undoes a power of the same factor.
 BYTE_FACTOR, WORD_FACTOR = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 NO_ID = np.iinfo(np.int64).max
-RUNS_AT_ONCE = 4 << 20
+PORTION_BYTES = 1 << 20
+RUNS_AT_ONCE = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -127,7 +128,7 @@ def _index(blocks: int, window: int):
             yield from _entries(to, own, doc[chosen], ids, text_hashes)
 
         waiting, size = [], 0
-        for batch in portions(batches):
+        for batch in portions(batches, most=PORTION_BYTES):
             hashes, _, runs = hasher(as_bytes(batch))
             waiting.append((hashes, runs, batch.select(["doc_id", "text_hash"])))
             size += len(hashes)
@@ -175,7 +176,7 @@ def factors(repeated: np.ndarray, window: int) -> list[tuple[int, int]]:
 def _parse(window: int):
     def run(batches):
         hasher = RunHasher(window)
-        for batch in portions(batches):
+        for batch in portions(batches, most=PORTION_BYTES):
             texts = as_bytes(batch)
             hashes, words, runs = hasher(texts)
             ends = np.cumsum(runs)
@@ -199,10 +200,11 @@ def remove_repeats(docs: DataFrame, window: int = 13, blocks: int | None = None)
     """One row per document: ``n_words``, ``n_removed`` and ``kept``, the words left, joined by spaces.
 
     A word goes if it lies in a run of ``window`` words that a document with a
-    lesser id has too.  ``blocks`` is the number of index blocks, by default the
-    session's number of shuffle partitions.
+    lesser id has too.  ``blocks`` is the number of index blocks, each of which a
+    task holds in memory; by default it is four times the session's number of
+    shuffle partitions.
     """
-    blocks = blocks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = with_key(docs)
     repeats = (keyed.mapInArrow(_index(blocks, window), ENTRY_SQL).groupBy("block").applyInArrow(_look_up, ENTRY_SQL)
                .mapInArrow(_by_document, "doc_id bigint, text_hash bigint, hashes binary"))
