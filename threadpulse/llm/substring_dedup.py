@@ -140,28 +140,36 @@ def _index(blocks: int, window: int):
     return run
 
 
-def _look_up(table: pa.Table) -> pa.Table:
-    """Of all entries of a block, those whose run has a lesser id."""
-    if table["block"][0].as_py() < 0:
-        return table
+def _flat(table: pa.Table) -> tuple:
+    """The run hashes of several entries, and the ids, text hashes and counts of their documents."""
     hashes = np.concatenate([np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()])
-    ids, text_hashes, counts = (table[c].combine_chunks().flatten() for c in ("ids", "text_hashes", "counts"))
-    doc = np.repeat(np.arange(len(ids)), counts.to_numpy())
-    later, _ = first_owners(hashes, ids.fill_null(NO_ID).to_numpy(zero_copy_only=False)[doc])
-    if not later.any():
-        return ENTRY.empty_table()
-    return pa.Table.from_batches(_entries(np.full(later.sum(), -1), hashes[later], doc[later], ids, text_hashes))
-
-
-def _by_document(batches):
-    """The repeated runs of each document in an entry."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            ends = (8 * np.cumsum(row["counts"])).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row["ids"], pa.int64()), pa.array(row["text_hashes"], pa.int64()),
-                 pa.array([row["hashes"][a:b] for a, b in zip([0, *ends], ends)], pa.binary())],
-                names=["doc_id", "text_hash", "hashes"])
+    return hashes, *(table[c].combine_chunks().flatten() for c in ("ids", "text_hashes", "counts"))
+
+
+def _look_up(blocks: int):
+    """Of all entries of a block, send those whose run has a lesser id to their document's bucket."""
+    def run(table: pa.Table) -> pa.Table:
+        hashes, ids, text_hashes, counts = _flat(table)
+        doc = np.repeat(np.arange(len(ids)), counts.to_numpy())
+        if table["block"][0].as_py() >= 0:
+            later, _ = first_owners(hashes, ids.fill_null(NO_ID).to_numpy(zero_copy_only=False)[doc])
+            hashes, doc = hashes[later], doc[later]
+        if not len(hashes):
+            return ENTRY.empty_table()
+        bucket = text_hashes.to_numpy() % blocks
+        return pa.Table.from_batches(_entries(bucket[doc], hashes, doc, ids, text_hashes))
+    return run
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """All repeated runs of each document of a bucket."""
+    hashes, ids, text_hashes, counts = _flat(table)
+    ends = np.cumsum(counts.to_numpy()).tolist()
+    found = {}
+    for key, start, end in zip(zip(ids.to_pylist(), text_hashes.to_pylist()), [0, *ends], ends):
+        found.setdefault(key, []).append(hashes[start:end])
+    return pa.table({"doc_id": pa.array([k[0] for k in found], pa.int64()), "text_hash": pa.array([k[1] for k in found], pa.int64()),
+                     "found": pa.array([b"".join(x) for x in found.values()], pa.binary())})
 
 
 def factors(repeated: np.ndarray, window: int) -> list[tuple[int, int]]:
@@ -185,7 +193,7 @@ def _parse(window: int):
                 own = hashes[ends[i] - runs[i]:ends[i]]
                 every = texts[i].split()
                 if found:
-                    for start, end in reversed(factors(np.isin(own, np.frombuffer(b"".join(found), np.uint64)), window)):
+                    for start, end in reversed(factors(np.isin(own, np.frombuffer(found, np.uint64)), window)):
                         del every[start:end]
                 kept.append(b" ".join(every))
                 removed.append(int(words[i]) - len(every))
@@ -206,12 +214,11 @@ def remove_repeats(docs: DataFrame, window: int = 13, blocks: int | None = None)
     """
     blocks = blocks or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = with_key(docs)
-    repeats = (keyed.mapInArrow(_index(blocks, window), ENTRY_SQL).groupBy("block").applyInArrow(_look_up, ENTRY_SQL)
-               .mapInArrow(_by_document, "doc_id bigint, text_hash bigint, hashes binary"))
-    found = saved(repeats.groupBy("doc_id", "text_hash").agg(F.collect_list("hashes").alias("found")), "repeated-runs")
+    repeats = keyed.mapInArrow(_index(blocks, window), ENTRY_SQL).groupBy("block").applyInArrow(_look_up(blocks), ENTRY_SQL)
+    found = saved(repeats.groupBy("block").applyInArrow(_by_document, "doc_id bigint, text_hash bigint, found binary"), "repeated-runs")
     parse = _parse(window)
     result = "doc_id bigint, text_hash bigint, n_words bigint, n_removed bigint, kept string"
-    clean = pick(keyed, found, "left_anti").withColumn("found", F.lit(None).cast("array<binary>")).mapInArrow(parse, result)
+    clean = pick(keyed, found, "left_anti").withColumn("found", F.lit(None).cast("binary")).mapInArrow(parse, result)
     lists = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "found")
     dirty = pick(keyed, found, "left_semi")
     dirty = (dirty.join(lists, dirty["doc_id"].eqNullSafe(lists["_id"]) & (dirty["text_hash"] == lists["_hash"]))
