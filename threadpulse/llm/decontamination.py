@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from threadpulse.llm.batches import as_bytes
 from threadpulse.llm.storage import pick, saved, with_key
@@ -185,7 +186,7 @@ def hit_words() -> F.Column:
     return F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("bigint"), lambda x, y: x + y)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without_words(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
     """Texts without the words of the given spans and what stands between them."""
     out = []

@@ -140,9 +140,11 @@ def blocks_of(html: str) -> list[tuple[str, str, float]]:
                 while open_tags.pop()[0] != tag:
                     pass
         elif tag not in VOID and not attributes.endswith("/"):
-            if tag in ("p", "li") and open_tags and any(name == tag for name, _ in open_tags[-3:]):
-                while open_tags.pop()[0] != tag:
-                    pass
+            if tag not in INLINE:
+                # A new block ends an open paragraph, and a list item the one before.
+                top = next((i for i in reversed(range(len(open_tags))) if open_tags[i][0] not in INLINE), None)
+                if top is not None and open_tags[top][0] in {"p", "li" if tag == "li" else "p"}:
+                    del open_tags[top:]
             kind = "hidden" if tag in HIDDEN else "f" if _is_furniture(tag, attributes) else "a" if tag in MAIN_TAGS else ""
             if kind == "f" and tag == "header" and any(k == "a" for _, k in open_tags):
                 kind = ""

@@ -146,7 +146,7 @@ def _flat(table: pa.Table) -> tuple:
     return hashes, *(table[c].combine_chunks().flatten() for c in ("ids", "text_hashes", "counts"))
 
 
-def _look_up(blocks: int):
+def _look_up(buckets: int):
     """Of all entries of a block, send those whose run has a lesser id to their document's bucket."""
     def run(table: pa.Table) -> pa.Table:
         hashes, ids, text_hashes, counts = _flat(table)
@@ -156,7 +156,7 @@ def _look_up(blocks: int):
             hashes, doc = hashes[later], doc[later]
         if not len(hashes):
             return ENTRY.empty_table()
-        bucket = text_hashes.to_numpy() % blocks
+        bucket = text_hashes.to_numpy() % buckets
         return pa.Table.from_batches(_entries(bucket[doc], hashes, doc, ids, text_hashes))
     return run
 
@@ -212,9 +212,10 @@ def remove_repeats(docs: DataFrame, window: int = 13, blocks: int | None = None)
     task holds in memory; by default it is four times the session's number of
     shuffle partitions.
     """
-    blocks = blocks or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks or 4 * buckets
     keyed = with_key(docs)
-    repeats = keyed.mapInArrow(_index(blocks, window), ENTRY_SQL).groupBy("block").applyInArrow(_look_up(blocks), ENTRY_SQL)
+    repeats = keyed.mapInArrow(_index(blocks, window), ENTRY_SQL).groupBy("block").applyInArrow(_look_up(buckets), ENTRY_SQL)
     found = saved(repeats.groupBy("block").applyInArrow(_by_document, "doc_id bigint, text_hash bigint, found binary"), "repeated-runs")
     parse = _parse(window)
     result = "doc_id bigint, text_hash bigint, n_words bigint, n_removed bigint, kept string"
