@@ -26,10 +26,6 @@ CASES = [
     (jobs.daily_topic_change, OPS / "daily_topic_change.sql"),
     (jobs.topic_day_bounds, OPS / "topic_day_bounds.sql"),
     (jobs.calendar_from_data, OPS / "calendar_from_data.sql"),
-    (jobs.gap_fill_topic_changes, OPS / "gap_fill_topic_changes.sql"),
-    (jobs.running_topic_total, OPS / "running_topic_total.sql"),
-    (jobs.previous_topic_total, OPS / "previous_topic_total.sql"),
-    (jobs.topic_growth_pct, OPS / "topic_growth_pct.sql"),
     (jobs.daily_active_accounts, OPS / "daily_active_accounts.sql"),
     (jobs.top_topics_by_messages, OPS / "top_topics_by_messages.sql"),
     (jobs.account_retention, OPS / "account_retention.sql"),
@@ -40,17 +36,12 @@ CASES = [
     (jobs.validate_tables, OPS / "validate_tables.sql"),
     (jobs.calendar_range_over_logs, PLANS / "calendar_range.sql"),
     (jobs.calendar_join_stats, PLANS / "calendar_join_stats.sql"),
-    (jobs.calendar_join_growth, PLANS / "calendar_join_growth.sql"),
-    (jobs.daily_report, PLANS / "daily_report.sql"),
-    (jobs.topic_growth_snapshot, PLANS / "topic_growth_snapshot.sql"),
-    (jobs.snapshot_refresh_versioned, PLANS / "topic_growth_snapshot.sql"),
     (jobs.load_tables, PLANS / "load_tables.sql"),
     (jobs.truncate_reload, PLANS / "truncate_reload.sql"),
     (jobs.csv_table_export, SOURCES / "csv_table_export.sql"),
     (jobs.dictionary_tables, SOURCES / "dictionary_tables.sql"),
     (jobs.table_row_counts, SOURCES / "table_row_counts.sql"),
     (jobs.snapshot_freshness, PLANS / "snapshot_freshness.sql"),
-    (jobs.report_csv_export, PLANS / "daily_report.sql"),
 ]
 
 

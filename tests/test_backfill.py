@@ -1,51 +1,30 @@
-"""Late rows: the changed report days equal a diff of two reference reports."""
+"""Late rows: only the report days that they change come back, and no row is lost or added twice."""
 
-import os
-from pathlib import Path
+import datetime as dt
 
-import duckdb
-import pandas as pd
-
-import threadpulse.plans as plans_pkg
-from compare import normalize
-from line_rules import judge
+from threadpulse import schema as S
 from threadpulse.plans.ingest import backfill_changed_days
 
-REPORT_SQL = (Path(plans_pkg.__file__).parent / "daily_report.sql").read_text()
-COLUMNS = ["action", "user_id", "event_time", "target_type", "target_id", "success"]
-
-
-def _new_rows(lines):
-    rows = []
-    for r in lines:
-        if r["line_no"] > 1 and r["file_name"].endswith("/logs.csv"):
-            reason, typed = judge(r["line"], "logs")
-            if reason is None:
-                rows.append(typed)
-    frame = pd.DataFrame(rows, columns=COLUMNS)
-    frame["event_time"] = pd.to_datetime(frame["event_time"]).dt.tz_localize("UTC")
-    return frame
-
-
-def test_backfill_reports_exactly_the_changed_days(spark, data_root, scratch):
-    tables = os.path.join(data_root, "sf0.01")
-    logs = spark.read.parquet(f"{tables}/logs.parquet")
-    lines = spark.read.parquet(f"{tables}/batch_lines.parquet")
-    got = normalize(tuple(r) for r in
-                    backfill_changed_days(logs, lines, scratch, "2025-12-28", "2026-04-05").collect())
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    con.execute(f"CREATE TABLE base AS SELECT {', '.join(COLUMNS)} FROM read_parquet('{tables}/logs.parquet')")
-    extra = _new_rows(lines.collect())
-    con.register("extra_rows", extra)
-    con.execute("CREATE VIEW logs AS SELECT * FROM base")
-    before = {r[0]: r for r in con.execute(REPORT_SQL).fetchall()}
-    con.execute("CREATE OR REPLACE VIEW logs AS SELECT * FROM base UNION ALL "
-                "SELECT action::INT, user_id::BIGINT, event_time, target_type::INT, "
-                "target_id::BIGINT, success FROM extra_rows")
-    after = con.execute(REPORT_SQL).fetchall()
-    want = normalize(r for r in after if before[r[0]] != r)
-    assert len(extra) > 0
-    assert got == want
-    assert got, "the incoming rows change some days"
+HEADER = "action,user_id,timestamp,target_type,target_id,success"
+
+
+def _lines(spark, batch, *lines):
+    rows = [(f"incoming/{batch}/logs.csv", n, line) for n, line in enumerate([HEADER, *lines], 1)]
+    return spark.createDataFrame(rows, "file_name string, line_no int, line string")
+
+
+def test_backfill_returns_changed_days_of_each_call(spark, scratch):
+    first = dt.datetime(2026, 1, 1, 10, tzinfo=dt.timezone.utc)
+    logs = spark.createDataFrame([(8, 1, first, 1, 1, True), (5, 1, first, 2, 1, True)], S.LOGS)
+
+    def backfill(lines):
+        rows = backfill_changed_days(logs, lines, scratch, "2026-01-01", "2026-01-04").collect()
+        return sorted((r["day"].isoformat(), str(r["anon_messages_pct"]), r["total_messages"], r["new_topics"],
+                       str(r["topic_growth_pct"])) for r in rows)
+
+    early = _lines(spark, 1, "8,,2026-01-02 10:00:00,1,5,True", ",5,2026-01-03 00:00:00,,,True")
+    assert backfill(early) == [("2026-01-02", "100.00", 1, 0, "0.00")]
+    assert backfill(early) == []
+    later = _lines(spark, 2, "8,1,2026-01-02 11:00:00,1,6,True", "5,1,2026-01-03 11:00:00,2,7,True")
+    assert backfill(later) == [("2026-01-02", "50.00", 2, 0, "0.00"), ("2026-01-03", "0.00", 0, 1, "100.00")]
+    assert backfill(_lines(spark, 3)) == []

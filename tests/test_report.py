@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from threadpulse import jobs
 from threadpulse import schema as S
 from threadpulse.operators.topics import previous_topic_total
 from threadpulse.plans import snapshot as SN
@@ -175,3 +176,18 @@ def test_retention_boundaries(spark):
     got = {r["day"].isoformat(): tuple(r)[1:] for r in
            account_retention(spark.createDataFrame(rows, S.LOGS)).collect()}
     assert got == {"2026-01-01": (4, 2, 3, D("50.00")), "2026-01-03": (1, 0, 0, D("0.00"))}
+
+
+def test_growth_jobs_on_the_worked_log(spark, golden, scratch):
+    golden.write.parquet(f"{scratch}/logs.parquet")
+
+    def rows(job, *columns):
+        return [(r["day"].isoformat(), *(r[c] for c in columns)) for r in job(spark, scratch).orderBy("day").collect()]
+
+    assert [r[1] for r in rows(jobs.gap_fill_topic_changes, "change")] == [b[1] for b in BALANCE]
+    assert [r[1] for r in rows(jobs.running_topic_total, "total_topics")] == [b[2] for b in BALANCE]
+    assert [r[1] for r in rows(jobs.previous_topic_total, "previous_total")] == [None, *(b[2] for b in BALANCE[:-1])]
+    for job in (jobs.topic_growth_pct, jobs.topic_growth_snapshot):
+        assert rows(job, "topic_growth_pct") == [(b[0], b[3]) for b in BALANCE]
+    joined = {r[0]: str(r[1]) for r in rows(jobs.calendar_join_growth, "topic_growth_pct")}
+    assert {r[0]: r[5] for r in REPORT[1:]}.items() <= joined.items()

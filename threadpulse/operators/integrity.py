@@ -62,9 +62,10 @@ def _null_counts(table: str, prof: DataFrame) -> DataFrame:
 
 
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
-    """NULL count of every required column (zero counts included)."""
-    profiles = _profiles(tables)
-    return _union_all([_null_counts(t, p) for t, p in profiles.items()])
+    """NULL count of every required column (zero counts included); each task sends one row."""
+    flagged = {t: df.select(*[F.col(c).isNull().cast("int").alias(f"_null_{c}") for c in S.REQUIRED_COLUMNS[t]])
+               for t, df in tables.items() if t in S.REQUIRED_COLUMNS}
+    return _union_all([_null_counts(t, df) for t, df in flagged.items()])
 
 
 def repeated_keys(df: DataFrame, column: str, counts: str | None = None) -> DataFrame:

@@ -376,7 +376,8 @@ def _resolve_keyed(table: str, parsed: DataFrame, given: DataFrame,
     accepted = _earliest_per_key(cands, cands, keys).cache()
     cached.append(accepted)
     if len(keys) > 1 and _keys_span_batches(cands, keys):
-        for _ in range(64):
+        changed = True
+        while changed:
             nxt = _earliest_per_key(cands, accepted, keys).checkpoint()
             cached.append(nxt)
             changed = (nxt.select("file_name", "line_no")
@@ -384,8 +385,6 @@ def _resolve_keyed(table: str, parsed: DataFrame, given: DataFrame,
                        + accepted.select("file_name", "line_no")
                        .exceptAll(nxt.select("file_name", "line_no")).limit(1).count())
             accepted = nxt
-            if changed == 0:
-                break
     acc_keys = accepted.select("file_name", "line_no", F.lit(True).alias("_acc"))
     status = (firsts.join(acc_keys, ["file_name", "line_no"], "left")
               .withColumn("status", F.when(F.col("_acc").isNotNull(), F.lit("appended"))
@@ -502,22 +501,32 @@ def backfill_changed_days(logs: DataFrame, lines: DataFrame, store: str,
                           from_date, to_date) -> DataFrame:
     """Append the good rows of incoming log files and return report days that changed.
 
-    The new rows are written to ``<store>/logs_backfill``; the growth snapshot
-    is rebuilt over the whole new log whatever its last day; only the changed
-    days of the stored report (partitioned by day) are rewritten.
+    Each set of lines is kept once, in a folder of its own under
+    ``<store>/logs_backfill``, beside those of earlier calls.  The growth
+    snapshot is rebuilt over the whole new log whatever its last day, and the
+    changed days of the stored report (partitioned by day) are rewritten.  The
+    rows are stored last, so a call that failed half way can be repeated.
     """
     spark = logs.sparkSession
     root = store.rstrip("/")
-    new_rows = good_lines(parse_lines(lines, "logs")).select(*S.LOG_COLUMNS)
-    new_rows.write.mode("overwrite").parquet(f"{root}/logs_backfill")
-    combined = logs.select(*S.LOG_COLUMNS).unionByName(spark.read.parquet(f"{root}/logs_backfill"))
+    content = lines.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_name", "line_no", "line"))).first()
+    stored = f"{root}/logs_backfill"
+    path = f"{stored}/lines={content[0]}_{content[1] or 0}"
+    base = logs.select(*S.LOG_COLUMNS)
+    if path_exists(spark, stored):
+        base = base.unionByName(spark.read.schema(base.schema).parquet(stored).select(*S.LOG_COLUMNS))
+    new_rows = good_lines(parse_lines(lines, "logs")).select(*S.LOG_COLUMNS).checkpoint()
+    known = path_exists(spark, f"{path}/_SUCCESS")
+    combined = base if known else base.unionByName(new_rows)
     growth = SN.build_snapshot(combined, f"{root}/snapshot")
-    before = R.daily_report(logs, from_date, to_date)
+    before = R.daily_report(base, from_date, to_date)
     after = R.daily_report(combined, from_date, to_date, growth)
     same = reduce(lambda a, b: a & b,
                   [after[c].eqNullSafe(before[c]) for c in S.REPORT_COLUMNS if c != "day"])
     changed = (after.join(before, after["day"] == before["day"], "left")
-               .where(~same).select(*[after[c] for c in S.REPORT_COLUMNS]))
+               .where(~same).select(*[after[c] for c in S.REPORT_COLUMNS])).checkpoint()
     changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("day").parquet(f"{root}/report")
-    return spark.read.parquet(f"{root}/report").select(*S.REPORT_COLUMNS)
+    if not known:
+        new_rows.write.mode("overwrite").parquet(path)
+    return changed
