@@ -179,3 +179,15 @@ def test_incoming_batches_match_sequential_rules(spark, data_root, scratch, sf):
     want = _sequential_ingest(lines.collect(), tables["users"].collect(),
                               tables["topics"].collect(), tables["messages"].collect())
     assert got == want
+
+
+def test_second_append_goes_on_after_the_first(spark, scratch):
+    from threadpulse import schema as S
+    from threadpulse.plans.ingest import append_log_batches
+    logs, users = spark.createDataFrame([(1, None, None, None, None, True)], S.LOGS), spark.createDataFrame([(5,)], "id bigint")
+    header = "action,user_id,timestamp,target_type,target_id,success"
+    for batch in (1, 2):
+        rows = [(f"incoming/{batch}/logs.csv", 1, header), (f"incoming/{batch}/logs.csv", 2, "3,5,2026-01-01 00:00:00,,,True")]
+        found = append_log_batches(spark.createDataFrame(rows, "file_name string, line_no int, line string"), logs, users, scratch).first()
+        assert (found["first_id"], found["total_rows"]) == (batch + 1, batch + 1)
+    assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/logs_appended").collect()) == [2, 3]

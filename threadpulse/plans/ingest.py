@@ -19,6 +19,7 @@ from threadpulse import schema as S
 from threadpulse.operators.events import with_utc_day
 from threadpulse.operators.ids import log_order, with_dense_index
 from threadpulse.operators.integrity import missing_parents, repeated_keys
+from threadpulse.operators.joins import SALT_BUCKETS
 from threadpulse.plans import report as R
 from threadpulse.plans import snapshot as SN
 from threadpulse.session import path_exists
@@ -260,14 +261,14 @@ def append_log_batches(lines: DataFrame, logs: DataFrame, users: DataFrame,
                        store: str | None = None) -> DataFrame:
     """Append each incoming ``logs.csv`` whole or not at all, in file-name order.
 
-    The log holds ids 1..N.  A file is rejected when any data line fails the
+    The log holds ids 1..N, or up to the highest id that the store has issued.  A file is rejected when any data line fails the
     line rules or names an unknown account; an accepted file of k lines gets
     the next k ids in line order.  Returns (file_name, accepted, n_lines,
     first_id, last_id, total_rows); with a store, accepted rows are written
-    with their ids and the counter is recorded.
+    with their ids beside those of earlier calls, then the counter is recorded.
     """
     spark = lines.sparkSession
-    n_base = logs.count()
+    n_base = max(logs.count(), read_id_counter(spark, store) if store is not None else 0)
     parsed = parse_lines(lines, "logs")
     bad_parse = parsed.groupBy("file_name").agg(F.count_if(F.col("reason").isNotNull()).alias("_np"))
     bad_refs = _bad_user_refs(good_lines(parsed), users).groupBy("file_name") \
@@ -291,7 +292,7 @@ def append_log_batches(lines: DataFrame, logs: DataFrame, users: DataFrame,
         rows = parsed.join(accepted_files, "file_name", "left_semi")
         numbered = with_dense_index(rows, [F.col("file_name"), F.col("line_no")], n_base)
         numbered.select("id", *S.LOG_COLUMNS, "file_name", "line_no") \
-            .write.mode("overwrite").parquet(f"{store}/logs_appended")
+            .write.mode("overwrite").parquet(f"{store}/logs_appended/after={n_base}")
         top = numbered.agg(F.max("id")).first()[0]
         record_id_counter(spark, store, int(top) if top is not None else n_base)
     return summary
@@ -315,13 +316,18 @@ def _parent_first_batch(given: DataFrame, accepted: DataFrame | None) -> DataFra
 
 
 def _reference_ok(df: DataFrame, column: str, parents: DataFrame, tag: str) -> DataFrame:
-    """Add ``tag``: the reference is NULL or names a parent present by this batch."""
+    """Add ``tag``: the reference is NULL or names a parent present by this batch.
+
+    Lines of one reference, or of none, are spread over ``SALT_BUCKETS`` tasks.
+    """
     keys = df.where(F.col(column).isNotNull()).select(F.col(column).alias("_ref"), "batch").distinct()
     found = (keys.join(parents, keys["_ref"] == parents["id"], "left")
              .select("_ref", "batch", (F.col("_from").isNotNull()
-                                       & (F.col("_from") <= F.col("batch"))).alias(tag)))
-    return (df.join(found, (df[column] == found["_ref"]) & (df["batch"] == found["batch"]), "left")
-            .drop(found["batch"]).drop("_ref")
+                                       & (F.col("_from") <= F.col("batch"))).alias(tag))
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)))))
+    salt = F.pmod(F.xxhash64(df["file_name"], df["line_no"]), F.lit(SALT_BUCKETS))
+    return (df.join(found, (df[column] == found["_ref"]) & (df["batch"] == found["batch"]) & (salt == found["_salt"]), "left")
+            .drop(found["batch"]).drop("_ref", "_salt")
             .withColumn(tag, F.col(column).isNull() | F.coalesce(F.col(tag), F.lit(False))))
 
 
