@@ -191,3 +191,12 @@ def test_growth_jobs_on_the_worked_log(spark, golden, scratch):
         assert rows(job, "topic_growth_pct") == [(b[0], b[3]) for b in BALANCE]
     joined = {r[0]: str(r[1]) for r in rows(jobs.calendar_join_growth, "topic_growth_pct")}
     assert {r[0]: r[5] for r in REPORT[1:]}.items() <= joined.items()
+
+
+def test_topic_lifetimes(spark, golden):
+    from threadpulse.operators.topics import topic_lifetimes
+    more = spark.createDataFrame([(5, 1, t("2026-01-03 09:00:00"), 2, 50, True), (7, 1, t("2026-01-02 23:00:00"), 2, 50, True),
+                                  (7, 1, t("2026-01-02 23:00:00"), 2, None, True), (7, 1, t("2026-01-02 23:00:00"), 2, 60, True)], S.LOGS)
+    rows = topic_lifetimes(golden.union(more)).collect()
+    assert {r["topic_id"]: r["days_alive"] for r in rows} == {1: 3, 2: 3, 3: 3, 999: None, 50: -1, 60: None}
+    assert {r["topic_id"] for r in rows if r["created_at"] is None} == {60}

@@ -370,3 +370,8 @@ def top_topics_by_messages(spark: SparkSession, tables_dir: str, from_date="2026
 def account_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per registration day, accounts active again within 7 and 30 days."""
     return ACT.account_retention(_logs(spark, tables_dir))
+
+
+def topic_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic its first creation and deletion in the log and the days between."""
+    return TP.topic_lifetimes(_logs(spark, tables_dir))

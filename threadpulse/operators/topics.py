@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadpulse import schema as S
+from threadpulse.functions.dates import utc_day
 from threadpulse.functions.numeric import exact_pct
 from threadpulse.operators.calendars import calendar_between
 from threadpulse.operators.events import event_flags, filter_topic_events, with_utc_day
@@ -99,3 +101,18 @@ def series_from_changes(changes: DataFrame) -> DataFrame:
     """(day, topic_growth_pct) from per-day changes (days with a topic event)."""
     totals = with_previous_total(with_running_total(fill_changes(changes)))
     return with_growth_pct(totals).select("day", "topic_growth_pct")
+
+
+def topic_lifetimes(logs: DataFrame) -> DataFrame:
+    """Per topic its first successful creation and deletion, and the UTC days between them.
+
+    Topics come from the log alone; a time that the log lacks is NULL.
+    """
+    def first(action: int) -> Column:
+        return F.min(F.when(F.col("action") == action, F.col("event_time")))
+
+    events = logs.where(F.col("success") & F.col("action").isin(S.CREATE_TOPIC, S.DELETE_TOPIC) & (F.col("target_type") == S.TARGET_TOPIC)
+                        & F.col("target_id").isNotNull() & F.col("event_time").isNotNull())
+    times = events.groupBy(F.col("target_id").alias("topic_id")).agg(
+        first(S.CREATE_TOPIC).alias("created_at"), first(S.DELETE_TOPIC).alias("deleted_at"))
+    return times.withColumn("days_alive", F.datediff(utc_day("deleted_at"), utc_day("created_at")))
