@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from threadpulse import schema as S
-from threadpulse.plans.ingest import append_log_batches, load_incoming_batches
+from threadpulse.plans.ingest import append_log_batches, load_incoming_batches, load_tables, read_managed
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 LOG_HEADER = "action,user_id,timestamp,target_type,target_id,success"
@@ -44,9 +45,9 @@ def test_log_batches_are_all_or_nothing(spark, scratch):
         "in/c/logs.csv": (True, 1, 6, 6, 6),
         "in/d/logs.csv": (False, 1, None, None, 6),
     }
-    written = spark.read.parquet(f"{scratch}/logs_appended").orderBy("id").collect()
-    assert [(r["id"], r["file_name"], r["line_no"]) for r in written] == [
-        (4, "in/a/logs.csv", 2), (5, "in/a/logs.csv", 3), (6, "in/c/logs.csv", 2)]
+    written = read_managed(spark, scratch, "logs").withColumn("at", F.date_format("event_time", "dd ss")).orderBy("id").collect()
+    assert [(r["id"], r["action"], r["user_id"], r["at"]) for r in written] == [
+        (4, 3, 1, "02 00"), (5, 1, None, "02 01"), (6, 3, 2, "03 00")]
 
 
 def test_incoming_batches_follow_keys_and_references(spark, scratch):
@@ -82,9 +83,9 @@ def test_incoming_batches_follow_keys_and_references(spark, scratch):
         "in/0002/users.csv": (2, 1, 1),
         "in/0002/logs.csv": (1, 0, 1),
     }
-    users = sorted((r["id"], r["username"]) for r in spark.read.parquet(f"{scratch}/users").collect())
+    users = sorted((r["id"], r["username"]) for r in read_managed(spark, scratch, "users").collect())
     assert users == [(2, "bob"), (4, "dan")]
-    ids = sorted(r["id"] for r in spark.read.parquet(f"{scratch}/logs").collect())
+    ids = sorted(r["id"] for r in read_managed(spark, scratch, "logs").collect())
     assert ids == [1, 2, 3, 4]
     reasons = {(r["file_name"], r["line_no"]): r["reason"]
                for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
@@ -93,7 +94,7 @@ def test_incoming_batches_follow_keys_and_references(spark, scratch):
     # A rerun skips finished batches and appends nothing twice.
     again = {r["file_name"]: tuple(r)[1:] for r in load_incoming_batches(lines, t, scratch).collect()}
     assert again == {}
-    assert spark.read.parquet(f"{scratch}/logs").count() == 4
+    assert read_managed(spark, scratch, "logs").count() == 4
 
 
 KEY_POSITIONS = {"users": {"id": 0, "username": 1}, "topics": {"id": 0}, "messages": {"id": 0}}
@@ -190,4 +191,44 @@ def test_second_append_goes_on_after_the_first(spark, scratch):
         rows = [(f"incoming/{batch}/logs.csv", 1, header), (f"incoming/{batch}/logs.csv", 2, "3,5,2026-01-01 00:00:00,,,True")]
         found = append_log_batches(spark.createDataFrame(rows, "file_name string, line_no int, line string"), logs, users, scratch).first()
         assert (found["first_id"], found["total_rows"]) == (batch + 1, batch + 1)
-    assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/logs_appended").collect()) == [2, 3]
+    assert sorted(r["id"] for r in read_managed(spark, scratch, "logs").collect()) == [2, 3]
+
+
+def test_all_ways_in_lead_to_the_same_log(spark, scratch):
+    # accounts and rows below are made up for the test
+    from threadpulse.plans.ingest import backfill_changed_days
+    from threadpulse.plans.report import daily_report
+    dictionaries = {"action_type": spark.createDataFrame(S.ACTION_TYPES, "id int, name string"),
+                    "target_types": spark.createDataFrame(S.TARGET_TYPES, "id int, name string")}
+    load_tables(_tables(spark, [(1, "ann", T0)], logs=[(8, 1, T0, None, None, True)]), dictionaries, scratch)
+    message = "8,1,2026-01-01 05:00:00,,,True"
+    append_log_batches(_lines(spark, {"in/a/logs.csv": [LOG_HEADER, message]}), None, None, scratch)
+    load_incoming_batches(_lines(spark, {"in/b/logs.csv": [LOG_HEADER, message, "8,2,2026-01-01 00:00:00,,,True"],
+                                         "in/b/users.csv": ["id,username,created_at", "2,bob,2026-01-01 00:00:00"]}),
+                          {}, scratch)
+    late = _lines(spark, {"in/c/logs.csv": [LOG_HEADER, message]})
+    assert [r["total_messages"] for r in backfill_changed_days(None, late, scratch, "2026-01-01", "2026-01-02").collect()] == [5]
+    assert backfill_changed_days(None, late, scratch, "2026-01-01", "2026-01-02").isEmpty()
+    logs = read_managed(spark, scratch, "logs")
+    assert sorted(r["id"] for r in logs.collect()) == [1, 2, 3, 4, 5]
+    assert daily_report(logs, "2026-01-01", "2026-01-01").first()["total_messages"] == 5
+
+
+def test_one_table_loads_with_omitted_columns(spark, scratch):
+    # accounts and texts below are made up for the test
+    from pathlib import Path
+
+    from threadpulse.plans.generate import read_dataset_csv
+    dictionaries = {"action_type": spark.createDataFrame(S.ACTION_TYPES, "id int, name string"),
+                    "target_types": spark.createDataFrame(S.TARGET_TYPES, "id int, name string")}
+    load_tables(_tables(spark, [(1, "ann", T0)], topics=[(10, "t", "", 1, False, T0)]), dictionaries, scratch)
+    Path(f"{scratch}/new").mkdir()
+    Path(f"{scratch}/new/messages.csv").write_text('topic,id,text,author\n10,1,"",1\n10,2,"two\nlines, ""quoted""",\n')
+    staged = read_dataset_csv(spark, f"{scratch}/new")
+    assert list(staged) == ["messages"]
+    assert [tuple(r)[1:] for r in load_tables(staged, dictionaries, scratch).collect()] == [(2, 0, True, 2)]
+    rows = read_managed(spark, scratch, "messages").orderBy("id").collect()
+    assert [(r["text"], r["author"]) for r in rows] == [("", 1), ('two\nlines, "quoted"', None)]
+    assert all(r["created_at"] is not None for r in rows)
+    Path(f"{scratch}/new/messages.csv").write_text("topic,id,text\n10,3,\n")
+    assert not load_tables(read_dataset_csv(spark, f"{scratch}/new"), dictionaries, scratch).first()["loaded"]

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from threadpulse.operators import activity as ACT
 from threadpulse.operators import delete_cap as DC
 from threadpulse.operators import events as E
-from threadpulse.operators import ids as IDS
 from threadpulse.operators import integrity as IC
 from threadpulse.operators import metrics as M
 from threadpulse.operators import synth as SY
@@ -344,11 +343,10 @@ def snapshot_refresh_versioned(spark: SparkSession, tables_dir: str,
                                store: str | None = None) -> DataFrame:
     """Refresh the stored series whenever the log's (row count, highest id) changed.
 
-    The raw log carries no ids, so it is first numbered 1..N in log order, as a
-    load would number it; a second refresh of the same log rebuilds nothing.
+    A second refresh of the same log rebuilds nothing.
     """
     store = store or new_work_dir(spark, "snapshot")
-    logs = IDS.assign_serial_ids(_logs(spark, tables_dir), 0)
+    logs = _logs(spark, tables_dir)
     SN.refresh_by_version(logs, store)
     return SN.refresh_by_version(logs, store)
 

@@ -3,23 +3,25 @@
 The balance is a recurrence: with balance B at the start of a day,
 cap = B + successful creates; the first min(attempts, max(cap, 0)) delete
 attempts (by time, then account, target and success) are kept, and the next
-B is cap minus the successes among them.  A window sum cannot express the
-clamp, so each stream of days is folded with ``aggregate`` over an array that
-holds one entry per day (the series is per day, never per row).  Delete
-attempts are ranked within their day by a range-partitioned global index, so
-a busy day is spread over many tasks; each day entry carries only the ranks
-of its failed attempts, which is all the fold needs to count successes among
-the first k.
+B is cap minus the successes among them.
+
+A log is capped from its totals per day.  Only where the cap binds does it
+matter which attempts come first; their successes are then counted over all
+tasks.  Synthetic logs hold many short streams (shards) of at most a few dozen
+attempts a day, which are folded side by side, one row per stream.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse import schema as S
 from threadpulse.operators.events import with_utc_day
 from threadpulse.operators.ids import with_dense_index
+from threadpulse.session import new_work_dir
 
 DAY_RESULT = ("struct<day:date,creates:bigint,attempts:bigint,kept:bigint,"
               "deletes:bigint,balance:bigint>")
@@ -30,8 +32,7 @@ def _rank_deletes(deletes: DataFrame, stream: str) -> DataFrame:
                                                    "target_id", "success")]
     indexed = with_dense_index(deletes, order, 0, name="_g")
     first = indexed.groupBy(stream, "day").agg(F.min("_g").alias("_g0"))
-    # one row per stream and day: a bounded set, safe to broadcast
-    return (indexed.join(F.broadcast(first), [stream, "day"])
+    return (indexed.join(first, [stream, "day"])
             .withColumn("_rank", F.col("_g") - F.col("_g0") + 1).drop("_g", "_g0"))
 
 
@@ -54,14 +55,13 @@ def _fold(days: Column) -> Column:
     return F.aggregate(days, zero, step, lambda acc: acc["out"])
 
 
-def delete_cap_plan(topic_events: DataFrame, stream: str = "_stream") -> tuple[DataFrame, DataFrame]:
+def delete_cap_plan(topic_events: DataFrame, stream: str) -> tuple[DataFrame, DataFrame]:
     """(per-day results, kept delete attempts) for topic events with ``day``.
 
     ``stream`` names independent balances (shards); rows of one stream share
-    one balance.  Only the day series of a stream is gathered into one row.
+    one balance.  The days of a stream are gathered into one row, each with the
+    ranks of its failed attempts, so streams must have few attempts a day.
     """
-    if stream not in topic_events.columns:
-        topic_events = topic_events.withColumn(stream, F.lit(0))
     succeeded = F.coalesce(F.col("success"), F.lit(False))
     creates = (topic_events.where(F.col("action") == S.CREATE_TOPIC)
                .groupBy(stream, "day").agg(F.count_if(succeeded).alias("creates")))
@@ -90,7 +90,27 @@ def delete_cap_plan(topic_events: DataFrame, stream: str = "_stream") -> tuple[D
 
 def cap_topic_deletes(logs: DataFrame) -> DataFrame:
     """Per-day creates, delete attempts, kept attempts, deletes and balance of the log."""
+    spark = logs.sparkSession
     events = with_utc_day(logs.where(F.col("action").isin(S.CREATE_TOPIC, S.DELETE_TOPIC)
                                      & F.col("event_time").isNotNull()))
-    results, _ = delete_cap_plan(events)
-    return results.select("day", "creates", "attempts", "kept", "deletes", "balance")
+    is_create, succeeded = F.col("action") == S.CREATE_TOPIC, F.coalesce("success", F.lit(False))
+    totals = {r["day"]: r for r in events.groupBy("day").agg(
+        F.count_if(is_create & succeeded).alias("creates"), F.count_if(~is_create).alias("attempts"),
+        F.count_if(~is_create & succeeded).alias("deletes")).collect()}
+    ranked, rows, balance = None, [], 0
+    day, last = min(totals, default=dt.date.max), max(totals, default=dt.date.min)
+    while day <= last:
+        creates, attempts, deletes = totals[day][1:] if day in totals else (0, 0, 0)
+        cap = balance + creates
+        kept = min(attempts, max(cap, 0))
+        if kept < attempts:
+            if ranked is None:
+                path = new_work_dir(spark, "ranked-deletes")
+                (_rank_deletes(events.where(~is_create).withColumn("_stream", F.lit(0)), "_stream")
+                 .select("day", "_rank", "success").write.partitionBy("day").parquet(path))
+                ranked = spark.read.parquet(path)
+            deletes = ranked.where((F.col("day") == F.lit(day)) & (F.col("_rank") <= kept) & F.col("success")).count()
+        balance = cap - deletes
+        rows.append((day, creates, attempts, kept, deletes, balance))
+        day += dt.timedelta(days=1)
+    return spark.createDataFrame(rows, "day date, creates bigint, attempts bigint, kept bigint, deletes bigint, balance bigint")

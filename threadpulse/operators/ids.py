@@ -41,10 +41,3 @@ def log_order(prefix: list[str] | None = None) -> list[Column]:
     """The canonical log order: event time, then every other column, NULLs last."""
     cols = (prefix or []) + ["event_time", "action", "user_id", "target_type", "target_id", "success"]
     return [F.col(c).asc_nulls_last() for c in cols]
-
-
-def assign_serial_ids(logs: DataFrame, after: int) -> DataFrame:
-    """Number log rows after + 1 .. after + n in the canonical log order."""
-    numbered = with_dense_index(logs, log_order(), after)
-    return numbered.select("id", "action", "user_id", "event_time", "target_type",
-                           "target_id", "success")

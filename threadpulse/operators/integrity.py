@@ -1,6 +1,6 @@
 """Table constraints as DataFrame checks: NULLs, repeated keys, dangling references.
 
-Each check pre-aggregates the child column before any join, so a hot key (one
+Each check groups by the column it is about before any join, so a hot key (one
 account doing a tenth of all actions) is one row per task after the partial
 aggregate, not a skewed shuffle partition.
 """
@@ -22,34 +22,19 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def profile(table: str, df: DataFrame) -> DataFrame:
-    """One aggregate per table feeding every check: rows grouped by the table's
-    key and reference columns, with row counts and NULL counts of required columns.
+def log_profile(logs: DataFrame) -> DataFrame:
+    """The log's rows (``_n``) and NULLs for each combination of its references.
 
-    Every check derived from it shares one scan and one exchange (Spark reuses
-    identical exchanges within a query); the log collapses to its distinct
-    (account, action, target type) combinations.
+    It is stored, being far smaller than the log, so that all checks of the log
+    together read it once.
     """
-    keys = [c for t, c in S.UNIQUE_KEYS if t == table]
-    refs = [c for child, c, _, _ in S.FOREIGN_KEYS if child == table]
-    cols = list(dict.fromkeys(keys + refs))
-    nulls = [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in S.REQUIRED_COLUMNS[table]]
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"), *nulls)
+    refs = [c for child, c, _, _ in S.FOREIGN_KEYS if child == "logs"]
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in S.REQUIRED_COLUMNS["logs"]]
+    return logs.groupBy(*refs).agg(F.count(F.lit(1)).alias("_n"), *nulls).checkpoint()
 
 
-def _profiles(tables: dict[str, DataFrame], shared: bool = False) -> dict[str, DataFrame]:
-    """Profiles of the forum tables.
-
-    With ``shared`` (several checks read the profiles) the log's profile is
-    checkpointed: it is far smaller than the log, which would otherwise be
-    scanned once per check because each check's key filter is pushed down to
-    the scan.  The other tables' profiles are about as large as their key
-    columns, so rereading those columns costs no more than a checkpoint.
-    """
-    out = {t: profile(t, tables[t]) for t in S.REQUIRED_COLUMNS if t in tables}
-    if shared and "logs" in out:
-        out["logs"] = out["logs"].checkpoint()
-    return out
+def _null_flags(table: str, df: DataFrame) -> DataFrame:
+    return df.select(*[F.col(c).isNull().cast("int").alias(f"_null_{c}") for c in S.REQUIRED_COLUMNS[table]])
 
 
 def _null_counts(table: str, prof: DataFrame) -> DataFrame:
@@ -63,36 +48,30 @@ def _null_counts(table: str, prof: DataFrame) -> DataFrame:
 
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     """NULL count of every required column (zero counts included); each task sends one row."""
-    flagged = {t: df.select(*[F.col(c).isNull().cast("int").alias(f"_null_{c}") for c in S.REQUIRED_COLUMNS[t]])
-               for t, df in tables.items() if t in S.REQUIRED_COLUMNS}
-    return _union_all([_null_counts(t, df) for t, df in flagged.items()])
+    return _union_all([_null_counts(t, _null_flags(t, df)) for t, df in tables.items() if t in S.REQUIRED_COLUMNS])
 
 
-def repeated_keys(df: DataFrame, column: str, counts: str | None = None) -> DataFrame:
-    """(key_value, n_rows) for each non-NULL value held by two or more rows.
-
-    ``counts`` names a column of pre-aggregated row counts, when ``df`` is a profile.
-    """
-    n = F.sum(counts) if counts else F.count(F.lit(1))
-    return (df.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).cast("string").alias("key_value"))
-            .agg(n.cast("bigint").alias("n_rows"))
-            .where(F.col("n_rows") > 1))
+def repeated_keys(df: DataFrame, column: str) -> DataFrame:
+    """(key_value, n_rows) for each non-NULL value held by two or more rows."""
+    return (df.where(F.col(column).isNotNull()).groupBy(column)
+            .agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
+            .select(F.col(column).cast("string").alias("key_value"), "n_rows"))
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Every key value held by more than one row: ids and usernames compared exactly."""
-    profiles = _profiles(tables)
     return _union_all([
-        repeated_keys(profiles[t], c, "_n").select(F.lit(t).alias("table_name"),
-                                                   F.lit(c).alias("column_name"),
-                                                   "key_value", "n_rows")
-        for t, c in S.UNIQUE_KEYS if t in profiles])
+        repeated_keys(tables[t], c).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                                           "key_value", "n_rows")
+        for t, c in S.UNIQUE_KEYS if t in tables])
 
 
 def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_column: str = "id",
                     small_parent: bool = False, counts: str | None = None) -> DataFrame:
-    """(missing_value, n_rows): non-NULL child values with no parent row."""
+    """(missing_value, n_rows): non-NULL child values with no parent row.
+
+    ``counts`` names a column of row counts, when ``child`` is already aggregated.
+    """
     n = F.sum(counts) if counts else F.count(F.lit(1))
     keys = (child.where(F.col(column).isNotNull())
             .groupBy(F.col(column).cast("bigint").alias("missing_value"))
@@ -103,19 +82,20 @@ def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_col
     return keys.join(parents, "missing_value", "left_anti")
 
 
-def _missing(profiles: dict[str, DataFrame], tables: dict[str, DataFrame]):
+def _missing(log: DataFrame, tables: dict[str, DataFrame]):
+    """Each foreign key with its dangling references; ``log`` is the log's profile."""
     for child, col, parent, pcol in S.FOREIGN_KEYS:
-        yield child, col, missing_parents(profiles[child], col, tables[parent], pcol,
-                                          small_parent=parent in DICTIONARY_PARENTS, counts="_n")
+        is_log = child == "logs"
+        yield child, col, missing_parents(log if is_log else tables[child], col, tables[parent], pcol,
+                                          small_parent=parent in DICTIONARY_PARENTS, counts="_n" if is_log else None)
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Dangling references for the six foreign keys (target_id is not checked)."""
-    profiles = _profiles(tables, shared=True)
     return _union_all([
         missing.select(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
                        "missing_value", "n_rows")
-        for child, col, missing in _missing(profiles, tables)])
+        for child, col, missing in _missing(log_profile(tables["logs"]), tables)])
 
 
 def _summary(check: str, table: str, column: str, bad: DataFrame, values: Column | None) -> DataFrame:
@@ -129,18 +109,18 @@ def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """One quality summary: 15 not-null, 4 unique and 6 foreign-key rows, zeros included.
 
     n_bad_rows counts failing rows (every copy of a repeated key); n_values
-    counts distinct failing values (NULL for the not-null checks).  All rows
-    derive from one profile per table.
+    counts distinct failing values (NULL for the not-null checks).
     """
-    profiles = _profiles(tables, shared=True)
-    nulls = _union_all([_null_counts(t, p) for t, p in profiles.items()]).select(
+    log = log_profile(tables["logs"])
+    nulls = _union_all([_null_counts(t, log if t == "logs" else _null_flags(t, tables[t]))
+                        for t in S.REQUIRED_COLUMNS]).select(
         F.lit("not_null").alias("check"), "table_name", "column_name",
         F.col("n_null").alias("n_bad_rows"), F.lit(None).cast("bigint").alias("n_values"))
     frames = [nulls]
     for t, c in S.UNIQUE_KEYS:
-        frames.append(_summary("unique", t, c, repeated_keys(profiles[t], c, "_n"),
+        frames.append(_summary("unique", t, c, repeated_keys(tables[t], c),
                                F.count(F.lit(1)).cast("bigint")))
-    for child, col, missing in _missing(profiles, tables):
+    for child, col, missing in _missing(log, tables):
         frames.append(_summary("foreign_key", child, col, missing, F.count(F.lit(1)).cast("bigint")))
     return _union_all(frames)
 

@@ -6,11 +6,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threadpulse import schema as S
 from threadpulse.functions.dates import to_date_value
 from threadpulse.operators import synth as G
 from threadpulse.plans import ingest, report, snapshot
+from threadpulse.session import path_exists
 from threadpulse.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, read_report_csv, write_single_csv
 
 DEFAULT_START, DEFAULT_DAYS, DEFAULT_USERS = "2026-01-01", 30, 100
@@ -35,14 +37,24 @@ def write_dataset_csv(tables: dict[str, DataFrame], out_dir: str) -> None:
 
 
 def read_dataset_csv(spark: SparkSession, in_dir: str) -> dict[str, DataFrame]:
-    """Read CSV folders written by :func:`write_dataset_csv` with the table types."""
+    """Read the CSV folders ``<name>.csv`` that are there, with the table types.
+
+    The header names the columns, in any order; some may be missing.  Quoted
+    texts may hold line breaks, so files of texts are not split between tasks.
+    """
     out = {}
     for name, schema in S.TABLE_SCHEMAS.items():
-        fields = schema.fields
-        file_schema = ", ".join(f"`{h}` {f.dataType.simpleString()}"
-                                for h, f in zip(S.CSV_HEADERS[name], fields))
-        df = spark.read.schema(file_schema).options(**READ_OPTIONS).csv(f"{in_dir.rstrip('/')}/{name}.csv")
-        out[name] = df.toDF(*[f.name for f in fields])
+        path = f"{in_dir.rstrip('/')}/{name}.csv"
+        if not path_exists(spark, path):
+            continue
+        field_of = dict(zip(S.CSV_HEADERS[name], schema.fields))
+        has_text = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+        header = spark.read.options(**READ_OPTIONS).csv(path).columns
+        unknown = set(header) - set(field_of)
+        if unknown:
+            raise ValueError(f"{path} has unknown columns: {', '.join(sorted(unknown))}")
+        out[name] = (spark.read.schema(T.StructType([field_of[h] for h in header]))
+                     .options(**READ_OPTIONS, multiLine=has_text, enforceSchema=True).csv(path))
     return out
 
 

@@ -1,9 +1,12 @@
 """Loading forum data: validated loads, log batch appends and incoming CSV batches.
 
-Managed tables live under one store folder.  Every write goes to a folder of
-its own (a load version or a batch partition written in overwrite mode) and
-becomes visible through an append-only ledger row written last, so a rerun
-after a stop rewrites the same folder and leaves exactly one copy.
+Managed tables live under one store folder.  Whatever brings rows in (staged
+tables, log files, batch folders, late rows) writes them as a load, a folder of
+its own for each table, which becomes visible through a ledger row written
+last.  A rerun after a stop rewrites the same folders and leaves exactly one copy.
+
+Tables kept outside the store may be given to the jobs that add rows: the store
+then continues them, its log ids going on after theirs.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +25,7 @@ from threadpulse.operators.integrity import missing_parents, repeated_keys
 from threadpulse.operators.joins import SALT_BUCKETS
 from threadpulse.plans import report as R
 from threadpulse.plans import snapshot as SN
+from threadpulse.plans.maintenance import fill_defaults
 from threadpulse.session import path_exists
 from threadpulse.sources.batches import batch_name, bad_lines, file_kind, good_lines, parse_lines
 
@@ -66,15 +70,17 @@ def record_id_counter(spark: SparkSession, store: str, max_id: int) -> None:
         .coalesce(1).write.mode("append").parquet(f"{store}/id_counter")
 
 
-def assign_and_record_ids(logs: DataFrame, store: str, after: int | None = None) -> DataFrame:
+def assign_and_record_ids(logs: DataFrame, store: str, after: int | None = None,
+                          order: list[Column] | None = None) -> DataFrame:
     """Number log rows after the highest id issued and record the new highest id.
 
     ``after`` defaults to the store's recorded counter; a larger given value
-    wins, so ids are never reused.
+    wins, so ids are never reused.  Rows are numbered in ``order``, by default
+    that of their time and other columns.
     """
     spark = logs.sparkSession
     after = max(read_id_counter(spark, store), after or 0)
-    numbered = with_dense_index(logs, log_order(), after)
+    numbered = with_dense_index(logs, order or log_order(), after)
     top = numbered.agg(F.max("id")).first()[0]
     if top is not None:
         record_id_counter(spark, store, int(top))
@@ -102,22 +108,26 @@ def violation_counts(tables: dict[str, DataFrame], dictionaries: dict[str, DataF
     first aggregated by the columns the checks read (keys, references and a
     NULL flag) with map-side partial aggregation, so the busiest account of
     the log becomes one row per task; only that aggregate meets the small sets
-    of repeated keys and missing parents.
+    of repeated keys and missing parents.  The log's aggregate is stored, so
+    the log is read once.
     """
     existing = existing or {}
-    parents = {}
-    for t, df in tables.items():
-        parents[t] = df if t not in existing else \
-            df.select("id").unionByName(existing[t].select("id"))
-    parents.update(dictionaries)
+    spark = next(iter(tables.values())).sparkSession
+    parents = dict(dictionaries)
+    for t in ("users", "topics"):
+        ids = [df[t].select("id") for df in (tables, existing) if t in df]
+        parents[t] = _union_all(ids) if ids else spark.createDataFrame([], "id bigint")
     frames = []
-    for table in ORDERED_TABLES:
+    for table in [t for t in ORDERED_TABLES if t in tables]:
         df = tables[table]
         keys = [c for t, c in S.UNIQUE_KEYS if t == table]
         refs = [(col, parent, pcol) for child, col, parent, pcol in S.FOREIGN_KEYS if child == table]
         cols = list(dict.fromkeys(keys + [col for col, _, _ in refs]))
         any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in S.REQUIRED_COLUMNS[table]])
         grouped = df.groupBy(*cols, any_null.alias("_null")).agg(F.count(F.lit(1)).alias("_n"))
+        is_log = table == "logs"
+        if is_log:
+            grouped = grouped.checkpoint()
         bad = F.col("_null")
         for n, key in enumerate(keys):
             key_rows = df.select(key)
@@ -128,8 +138,8 @@ def violation_counts(tables: dict[str, DataFrame], dictionaries: dict[str, DataF
             grouped = grouped.join(dups, F.col(key).cast("string") == F.col(f"_dup{n}"), "left")
             bad = bad | F.col(f"_isdup{n}").isNotNull()
         for n, (col, parent, pcol) in enumerate(refs):
-            miss = missing_parents(df, col, parents[parent], pcol,
-                                   small_parent=parent in dictionaries) \
+            miss = missing_parents(grouped if is_log else df, col, parents[parent], pcol,
+                                   small_parent=parent in dictionaries, counts="_n" if is_log else None) \
                 .select(F.col("missing_value").alias(f"_mv{n}"), F.lit(True).alias(f"_ismiss{n}"))
             grouped = grouped.join(miss, F.col(col).cast("bigint") == F.col(f"_mv{n}"), "left")
             bad = bad | F.col(f"_ismiss{n}").isNotNull()
@@ -141,7 +151,7 @@ def violation_counts(tables: dict[str, DataFrame], dictionaries: dict[str, DataF
 
 
 def _counts_frame(spark: SparkSession, counts: DataFrame) -> DataFrame:
-    """Materialize the four per-table counts once (one row per forum table)."""
+    """Materialize the per-table counts once (one row per staged table)."""
     return spark.createDataFrame(counts.collect(), counts.schema)
 
 
@@ -174,37 +184,65 @@ def read_managed(spark: SparkSession, store: str, table: str) -> DataFrame | Non
     path = f"{store}/tables/{table}"
     if not loads or not path_exists(spark, path):
         return None
-    df = spark.read.parquet(path).where(F.col("load").isin(loads))
-    return df.drop("load")
+    reader = spark.read
+    if table in S.TABLE_SCHEMAS:
+        fields = S.TABLE_SCHEMAS[table].fields
+        if table == "logs":
+            fields = [T.StructField("id", T.LongType()), *fields, T.StructField("day", T.DateType())]
+        reader = reader.schema(T.StructType([*fields, T.StructField("load", T.LongType())]))
+    return reader.parquet(path).where(F.col("load").isin(loads)).drop("load")
+
+
+def _continued(spark: SparkSession, store: str | None, table: str, outside: DataFrame | None) -> DataFrame:
+    """The rows of a table kept outside the store, followed by those in the store."""
+    stored = read_managed(spark, store, table) if store is not None else None
+    if outside is None:
+        return stored if stored is not None else spark.createDataFrame([], S.TABLE_SCHEMAS[table])
+    return outside if stored is None else outside.unionByName(stored.select(*outside.columns))
 
 
-def _write_load(spark: SparkSession, store: str, staged: dict[str, DataFrame], kind: str) -> int:
-    """Write users, topics, messages and numbered logs as one load, then commit it."""
+def _write_load(spark: SparkSession, store: str, frames: dict[str, DataFrame], kind: str) -> int:
+    """Write the given tables, the log with its ids, as one load, then commit it."""
     version = max([r["version"] for r in _ledger(spark, store)], default=0) + 1
-    for table in ("users", "topics", "messages"):
-        staged[table].write.mode("overwrite").parquet(f"{store}/tables/{table}/load={version}")
-    write_log_by_day(assign_and_record_ids(staged["logs"], store),
-                     f"{store}/tables/logs/load={version}")
+    for table, df in frames.items():
+        path = f"{store}/tables/{table}/load={version}"
+        if table == "logs":
+            write_log_by_day(df, path)
+        else:
+            df.write.mode("overwrite").parquet(path)
     spark.createDataFrame([(version, kind, _now())], LOAD_LEDGER) \
         .coalesce(1).write.mode("append").parquet(f"{store}/loads")
     return version
 
 
+def _load_staged(staged: dict[str, DataFrame], store: str, kind: str) -> None:
+    frames = dict(staged)
+    if "logs" in staged:
+        frames["logs"] = assign_and_record_ids(staged["logs"], store)
+    _write_load(next(iter(staged.values())).sparkSession, store, frames, kind)
+
+
+def _filled(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    now = _now()
+    return {t: fill_defaults(df, t, now) for t, df in staged.items()}
+
+
 def load_tables(staged: dict[str, DataFrame], dictionaries: dict[str, DataFrame],
                 store: str) -> DataFrame:
-    """Validate the four staged tables against each other and the stored rows,
-    then append them all or none.
+    """Validate the staged tables, one or more, against each other and the stored
+    rows, then append them all or none.
 
-    Returns (table_name, n_staged, n_bad, loaded, n_rows), n_rows being the
+    Omitted columns take their defaults, or NULL.  Returns (table_name, n_staged, n_bad, loaded, n_rows), n_rows being the
     managed table's size afterwards.
     """
-    spark = staged["logs"].sparkSession
+    spark = next(iter(staged.values())).sparkSession
+    staged = _filled(staged)
     existing = {t: df for t in ("users", "topics", "messages")
                 if (df := read_managed(spark, store, t)) is not None}
     counts = _counts_frame(spark, violation_counts(staged, dictionaries, existing))
     loaded = (counts.agg(F.sum("n_bad")).first()[0] or 0) == 0
     if loaded:
-        _write_load(spark, store, staged, "load")
+        _load_staged(staged, store, "load")
     sizes = _managed_sizes(spark, store)
     return (counts.join(sizes, "table_name")
             .select("table_name", "n_staged", "n_bad", F.lit(loaded).alias("loaded"), "n_rows"))
@@ -235,10 +273,11 @@ def truncate_reload(staged: dict[str, DataFrame], dictionaries: dict[str, DataFr
     no longer see earlier loads.  Returns (table_name, n_bad, n_rows,
     min_log_id, max_log_id) after the job; a failed validation changes nothing.
     """
-    spark = staged["logs"].sparkSession
+    spark = next(iter(staged.values())).sparkSession
+    staged = _filled(staged)
     counts = _counts_frame(spark, violation_counts(staged, dictionaries))
     if (counts.agg(F.sum("n_bad")).first()[0] or 0) == 0:
-        _write_load(spark, store, staged, "reload")
+        _load_staged(staged, store, "reload")
     return (counts.select("table_name", "n_bad").join(_managed_sizes(spark, store), "table_name")
             .select("table_name", "n_bad", "n_rows", "min_log_id", "max_log_id"))
 
@@ -257,18 +296,21 @@ def _bad_user_refs(parsed: DataFrame, users: DataFrame) -> DataFrame:
     return pairs.join(known, "user_id", "left_anti")
 
 
-def append_log_batches(lines: DataFrame, logs: DataFrame, users: DataFrame,
+def append_log_batches(lines: DataFrame, logs: DataFrame | None, users: DataFrame | None,
                        store: str | None = None) -> DataFrame:
     """Append each incoming ``logs.csv`` whole or not at all, in file-name order.
 
-    The log holds ids 1..N, or up to the highest id that the store has issued.  A file is rejected when any data line fails the
-    line rules or names an unknown account; an accepted file of k lines gets
-    the next k ids in line order.  Returns (file_name, accepted, n_lines,
-    first_id, last_id, total_rows); with a store, accepted rows are written
-    with their ids beside those of earlier calls, then the counter is recorded.
+    ``logs`` and ``users`` are kept outside the store, or None.  The log holds
+    ids 1..N, or up to the highest id that the store has issued.  A file is
+    rejected when any data line fails the line rules or names an unknown
+    account; an accepted file of k lines gets the next k ids in line order.
+    Returns (file_name, accepted, n_lines, first_id, last_id, total_rows); with
+    a store, accepted rows are loaded into it.
     """
     spark = lines.sparkSession
-    n_base = max(logs.count(), read_id_counter(spark, store) if store is not None else 0)
+    n_rows = _continued(spark, store, "logs", logs).count()
+    after = max(n_rows, read_id_counter(spark, store) if store is not None else 0)
+    users = _continued(spark, store, "users", users)
     parsed = parse_lines(lines, "logs")
     bad_parse = parsed.groupBy("file_name").agg(F.count_if(F.col("reason").isNotNull()).alias("_np"))
     bad_refs = _bad_user_refs(good_lines(parsed), users).groupBy("file_name") \
@@ -280,21 +322,19 @@ def append_log_batches(lines: DataFrame, logs: DataFrame, users: DataFrame,
     taken = F.when(F.col("accepted"), F.col("n_lines")).otherwise(F.lit(0))
     # One row per file: the window orders files, never lines.
     before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.coalesce(F.sum(taken).over(before), F.lit(0)) + F.lit(n_base)
+    prior = F.coalesce(F.sum(taken).over(before), F.lit(0))
     has_rows = F.col("accepted") & (F.col("n_lines") > 0)
     summary = files.select(
         "file_name", "accepted", "n_lines",
-        F.when(has_rows, prior + 1).alias("first_id"),
-        F.when(has_rows, prior + F.col("n_lines")).alias("last_id"),
-        (prior + taken).alias("total_rows"))
+        F.when(has_rows, prior + after + 1).alias("first_id"),
+        F.when(has_rows, prior + after + F.col("n_lines")).alias("last_id"),
+        (prior + n_rows + taken).alias("total_rows"))
     if store is not None:
         accepted_files = files.where("accepted").select("file_name")
         rows = parsed.join(accepted_files, "file_name", "left_semi")
-        numbered = with_dense_index(rows, [F.col("file_name"), F.col("line_no")], n_base)
-        numbered.select("id", *S.LOG_COLUMNS, "file_name", "line_no") \
-            .write.mode("overwrite").parquet(f"{store}/logs_appended/after={n_base}")
-        top = numbered.agg(F.max("id")).first()[0]
-        record_id_counter(spark, store, int(top) if top is not None else n_base)
+        numbered = assign_and_record_ids(rows, store, after, [F.col("file_name"), F.col("line_no")])
+        if not numbered.isEmpty():
+            _write_load(spark, store, {"logs": numbered}, "append")
     return summary
 
 
@@ -416,19 +456,19 @@ def load_incoming_batches(lines: DataFrame, tables: dict[str, DataFrame], store:
     Bad lines go to ``quarantine`` with their reason; an id or username that
     exists already, or appears with different content in one file, is
     quarantined on all its lines; references must name a row loaded before
-    or in the same batch.  Good rows are written per batch to ``<table>``,
-    log rows numbered after the highest id issued, and each finished batch is
-    recorded in ``batches`` so a rerun skips it.  Returns (file_name, n_lines,
-    n_quarantined, n_appended).
+    or in the same batch.  Good rows are loaded into the store, log rows
+    numbered after the highest id issued, together with the names of the
+    finished batches, so a rerun skips them.  ``tables`` are those kept outside
+    the store.  Returns (file_name, n_lines, n_quarantined, n_appended).
     """
     spark = lines.sparkSession
     root = store.rstrip("/")
-    done = _finished_batches(spark, root)
+    done = read_managed(spark, root, "batches")
     lines = lines.withColumn("batch", batch_name())
     if done is not None:
         lines = lines.join(done, "batch", "left_anti")
     lines = lines.drop("batch")
-    given = {t: _current_rows(spark, root, t, tables[t], done) for t in ORDERED_TABLES}
+    given = {t: _continued(spark, root, t, tables.get(t)) for t in ORDERED_TABLES}
     statuses, accepted, quarantined, cached = {}, {}, [], []
     for table in ("users", "topics", "messages"):
         parsed = _with_batch(parse_lines(lines, table))
@@ -451,19 +491,6 @@ def load_incoming_batches(lines: DataFrame, tables: dict[str, DataFrame], store:
     line_cols = ["file_name", "line_no", "line", "batch", "status"]
     everything = _union_all([*quarantined, *[statuses[t].select(*line_cols) for t in statuses],
                              log_status.select(*line_cols)])
-    for table in ("users", "topics", "messages"):
-        cols = [f.name for f in S.TABLE_SCHEMAS[table].fields]
-        accepted[table].select(*cols, "batch").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch") \
-            .parquet(f"{root}/{table}")
-    after = max(read_id_counter(spark, root), given["logs"].count())
-    new_logs = log_status.where(F.col("status") == "appended")
-    numbered = with_dense_index(new_logs, [F.col("file_name"), F.col("line_no")], after)
-    numbered.select("id", *S.LOG_COLUMNS, "batch").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/logs")
-    top = numbered.agg(F.max("id")).first()[0]
-    if top is not None:
-        record_id_counter(spark, root, int(top))
     everything.where(~F.col("status").isin("appended", "dropped")) \
         .select("file_name", "line_no", F.col("status").alias("reason"), "line", "batch") \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
@@ -478,51 +505,37 @@ def load_incoming_batches(lines: DataFrame, tables: dict[str, DataFrame], store:
              F.coalesce("n_quarantined", F.lit(0)).alias("n_quarantined"),
              F.coalesce("n_appended", F.lit(0)).alias("n_appended"))
      .write.mode("errorifexists").parquet(f"{root}/runs/{run_id}"))
-    finished = lines.select(batch_name().alias("batch")).distinct() \
-        .withColumn("finished_at", F.lit(_now()))
-    finished.write.mode("append").parquet(f"{root}/batches")
+    finished = lines.select(batch_name().alias("batch")).distinct().withColumn("finished_at", F.lit(_now()))
+    if not finished.isEmpty():
+        loads = {t: accepted[t].select(*[f.name for f in S.TABLE_SCHEMAS[t].fields]) for t in accepted}
+        loads["logs"] = assign_and_record_ids(log_status.where(F.col("status") == "appended"), root,
+                                              given["logs"].count(), [F.col("file_name"), F.col("line_no")])
+        _write_load(spark, root, {**loads, "batches": finished}, "batches")
     for frame in cached:
         frame.unpersist()
     return spark.read.parquet(f"{root}/runs/{run_id}")
 
 
-def _finished_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    if not path_exists(spark, f"{root}/batches"):
-        return None
-    return spark.read.parquet(f"{root}/batches").select("batch").distinct()
-
-
-def _current_rows(spark: SparkSession, root: str, table: str, base: DataFrame,
-                  done: DataFrame | None) -> DataFrame:
-    """The given table plus rows appended by finished batches of this store."""
-    if done is None or not path_exists(spark, f"{root}/{table}"):
-        return base
-    appended = spark.read.parquet(f"{root}/{table}").join(done, "batch", "left_semi")
-    return base.unionByName(appended.select(*base.columns))
-
-
 # ---- late rows ------------------------------------------------------------------
 
-def backfill_changed_days(logs: DataFrame, lines: DataFrame, store: str,
+def backfill_changed_days(logs: DataFrame | None, lines: DataFrame, store: str,
                           from_date, to_date) -> DataFrame:
     """Append the good rows of incoming log files and return report days that changed.
 
-    Each set of lines is kept once, in a folder of its own under
-    ``<store>/logs_backfill``, beside those of earlier calls.  The growth
-    snapshot is rebuilt over the whole new log whatever its last day, and the
-    changed days of the stored report (partitioned by day) are rewritten.  The
-    rows are stored last, so a call that failed half way can be repeated.
+    ``logs`` is the log kept outside the store, or None.  The growth snapshot is
+    rebuilt over the whole new log whatever its last day, and the changed days
+    of the stored report (partitioned by day) are rewritten.  The rows are
+    loaded last, with a mark of the lines they came from: a call that failed
+    half way can be repeated, and the same lines are never added twice.
     """
-    spark = logs.sparkSession
+    spark = lines.sparkSession
     root = store.rstrip("/")
-    content = lines.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_name", "line_no", "line"))).first()
-    stored = f"{root}/logs_backfill"
-    path = f"{stored}/lines={content[0]}_{content[1] or 0}"
-    base = logs.select(*S.LOG_COLUMNS)
-    if path_exists(spark, stored):
-        base = base.unionByName(spark.read.schema(base.schema).parquet(stored).select(*S.LOG_COLUMNS))
+    mark = lines.agg(F.count(F.lit(1)).alias("n_lines"),
+                     F.coalesce(F.bit_xor(F.xxhash64("file_name", "line_no", "line")), F.lit(0)).alias("lines_hash")).checkpoint()
+    base = _continued(spark, root, "logs", logs).select(*S.LOG_COLUMNS)
+    applied = read_managed(spark, root, "backfills")
+    known = applied is not None and not applied.join(mark, mark.columns, "left_semi").isEmpty()
     new_rows = good_lines(parse_lines(lines, "logs")).select(*S.LOG_COLUMNS).checkpoint()
-    known = path_exists(spark, f"{path}/_SUCCESS")
     combined = base if known else base.unionByName(new_rows)
     growth = SN.build_snapshot(combined, f"{root}/snapshot")
     before = R.daily_report(base, from_date, to_date)
@@ -534,5 +547,6 @@ def backfill_changed_days(logs: DataFrame, lines: DataFrame, store: str,
     changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("day").parquet(f"{root}/report")
     if not known:
-        new_rows.write.mode("overwrite").parquet(path)
+        numbered = assign_and_record_ids(new_rows, root, base.count())
+        _write_load(spark, root, {"logs": numbered, "backfills": mark}, "backfill")
     return changed

@@ -103,14 +103,15 @@ def erase_users_report(users: DataFrame, topics: DataFrame, messages: DataFrame,
 
 
 def fill_defaults(batch: DataFrame, table: str, now: dt.datetime) -> DataFrame:
-    """Give omitted columns their declared defaults (load time, or false).
+    """Give omitted columns their declared defaults (load time, or false), others NULL.
 
     A column that is present keeps its NULLs; they are left to the not-null check.
     """
     schema = S.TABLE_SCHEMAS[table]
     filled = batch
-    for column, default in S.DEFAULTED_COLUMNS.get(table, {}).items():
+    defaults = S.DEFAULTED_COLUMNS.get(table, {})
+    for column in schema.names:
         if column not in batch.columns:
-            value = now if default == "now" else default
-            filled = filled.withColumn(column, F.lit(value))
+            default = defaults.get(column)
+            filled = filled.withColumn(column, F.lit(now if default == "now" else default))
     return filled.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

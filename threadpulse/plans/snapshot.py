@@ -77,8 +77,10 @@ def read_series(spark: SparkSession, store: str) -> DataFrame | None:
 
 
 def log_version(logs: DataFrame) -> tuple[int, int | None]:
-    """(row count, highest id) of a log with ids; ids are never reused, so any
-    append, backfill or reload changes it."""
+    """(row count, highest id) of a log; ids are never reused, so any append,
+    backfill or reload changes it.  A log without ids counts as numbered from 1."""
+    if "id" not in logs.columns:
+        return (logs.count(),) * 2
     row = logs.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
     return int(row["n"]), (None if row["m"] is None else int(row["m"]))
 
@@ -113,15 +115,14 @@ def write_series(spark: SparkSession, store: str, series: DataFrame,
     return stored
 
 
-def build_snapshot(logs: DataFrame, store: str) -> DataFrame:
+def build_snapshot(logs: DataFrame, store: str, version: tuple[int | None, int | None] = (None, None)) -> DataFrame:
     """Compute the growth series over all of the log and store it as a new version.
 
     The per-day changes (one row per day with a topic event) are written
     first and the series is derived from the stored copy, so the log is read
-    once.
+    once.  ``version`` is the log's, where known.
     """
     spark = logs.sparkSession
-    version = log_version(logs) if "id" in logs.columns else (None, None)
     changes_path = f"{store.rstrip('/')}/changes/built-{uuid.uuid4().hex[:12]}"
     daily_topic_change(logs).repartition(1).write.mode("errorifexists").parquet(changes_path)
     changes = spark.read.schema(CHANGES_SCHEMA).parquet(changes_path)
@@ -147,10 +148,11 @@ def snapshot_freshness(logs: DataFrame, snapshot: DataFrame | None) -> DataFrame
                         F.col("last_log_day") == F.col("last_snapshot_day")))
 
 
-def _rebuild(logs: DataFrame, store: str, allow_stale: bool) -> DataFrame:
+def _rebuild(logs: DataFrame, store: str, allow_stale: bool,
+             version: tuple[int | None, int | None] = (None, None)) -> DataFrame:
     spark = logs.sparkSession
     try:
-        return build_snapshot(logs, store)
+        return build_snapshot(logs, store, version)
     except Exception as exc:
         old = read_series(spark, store)
         if allow_stale and old is not None:
@@ -164,8 +166,7 @@ def refresh_by_last_day(logs: DataFrame, store: str, allow_stale: bool = False)
     (or either is missing); otherwise keep the stored series."""
     spark = logs.sparkSession
     current = read_series(spark, store)
-    fresh = snapshot_freshness(logs, current).first()["dates_are_equal"]
-    if fresh is True:
+    if current is not None and snapshot_freshness(logs, current).first()["dates_are_equal"]:
         return current
     return _rebuild(logs, store, allow_stale)
 
@@ -184,7 +185,7 @@ def refresh_by_version(logs: DataFrame, store: str, allow_stale: bool = False) -
     version = log_version(logs)
     if entry is not None and (entry["log_rows"], entry["log_max_id"]) == version:
         return spark.read.schema(SERIES_SCHEMA).parquet(entry["path"])
-    if entry is not None and entry["changes_path"] and entry["log_max_id"] is not None \
+    if "id" in logs.columns and entry is not None and entry["changes_path"] and entry["log_max_id"] is not None \
             and entry["log_rows"] is not None:
         appended = logs.where(F.col("id") > F.lit(int(entry["log_max_id"])))
         if entry["log_rows"] + appended.count() == version[0]:
@@ -192,7 +193,7 @@ def refresh_by_version(logs: DataFrame, store: str, allow_stale: bool = False) -
                 return upsert_by_day(appended, store, version)
             except Exception as exc:
                 raise SnapshotRefreshError(f"topic growth snapshot merge failed: {exc}") from exc
-    return _rebuild(logs, store, allow_stale)
+    return _rebuild(logs, store, allow_stale, version)
 
 
 def refresh_snapshot(logs: DataFrame, store: str, policy: str = "version",
@@ -220,7 +221,7 @@ def upsert_by_day(new_rows: DataFrame, store: str,
     entry = current_entry(spark, store)
     delta = daily_topic_change(new_rows)
     if entry is None:
-        return build_snapshot(new_rows, store)
+        return build_snapshot(new_rows, store, version)
     if entry["changes_path"] is None:
         raise SnapshotRefreshError("the stored series has no per-day changes to merge into; "
                                    "build it again over the whole log")

@@ -37,6 +37,9 @@ READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "mode": "FAILFAST",
+    # An unquoted empty field is NULL and "" an empty text: NULL needs a mark of its own, which no text has.
+    "nullValue": "\0",
+    "emptyValue": "",
 }
 
 LOG_FILE_SCHEMA = T.StructType([
