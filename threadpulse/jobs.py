@@ -21,6 +21,7 @@ from threadpulse.operators import metrics as M
 from threadpulse.operators import synth as SY
 from threadpulse.operators import topics as TP
 from threadpulse.operators.calendars import calendar_range, check_period
+from threadpulse.plans import archive as AR
 from threadpulse.plans import generate as GEN
 from threadpulse.plans import ingest as IG
 from threadpulse.plans import report as R
@@ -215,6 +216,11 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return IC.check_foreign_keys(read_forum_tables(spark, tables_dir))
 
 
+def log_table_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the forum tables and ids of the log that the other side doesn't know."""
+    return IC.log_table_mismatches(read_forum_tables(spark, tables_dir))
+
+
 def validate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return IC.validate_tables(read_forum_tables(spark, tables_dir))
 
@@ -262,6 +268,26 @@ def load_tables(spark: SparkSession, tables_dir: str, store: str | None = None)
     return IG.load_tables(staged, dictionaries, store or new_work_dir(spark, "load"))
 
 
+def load_valid_rows(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Load the rows that satisfy every constraint and count all rows by outcome."""
+    return IG.load_valid_rows(*_staged(spark, tables_dir), store or new_work_dir(spark, "valid-rows"))
+
+
+def load_and_report(spark: SparkSession, tables_dir: str, from_date=REPORT_FROM, to_date=REPORT_TO,
+                    store: str | None = None) -> DataFrame:
+    """Load all valid rows and incoming batches into one store and report on all it holds."""
+    return IG.load_and_report(*_staged(spark, tables_dir), _lines(spark, tables_dir),
+                              store or new_work_dir(spark, "whole-store"), from_date, to_date)
+
+
+def archive_old_log(spark: SparkSession, tables_dir: str, cutoff="2026-03-01", to_date=REPORT_TO,
+                    store: str | None = None) -> DataFrame:
+    """Archive the log before the cutoff and report from there on without the archived rows."""
+    store = store or new_work_dir(spark, "archive")
+    AR.archive_old_log(_logs(spark, tables_dir), store, cutoff)
+    return AR.report_after_archiving(spark, store, to_date)
+
+
 def truncate_reload(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Replace the managed tables with the staged ones if they validate."""
     staged, dictionaries = _staged(spark, tables_dir)
@@ -282,6 +308,12 @@ def csv_table_export(spark: SparkSession, tables_dir: str, out: str | None = Non
     return CSV.read_logs_csv(spark, path)
 
 
+def restore_csv_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Save accounts, topics and messages as CSV folders and read every text back."""
+    tables = {t: read_table(spark, tables_dir, t) for t in ("users", "topics", "messages")}
+    return CSV.restore_csv_export(tables, out or new_work_dir(spark, "tables-csv"))
+
+
 def report_csv_export(spark: SparkSession, tables_dir: str, from_date=REPORT_FROM,
                       to_date=REPORT_TO, path: str | None = None) -> DataFrame:
     """Run the daily report and save it as one CSV file; return the file read back."""
@@ -373,3 +405,8 @@ def account_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic its first creation and deletion in the log and the days between."""
     return TP.topic_lifetimes(_logs(spark, tables_dir))
+
+
+def account_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each account, split where it pauses for more than 30 minutes."""
+    return ACT.account_sessions(_logs(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,3 +72,23 @@ def account_retention(logs: DataFrame) -> DataFrame:
                                     F.count_if(within(30)).alias("retained_30d"))
     return counts.select("day", "new_accounts", "retained_7d", "retained_30d",
                          exact_pct(F.col("retained_7d"), F.col("new_accounts")).alias("retention_7d_pct"))
+
+
+def account_sessions(logs: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Visits of each account: runs of actions that follow each other within ``gap``.
+
+    Actions in one slot of the length of ``gap`` always belong together, so they
+    are counted before the shuffle; an account then has at most one row a slot.
+    """
+    micros = gap // dt.timedelta(microseconds=1)
+    at = F.unix_micros("event_time")
+    slots = (logs.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+             .groupBy("user_id", (at - F.pmod(at, F.lit(max(micros, 1)))).alias("_slot"))
+             .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"), F.count(F.lit(1)).alias("_n")))
+    by_account = Window.partitionBy("user_id").orderBy("_slot")
+    pause = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(by_account))
+    return (slots.withColumn("_starts", (pause > micros).cast("int"))
+            .withColumn("_session", F.sum(F.coalesce("_starts", F.lit(0))).over(by_account))
+            .groupBy("user_id", "_session")
+            .agg(F.min("_first").alias("started_at"), F.max("_last").alias("ended_at"), F.sum("_n").alias("n_events"))
+            .drop("_session"))

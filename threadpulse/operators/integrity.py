@@ -151,3 +151,33 @@ def delete_blockers(topics: DataFrame, logs: DataFrame, user_ids: DataFrame,
                       .select(F.lit(parent).alias("parent_table"), "parent_id",
                               F.lit("logs").alias("child_table"), "n_blocking"))
     return _union_all(frames)
+
+
+def log_table_mismatches(tables: dict[str, DataFrame]) -> DataFrame:
+    """Accounts, topics and messages (table_name, id, finding) on which successful log events and tables disagree.
+
+    ``no_event``: nothing in the log registers, creates or writes the row.
+    ``no_row``: the log names an id that the table lacks.  For topics,
+    ``deleted_without_event`` and ``event_without_deleted`` compare the deleted flag.
+    """
+    action, target = F.col("action"), F.col("target_type")
+    table = (F.when(action == S.REGISTER, "users")
+             .when(action.isin(S.CREATE_TOPIC, S.DELETE_TOPIC) & (target == S.TARGET_TOPIC), "topics")
+             .when((action == S.WRITE_MESSAGE) & (target == S.TARGET_MESSAGE), "messages"))
+    events = (tables["logs"].where("success")
+              .select(table.alias("table_name"), F.when(action == S.REGISTER, F.col("user_id")).otherwise(F.col("target_id")).alias("id"),
+                      (action == S.DELETE_TOPIC).alias("_deletes"))
+              .where("table_name IS NOT NULL AND id IS NOT NULL").groupBy("table_name", "id")
+              .agg(F.bool_or(~F.col("_deletes")).alias("made"), F.bool_or("_deletes").alias("unmade")))
+    held = _union_all([
+        tables[t].select(F.lit(t).alias("table_name"), F.col("id").cast("bigint").alias("id"),
+                         (F.col("deleted") if t == "topics" else F.lit(None).cast("boolean")).alias("_deleted"))
+        for t in ("users", "topics", "messages")])
+    held = (held.where(F.col("id").isNotNull()).groupBy("table_name", "id")
+            .agg(F.lit(True).alias("held"), F.bool_or("_deleted").alias("gone"), F.bool_or(~F.col("_deleted")).alias("alive")))
+    no = F.lit(False)
+    made, unmade, present = F.coalesce("made", no), F.coalesce("unmade", no), F.coalesce("held", no)
+    findings = F.array_compact(F.array(
+        F.when(present & ~made, "no_event"), F.when(~present, "no_row"),
+        F.when(F.col("gone") & ~unmade, "deleted_without_event"), F.when(F.col("alive") & unmade, "event_without_deleted")))
+    return held.join(events, ["table_name", "id"], "full").select("table_name", "id", F.explode(findings).alias("finding"))

@@ -22,7 +22,7 @@ from threadpulse import schema as S
 from threadpulse.operators.events import with_utc_day
 from threadpulse.operators.ids import log_order, with_dense_index
 from threadpulse.operators.integrity import missing_parents, repeated_keys
-from threadpulse.operators.joins import SALT_BUCKETS
+from threadpulse.operators.joins import SALT_BUCKETS, join_keys
 from threadpulse.plans import report as R
 from threadpulse.plans import snapshot as SN
 from threadpulse.plans.maintenance import fill_defaults
@@ -222,21 +222,21 @@ def _load_staged(staged: dict[str, DataFrame], store: str, kind: str) -> None:
     _write_load(next(iter(staged.values())).sparkSession, store, frames, kind)
 
 
-def _filled(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    now = _now()
+def _filled(staged: dict[str, DataFrame], now: dt.datetime | None = None) -> dict[str, DataFrame]:
+    now = now or _now()
     return {t: fill_defaults(df, t, now) for t, df in staged.items()}
 
 
 def load_tables(staged: dict[str, DataFrame], dictionaries: dict[str, DataFrame],
-                store: str) -> DataFrame:
+                store: str, now: dt.datetime | None = None) -> DataFrame:
     """Validate the staged tables, one or more, against each other and the stored
     rows, then append them all or none.
 
-    Omitted columns take their defaults, or NULL.  Returns (table_name, n_staged, n_bad, loaded, n_rows), n_rows being the
+    Omitted columns take their defaults, or NULL; ``now`` is the load time.  Returns (table_name, n_staged, n_bad, loaded, n_rows), n_rows being the
     managed table's size afterwards.
     """
     spark = next(iter(staged.values())).sparkSession
-    staged = _filled(staged)
+    staged = _filled(staged, now)
     existing = {t: df for t in ("users", "topics", "messages")
                 if (df := read_managed(spark, store, t)) is not None}
     counts = _counts_frame(spark, violation_counts(staged, dictionaries, existing))
@@ -282,6 +282,65 @@ def truncate_reload(staged: dict[str, DataFrame], dictionaries: dict[str, DataFr
             .select("table_name", "n_bad", "n_rows", "min_log_id", "max_log_id"))
 
 
+# ---- loading the valid rows only ---------------------------------------------------
+
+def _flag(df: DataFrame, column: str, values: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether the column holds one of ``values`` (distinct, in their first column)."""
+    keys = values.select(F.col(values.columns[0]).alias(f"{name}_key")).checkpoint()
+    return (join_keys(df, column, keys, keys.count(), "left")
+            .withColumn(name, F.col(f"{name}_key").isNotNull()).drop(f"{name}_key"))
+
+
+def load_valid_rows(staged: dict[str, DataFrame], dictionaries: dict[str, DataFrame], store: str) -> DataFrame:
+    """Load the rows of the four tables that satisfy every constraint; return (table_name, outcome, n_rows).
+
+    Of fully equal accounts, topics or messages one is judged, the others are
+    ``repeated``.  A judged row has the first fitting outcome of missing_value,
+    unknown_code, duplicate_key (all rows that share a key, also with a stored
+    row), unknown_reference and loaded.  Rows that aren't loaded are kept as
+    JSON, with their outcome, in the store's table ``rejected``.
+    """
+    spark = staged["logs"].sparkSession
+    codes = {t: [r["id"] for r in d.where("id IS NOT NULL").select("id").collect()] for t, d in dictionaries.items()}
+    loads, parents, rejected, counts = {}, {}, [], []
+    for table in ORDERED_TABLES:
+        columns = S.TABLE_SCHEMAS[table].names
+        rows = staged[table].select(*[F.col(f.name).cast(f.dataType) for f in S.TABLE_SCHEMAS[table].fields])
+        if table != "logs":
+            rows = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+        missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in S.REQUIRED_COLUMNS[table]])
+        stored = read_managed(spark, store, table)
+        outcome = F.when(missing, "missing_value")
+        if table == "logs":
+            outcome = outcome.when(~F.col("action").isin(codes["action_type"]) | ~F.col("target_type").isin(codes["target_types"]),
+                                   "unknown_code")
+        judged = rows
+        for key in LOAD_KEYS.get(table, []):
+            held = rows.where(~missing).select(key)
+            repeated = (held if stored is None else held.unionByName(stored.select(key))).groupBy(key).count().where("count > 1")
+            judged = _flag(judged, key, repeated, f"_{key}_twice")
+            outcome = outcome.when(F.col(f"_{key}_twice"), "duplicate_key")
+        for column, parent in LOAD_REFERENCES.get(table, []):
+            judged = _flag(judged, column, missing_parents(rows, column, parents[parent]), f"_{column}_unknown")
+            outcome = outcome.when(F.col(f"_{column}_unknown"), "unknown_reference")
+        judged = judged.withColumn("outcome", outcome.otherwise("loaded")).select("outcome", *rows.columns)
+        if table != "logs":
+            judged = judged.checkpoint()
+            counts.append(judged.select(F.lit(table).alias("table_name"), F.lit("repeated").alias("outcome"), (F.col("_n") - 1).alias("n")))
+            rejected.append(judged.where("_n > 1").select(F.lit(table).alias("table_name"), F.lit("repeated").alias("outcome"),
+                                                          (F.col("_n") - 1).alias("n_rows"), F.to_json(F.struct(*columns)).alias("row")))
+        counts.append(judged.select(F.lit(table).alias("table_name"), "outcome", F.lit(1).cast("bigint").alias("n")))
+        rejected.append(judged.where("outcome != 'loaded'").select(
+            F.lit(table).alias("table_name"), "outcome", F.lit(1).cast("bigint").alias("n_rows"), F.to_json(F.struct(*columns)).alias("row")))
+        loads[table] = judged.where("outcome = 'loaded'").select(*columns)
+        if table in ("users", "topics"):
+            ids = loads[table].select("id")
+            parents[table] = ids if stored is None else ids.unionByName(stored.select("id"))
+    result = _union_all(counts).groupBy("table_name", "outcome").agg(F.sum("n").alias("n_rows")).where("n_rows > 0").checkpoint()
+    _load_staged({**loads, "rejected": _union_all(rejected)}, store, "valid rows")
+    return result
+
+
 # ---- appending log files as all-or-nothing batches --------------------------------
 
 def _file_sizes(lines: DataFrame, kind: str) -> DataFrame:
@@ -550,3 +609,12 @@ def backfill_changed_days(logs: DataFrame | None, lines: DataFrame, store: str,
         numbered = assign_and_record_ids(new_rows, root, base.count())
         _write_load(spark, root, {"logs": numbered, "backfills": mark}, "backfill")
     return changed
+
+
+def load_and_report(staged: dict[str, DataFrame], dictionaries: dict[str, DataFrame], lines: DataFrame,
+                    store: str, from_date, to_date) -> DataFrame:
+    """Load all valid rows and every incoming batch into one store, then report on its whole log."""
+    load_valid_rows(staged, dictionaries, store)
+    load_incoming_batches(lines, {}, store)
+    logs = read_managed(lines.sparkSession, store, "logs")
+    return R.daily_report(logs, from_date, to_date, SN.refresh_by_version(logs, f"{store}/snapshot"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
 
 READ_OPTIONS = {
@@ -37,8 +39,10 @@ READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "mode": "FAILFAST",
-    # An unquoted empty field is NULL and "" an empty text: NULL needs a mark of its own, which no text has.
-    "nullValue": "\0",
+    "lineSep": "\n",
+    "maxCharsPerColumn": "-1",
+    # An unquoted empty field is NULL and "" an empty text: inside Spark's reader NULL needs a mark unlike any text.
+    "nullValue": "\0NULL\0",
     "emptyValue": "",
 }
 
@@ -73,6 +77,26 @@ def read_logs_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_FILE_SCHEMA).options(**READ_OPTIONS).csv(path)
 
 
+EXPORTED = {"id": "bigint", "username": "string", "title": "string", "text": "string", "topic": "bigint",
+            "author": "bigint", "deleted": "boolean", "created_at": "timestamp"}
+
+
+def restore_csv_export(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Save accounts, topics and messages as CSV folders and return them read back, in one table.
+
+    Columns that a table lacks are NULL.
+    """
+    frames = []
+    for name, df in tables.items():
+        path = f"{out_dir.rstrip('/')}/{name}.csv"
+        schema = S.TABLE_SCHEMAS[name]
+        df.select(*schema.names).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+        back = df.sparkSession.read.schema(schema).options(**READ_OPTIONS, multiLine=True).csv(path)
+        frames.append(back.select(F.lit(name).alias("table_name"), *[
+            F.col(c) if c in schema.names else F.lit(None).cast(t).alias(c) for c, t in EXPORTED.items()]))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def write_single_csv(df: DataFrame, path: str, sort_by: str | None = None) -> int:
     """Write a small result as exactly one CSV file at ``path``; return the row count.
 
