@@ -34,7 +34,7 @@ CASES = [
     (jobs.check_unique, OPS / "check_unique.sql"),
     (jobs.check_foreign_keys, OPS / "check_foreign_keys.sql"),
     (jobs.validate_tables, OPS / "validate_tables.sql"),
-    (jobs.calendar_range_over_logs, PLANS / "calendar_range.sql"),
+    (jobs.report_calendar, PLANS / "calendar_range.sql"),
     (jobs.calendar_join_stats, PLANS / "calendar_join_stats.sql"),
     (jobs.load_tables, PLANS / "load_tables.sql"),
     (jobs.truncate_reload, PLANS / "truncate_reload.sql"),

@@ -74,3 +74,9 @@ def test_raw_log_rows_never_go_to_a_single_partition(spark, data_root):
         for exchange in single:
             assert not any(_reaches_rows_without_aggregate(c) for c in _children(exchange)), \
                 (name, exchange.toString())
+
+
+def test_integrity_checks_shuffle_each_key_once(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    assert "hashpartitioning" not in _plan(jobs.check_not_null(spark, tables))
+    assert _plan(jobs.check_unique(spark, tables)).count("hashpartitioning") == 4

@@ -118,11 +118,9 @@ def topic_growth_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- calendars and the report ---------------------------------------------------
 
-def calendar_range_over_logs(spark: SparkSession, tables_dir: str,
-                             start=REPORT_FROM, end=REPORT_TO) -> DataFrame:
-    """The report period laid over the log: every date of the period, quiet or not."""
-    first, last = check_period(start, end)
-    return R.calendar_join_stats(_logs(spark, tables_dir), first, last).select("day")
+def report_calendar(spark: SparkSession, tables_dir: str, start=REPORT_FROM, end=REPORT_TO) -> DataFrame:
+    """Every date of the report period, whatever the tables hold."""
+    return calendar_range(spark, *check_period(start, end))
 
 
 def calendar_join_stats(spark: SparkSession, tables_dir: str,
