@@ -173,9 +173,14 @@ def test_retention_boundaries(spark):
             (2, 4, t("2026-01-01 09:00:00"), None, None, True),
             (2, 4, t("2026-01-03 09:00:00"), None, None, True),
             (2, None, t("2026-01-01 09:00:00"), None, None, True)]
-    got = {r["day"].isoformat(): tuple(r)[1:] for r in
-           account_retention(spark.createDataFrame(rows, S.LOGS)).collect()}
-    assert got == {"2026-01-01": (4, 2, 3, D("50.00")), "2026-01-03": (1, 0, 0, D("0.00"))}
+
+    def retention(log):
+        return {r["day"].isoformat(): tuple(r)[1:] for r in account_retention(spark.createDataFrame(log, S.LOGS)).collect()}
+
+    later = (1, None, t("2026-02-02 00:00:00"), None, None, True)
+    assert retention([*rows, later]) == {"2026-01-01": (4, 2, 3, D("50.00")), "2026-01-03": (1, 0, 0, D("0.00"))}
+    # the log ends on January 9: too early for most shares
+    assert retention(rows) == {"2026-01-01": (4, 2, None, D("50.00")), "2026-01-03": (1, None, None, None)}
 
 
 def test_growth_jobs_on_the_worked_log(spark, golden, scratch):

@@ -2,6 +2,8 @@
 WITH d AS (
   SELECT DISTINCT user_id, CAST(timezone('UTC', event_time) AS DATE) AS day, action
   FROM logs WHERE event_time IS NOT NULL AND user_id IS NOT NULL
+), ends AS (
+  SELECT CAST(timezone('UTC', MAX(event_time)) AS DATE) AS last_day FROM logs
 ), regs AS (
   SELECT DISTINCT user_id, day FROM d WHERE action = 2
 ), act AS (
@@ -12,9 +14,9 @@ WITH d AS (
   GROUP BY r.user_id, r.day
 )
 SELECT day, COUNT(*) AS new_accounts,
-       COUNT(*) FILTER (WHERE next_day <= day + 7) AS retained_7d,
-       COUNT(*) FILTER (WHERE next_day <= day + 30) AS retained_30d,
-       CAST(CAST((20000 * COUNT(*) FILTER (WHERE next_day <= day + 7) + COUNT(*))
-                 // (2 * COUNT(*)) AS DOUBLE) / 100 AS DECIMAL(26, 2)) AS retention_7d_pct
-FROM nxt
+       CASE WHEN day + 7 <= MAX(last_day) THEN COUNT(*) FILTER (WHERE next_day <= day + 7) END AS retained_7d,
+       CASE WHEN day + 30 <= MAX(last_day) THEN COUNT(*) FILTER (WHERE next_day <= day + 30) END AS retained_30d,
+       CASE WHEN day + 7 <= MAX(last_day) THEN CAST(CAST((20000 * COUNT(*) FILTER (WHERE next_day <= day + 7) + COUNT(*))
+                 // (2 * COUNT(*)) AS DOUBLE) / 100 AS DECIMAL(26, 2)) END AS retention_7d_pct
+FROM nxt CROSS JOIN ends
 GROUP BY day

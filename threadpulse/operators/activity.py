@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse import schema as S
-from threadpulse.functions.dates import event_time_in_days
+from threadpulse.functions.dates import event_time_in_days, utc_day
 from threadpulse.functions.numeric import exact_pct
 from threadpulse.operators.calendars import check_period
 from threadpulse.operators.events import with_utc_day
@@ -47,7 +47,8 @@ def top_topics_by_messages(logs: DataFrame, messages: DataFrame, from_date, to_d
 
 def account_retention(logs: DataFrame) -> DataFrame:
     """Per UTC registration day: accounts registering that day and how many act
-    again on a later day within 7 and within 30 days.
+    again on a later day within 7 and within 30 days, NULL while the log doesn't
+    cover all of these days.
 
     Registration and activity are reduced to distinct (account, day) rows; one
     window per account then finds, for each registration day, the next day the
@@ -64,12 +65,15 @@ def account_retention(logs: DataFrame) -> DataFrame:
         .rowsBetween(1, Window.unboundedFollowing)
     nxt = marked.withColumn("_next", F.min(F.when(F.col("_reg") == 0, F.col("day"))).over(later)) \
         .where(F.col("_reg") == 1)
-    def within(n: int):
-        return F.col("_next").isNotNull() & (F.col("_next") <= F.date_add("day", n))
+    last = logs.agg(F.max("event_time").alias("_t")).select(utc_day("_t")).first()[0]
+
+    def within(n: int) -> Column:
+        over = F.date_add("day", n) <= F.lit(last).cast("date")
+        return F.when(F.first(over), F.count_if(F.col("_next") <= F.date_add("day", n)))
 
     counts = nxt.groupBy("day").agg(F.count(F.lit(1)).alias("new_accounts"),
-                                    F.count_if(within(7)).alias("retained_7d"),
-                                    F.count_if(within(30)).alias("retained_30d"))
+                                    within(7).alias("retained_7d"),
+                                    within(30).alias("retained_30d"))
     return counts.select("day", "new_accounts", "retained_7d", "retained_30d",
                          exact_pct(F.col("retained_7d"), F.col("new_accounts")).alias("retention_7d_pct"))
 
