@@ -20,6 +20,13 @@ def test_article_text():
     assert html_text.main_text(page, tree).split("\n") == ["A heading of words", words.strip(), "Short.", words.strip()]
 
 
+def test_pages_with_very_many_open_elements():
+    tree = html_text.train_tree()
+    inline = html_text.main_text("<article><p>" + "<b>x " * 50_000, tree)
+    assert inline.split() == ["x"] * 50_000 and "\n" not in inline
+    assert html_text.main_text("<article>" + "<div>x " * 20_000 + "</article>", tree).count("x") == 20_000
+
+
 def test_tree_fits_its_table():
     wrong = 0
     tree = html_text.train_tree()

@@ -12,6 +12,7 @@ A NULL page counts as empty.  Pages without main text give an empty text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -101,27 +102,37 @@ def _is_furniture(tag: str, attributes: str) -> bool:
 
 def blocks_of(html: str) -> list[tuple[str, str, float]]:
     """Place, text and link density of each block of text."""
-    found, parts, open_tags = [], [], []
+    found, parts = [], []
     linked = total = 0
     has_main = False
+    # Open elements, the places of those that aren't inline, and how many there are of each name and kind.
+    open_tags, outer = [], []
+    names, kinds = Counter(), Counter()
+
+    def leave(depth: int):
+        while len(open_tags) > depth:
+            tag, kind = open_tags.pop()
+            names[tag] -= 1
+            kinds[kind] -= 1
+        while outer and outer[-1] >= depth:
+            outer.pop()
 
     def close():
         nonlocal linked, total
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
-            kinds = {kind for _, kind in open_tags}
-            place = "f" if "f" in kinds else "a" if "a" in kinds else "o"
+            place = "f" if kinds["f"] else "a" if kinds["a"] else "o"
             found.append((place, text, linked / max(total, 1)))
         parts.clear()
         linked = total = 0
 
     def add(text: str):
         nonlocal linked, total
-        if not any(kind == "hidden" for _, kind in open_tags):
+        if not kinds["hidden"]:
             parts.append(text)
             size = len(text.split())
             total += size
-            linked += size * any(tag == "a" for tag, _ in open_tags)
+            linked += size if names["a"] else 0
 
     at = 0
     while match := MARKUP.search(html, at):
@@ -136,20 +147,25 @@ def blocks_of(html: str) -> list[tuple[str, str, float]]:
         if tag not in INLINE:
             close()
         if closing:
-            if any(tag == name for name, _ in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
+            if names[tag]:
+                depth = len(open_tags) - 1
+                while open_tags[depth][0] != tag:
+                    depth -= 1
+                leave(depth)
         elif tag not in VOID and not attributes.endswith("/"):
             if tag not in INLINE:
                 # A new block ends an open paragraph, and a list item the one before.
-                top = next((i for i in reversed(range(len(open_tags))) if open_tags[i][0] not in INLINE), None)
-                if top is not None and open_tags[top][0] in {"p", "li" if tag == "li" else "p"}:
-                    del open_tags[top:]
+                if outer and open_tags[outer[-1]][0] in {"p", "li" if tag == "li" else "p"}:
+                    leave(outer[-1])
             kind = "hidden" if tag in HIDDEN else "f" if _is_furniture(tag, attributes) else "a" if tag in MAIN_TAGS else ""
-            if kind == "f" and tag == "header" and any(k == "a" for _, k in open_tags):
+            if kind == "f" and tag == "header" and kinds["a"]:
                 kind = ""
             has_main |= kind == "a"
+            if tag not in INLINE:
+                outer.append(len(open_tags))
             open_tags.append((tag, kind))
+            names[tag] += 1
+            kinds[kind] += 1
             if tag in RAW:
                 end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
                 at = end.start() if end else len(html)
