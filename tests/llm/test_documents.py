@@ -175,6 +175,15 @@ def test_secrets(spark, no_docs):
     assert secret_scan.find_secrets(no_docs).count() == 0
 
 
+def test_very_many_secrets_in_one_text(spark):
+    # All strings here are made up for the test.
+    text = " ".join(f"{i:05d}deadbeefcafe token={i:05d}-value-{i:05d}" for i in range(20_000))
+    want = [("hex", m.span()) for m in re.finditer("[0-9a-f]{16,}", text)] + [("assign", m.span()) for m in re.finditer("token=[^ ]+", text)]
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    found = secret_scan.find_secrets(docs).select(secret_scan.span_list(F.col("found"))).first()[0]
+    assert found == ",".join(f"{kind}:{start}:{end}" for kind, (start, end) in sorted(want, key=lambda x: x[1]))
+
+
 def test_languages(spark, odd_docs, no_docs):
     rows = [(i, " ".join(make_words(i, 5 + i % 40, lang)), lang) for i in range(400) for lang in ("xa", "yb")]
     labelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")

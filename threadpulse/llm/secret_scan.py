@@ -25,6 +25,7 @@ HEX = "[0-9a-f]{16,}"
 # Possible random strings: long, with both letters and digits.
 CANDIDATE = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
+RANDOM = 3
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Encodings from the narrowest on, with the characters in the order of their values.
@@ -32,28 +33,35 @@ ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LO
              UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_"]
 
 SPAN = "struct<start: int, kind: int, end: int, value: string>"
+MATCH = "struct<kind: int, gap: int, value: string, good: boolean>"
 
 
-def _spans(text: Column, pattern: str, kind: int, checked_group: int = 0, least: int = 1) -> Column:
-    """All matches whose ``checked_group`` has ``least`` characters, with positions.
+def _matches(text: Column, pattern: str, kind: int, checked_group: int = 0, least: int = 1) -> Column:
+    """All matches in order, each with the number of characters since the one before.
 
-    These follow from the lengths of the matches and of what lies between them.
+    They are ``good`` if their ``checked_group`` has ``least`` characters.
     """
-    between = F.split(text, pattern, -1)
-    rows = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
+    rows = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
                         F.regexp_extract_all(text, F.lit(pattern), F.lit(checked_group)).alias("checked"))
-    none = F.array().cast(f"array<{SPAN}>")
-
-    def step(state: Column, row: Column) -> Column:
-        start = state["at"] + F.length(row["gap"])
-        end = start + F.coalesce(F.length(row["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), row["value"].alias("value"))
-        good = F.coalesce(F.length(row["checked"]), F.lit(0)) >= least
-        return F.struct(end.alias("at"), F.when(good, F.concat(state["found"], F.array(span.cast(SPAN))))
-                        .otherwise(state["found"]).alias("found"))
-
-    every = F.aggregate(rows, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])
-    return F.when(text.rlike(pattern), every).otherwise(none)
+    every = F.transform(F.filter(rows, lambda r: r["value"].isNotNull()), lambda r: F.struct(
+        F.lit(kind).alias("kind"), F.length(r["gap"]).alias("gap"), r["value"].alias("value"),
+        (F.length(r["checked"]) >= least).alias("good")))
+    return F.when(text.rlike(pattern), every).otherwise(F.array().cast(f"array<{MATCH}>"))
+
+
+def _placed(scanned: DataFrame) -> DataFrame:
+    """One row per good match with its ``start`` and ``end``; possible random strings only where no other match is."""
+    matches = scanned.select("row", F.posexplode("matches").alias("place", "match")).select("row", "place", "match.*").repartition("row")
+    length = F.length("value")
+    end = F.sum(F.col("gap") + length).over(Window.partitionBy("row", "kind").orderBy("place")).cast("int")
+    good = matches.withColumn("end", end).where("good").withColumn("start", F.col("end") - length)
+    base = F.col("kind") < RANDOM
+    from_left, from_right = Window.partitionBy("row").orderBy("start"), Window.partitionBy("row").orderBy(F.desc("start"))
+    apart = good.withColumns({"reach": F.max(F.when(base, F.col("end"))).over(from_left),
+                              "next": F.min(F.when(base, F.col("start"))).over(from_right)})
+    free = F.coalesce(F.col("reach") <= F.col("start"), F.lit(True)) & F.coalesce(F.col("next") >= F.col("end"), F.lit(True))
+    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
+    return apart.where(base | (free & mixed)).select("row", "start", "kind", "end", "value")
 
 
 def _tail(z: Column) -> Column:
@@ -63,28 +71,33 @@ def _tail(z: Column) -> Column:
     return F.exp(-z * z / 2) * 0.3989422804014327 * series
 
 
-def _randomness(value: Column) -> Column:
-    """The chance that a random string of the same encoding looks as odd as ``value`` in any of the tests."""
+def _with_chance(strings: DataFrame) -> DataFrame:
+    """Adds ``p``, the chance that a random string of the same encoding looks as odd as ``string`` in any of the tests."""
+    value = F.col("string")
     alphabet = F.coalesce(*[F.when(F.translate(value, a, "") == "", F.lit(a)) for a in ALPHABETS],
                           F.lit(UPPER + LOWER + DIGITS + "+/-_"))
-    k, n = F.length(alphabet).cast("double"), F.length(value).cast("double")
-    letters = F.split(value, "")
-    squares = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda total, c: total + F.pow(
+    # Columns of their own, so that they are worked out once per string and not once per character.
+    coded = strings.withColumn("alphabet", alphabet).withColumns({
+        "k": F.length("alphabet").cast("double"), "n": F.length(value).cast("double"),
+        "numbers": F.transform(F.split(value, ""), lambda c: F.instr(F.col("alphabet"), c).cast("double") - 1)})
+    k, n, numbers = F.col("k"), F.col("n"), F.col("numbers")
+    squares = F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), lambda total, c: total + F.pow(
         n - F.length(F.replace(value, c, F.lit(""))), F.lit(2.0)))
     # Wilson and Hilferty: the cube root of chi-squared is nearly normal.
     df = k - 1
     uniform = (F.cbrt((squares * k / n - n) / df) - (1 - 2 / (9 * df))) / F.sqrt(2 / (9 * df))
-    numbers = F.transform(letters, lambda c: F.instr(alphabet, c).cast("double") - 1)
     pairs = F.arrays_zip(F.slice(numbers, F.lit(1), F.size(numbers) - 1).alias("a"),
                          F.slice(numbers, F.lit(2), F.size(numbers) - 1).alias("b"))
     changes = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + F.when(
         (p["a"] < k / 2) != (p["b"] < k / 2), 1.0).otherwise(0.0))
-    runs = F.abs(changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
     middle = (k - 1) / 2
     products = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + (p["a"] - middle) * (p["b"] - middle))
-    serial = F.abs(products) / (F.sqrt(n - 1) * (k * k - 1) / 12)
-    least = F.least(F.when(uniform > 0, _tail(uniform)).otherwise(F.lit(0.5)), 2 * _tail(runs), 2 * _tail(serial))
-    return F.least(F.lit(1.0), 3 * least)
+    tested = coded.withColumns({
+        "uniform": uniform, "runs": F.abs(changes - (n - 1) / 2) / F.sqrt((n - 1) / 4),
+        "serial": F.abs(products) / (F.sqrt(n - 1) * (k * k - 1) / 12)})
+    least = F.least(F.when(F.col("uniform") > 0, _tail(F.col("uniform"))).otherwise(F.lit(0.5)),
+                    2 * _tail(F.col("runs")), 2 * _tail(F.col("serial")))
+    return tested.withColumn("p", F.least(F.lit(1.0), 3 * least)).select(*strings.columns, "p")
 
 
 def _limits(strings: DataFrame, rate: float) -> DataFrame:
@@ -106,24 +119,20 @@ def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     strings accepted among those let go as natural.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    scanned = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.concat(_spans(text, ASSIGNED, 0, 2, 12), _spans(text, ACCESS, 1), _spans(text, HEX, 2)).alias("base"),
-        _spans(text, CANDIDATE, 3).alias("strings"))
-    mixed = F.filter("strings", lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~F.exists(
-        "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    matches = F.concat(_matches(text, ASSIGNED, 0, 2, 12), _matches(text, ACCESS, 1), _matches(text, HEX, 2),
+                       _matches(text, CANDIDATE, RANDOM))
+    scanned = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
+                                matches.alias("matches")), "secret-matches")
+    is_string = F.col("kind") == RANDOM
     grade = F.least(F.lit(5999), F.floor(-20 * F.log10(F.greatest(F.lit(1e-299), F.col("p"))))).cast("int")
-    scanned = saved(scanned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "base", mixed.alias("strings")), "secret-spans")
-    strings = saved(scanned.select("row", F.explode("strings").alias("span"))
-                    .withColumn("p", _randomness(F.col("span.value")))
-                    .select("row", "span", grade.alias("grade"),
-                            F.floor(2 * F.log2(F.length("span.value"))).cast("int").alias("length_class")), "tested-strings")
-    random = (strings.join(_limits(strings, rate), "length_class", "left")
-              .where(F.col("limit").isNull() | (F.col("grade") < F.col("limit")))
-              .groupBy("row").agg(F.collect_list("span").alias("random")))
-    none = F.array().cast(f"array<{SPAN}>")
-    return scanned.join(random, "row", "left").select(
-        "doc_id", F.array_sort(F.concat("base", F.coalesce("random", none))).alias("found"))
+    spans = saved(_with_chance(_placed(scanned).withColumn("string", F.when(is_string, F.col("value"))))
+                  .select("row", "start", "kind", "end", "value", F.when(is_string, grade).alias("grade"),
+                          F.floor(2 * F.log2(F.length("string"))).cast("int").alias("length_class")), "tested-spans")
+    found = (spans.join(F.broadcast(_limits(spans.where(is_string), rate)), "length_class", "left")
+             .where(~is_string | F.col("limit").isNull() | (F.col("grade") < F.col("limit")))
+             .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "value"))).alias("found")))
+    return scanned.select("row", "doc_id").join(found, "row", "left").select(
+        "doc_id", F.coalesce("found", F.array().cast(f"array<{SPAN}>")).alias("found"))
 
 
 def span_list(found: Column) -> Column:
