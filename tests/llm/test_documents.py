@@ -168,10 +168,12 @@ def test_secrets(spark, no_docs):
         1: 'x PassWord: "abcdefghijkl" token: secret: abcdefghijklmnop',
         2: "AKIAABCDEFGHIJKLMN AKIASHORT éé deadbeefdeadbeef 0123456789abcde",
         3: "see q7Zk2LmX9vB4tR8wYc3Nf6Hs1Jd5Gp0A and the-quick-brown-fox-jumped-over-2-lazy-dogs",
-        4: None, 5: "", 6: "api_key=" + "a1" * 5000}
+        4: None, 5: "", 6: "api_key=" + "a1" * 5000,
+        7: "ACCESS_KEY=q7Zk2LmX9vB4tR8wYc3Nf6Hs1Jd5Gp0A"}
     docs = spark.createDataFrame(list(cases.items()), "doc_id bigint, text string")
     found = {r.doc_id: r.s for r in secret_scan.find_secrets(docs).select("doc_id", secret_scan.span_list(F.col("found")).alias("s")).collect()}
-    assert found == {1: "assign:2:25", 2: "access:0:18,hex:32:48", 3: "random:4:36", 4: "", 5: "", 6: "assign:0:10008,hex:8:10008"}
+    assert found == {1: "assign:2:25", 2: "access:0:18,hex:32:48", 3: "random:4:36", 4: "", 5: "", 6: "assign:0:10008,hex:8:10008",
+                     7: "random:11:43"}
     assert secret_scan.find_secrets(no_docs).count() == 0
 
 
