@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -105,6 +106,14 @@ def test_repeated_passages(odd_docs, odd_texts, no_docs):
     assert substring_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_repeated_runs_of_copies_spread_over_buckets():
+    copies = pa.table({"block": [-1], "hashes": [np.arange(800, dtype=np.uint64).tobytes()], "ids": [[*range(399), None]],
+                       "text_hashes": [[7] * 400], "counts": [[2] * 400]}, schema=substring_dedup.ENTRY)
+    sent = substring_dedup._look_up(8)(copies)
+    sizes = {b: sum(sum(c) for c in counts) for b, counts in zip(sent["block"].to_pylist(), zip(sent["counts"].to_pylist()))}
+    assert len(sizes) == 8 and sum(sizes.values()) == 800 and max(sizes.values()) < 200
+
+
 def _simhash(text):
     words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode().split()
     shingles = [b" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []

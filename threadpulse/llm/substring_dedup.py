@@ -146,6 +146,13 @@ def _flat(table: pa.Table) -> tuple:
     return hashes, *(table[c].combine_chunks().flatten() for c in ("ids", "text_hashes", "counts"))
 
 
+def _bucket_of(ids: pa.Array, text_hashes: pa.Array, buckets: int) -> np.ndarray:
+    """The bucket of each document, by id and text: copies of one text spread over all buckets."""
+    mixed = ids.fill_null(NO_ID).to_numpy(zero_copy_only=False).view(np.uint64) * np.uint64(BYTE_FACTOR)
+    mixed = (mixed ^ text_hashes.to_numpy().view(np.uint64)) * np.uint64(WORD_FACTOR)
+    return ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+
+
 def _look_up(buckets: int):
     """Of all entries of a block, send those whose run has a lesser id to their document's bucket."""
     def run(table: pa.Table) -> pa.Table:
@@ -156,7 +163,7 @@ def _look_up(buckets: int):
             hashes, doc = hashes[later], doc[later]
         if not len(hashes):
             return ENTRY.empty_table()
-        bucket = text_hashes.to_numpy() % buckets
+        bucket = _bucket_of(ids, text_hashes, buckets)
         return pa.Table.from_batches(_entries(bucket[doc], hashes, doc, ids, text_hashes))
     return run
 
