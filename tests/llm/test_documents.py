@@ -106,6 +106,14 @@ def test_repeated_passages(odd_docs, odd_texts, no_docs):
     assert substring_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_texts_of_equal_ids_lose_what_a_lesser_id_has(spark):
+    shared = " ".join(make_words(99, 20))
+    table = lambda rows: spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    docs = table([(None, f"one {shared}"), (None, f"two {shared}"), (None, f"two {shared}"), (8, "short")]).union(table([(5, shared)]))
+    found = substring_dedup.remove_repeats(docs, blocks=3).collect()
+    assert sorted((order(r.doc_id), r.kept) for r in found) == [(5, shared), (8, "short"), (LATE, "one"), (LATE, "two"), (LATE, "two")]
+
+
 def test_repeated_runs_of_copies_spread_over_buckets():
     copies = pa.table({"block": [-1], "hashes": [np.arange(800, dtype=np.uint64).tobytes()], "ids": [[*range(399), None]],
                        "text_hashes": [[7] * 400], "counts": [[2] * 400]}, schema=substring_dedup.ENTRY)

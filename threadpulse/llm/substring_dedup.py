@@ -7,7 +7,7 @@ of words that earlier documents have too.  A factor reaches as far as each next
 word still ends an indexed run; runs across the boundary of two factors are
 looked up like all others, so none is missed where the source changes.
 
-Only texts' 64-bit run hashes are exchanged, each once per task and least id.
+Only texts' 64-bit run hashes are exchanged, each once per task and document of the least id.
 NULL texts have no words.  A NULL id counts as greater than every other, and
 rows with equal ids don't take words from each other.
 """
@@ -77,18 +77,23 @@ class RunHasher:
         return self._sums(hashes, WORD_FACTOR, at, at + self.window), words, runs
 
 
-def first_owners(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Masks of the entries that a lesser id has too, and of one entry with the least id for each hash."""
-    order = np.argsort(hashes, kind="stable")
-    ordered = hashes[order]
-    begins = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-    least = np.repeat(np.minimum.reduceat(ids[order], begins), np.diff(np.r_[begins, len(order)]))
-    mine = ids[order] == least
-    places = np.where(mine, np.arange(len(order)), len(order))
-    later, chosen = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
-    later[order[~mine]] = True
-    chosen[order[np.minimum.reduceat(places, begins)]] = True
-    return later, chosen
+def first_owners(hashes: np.ndarray, ids: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of the entries that a lesser id has too, and of those with the least id for each hash.
+
+    ``doc`` is the ascending row of each entry's document; of equal hashes of one document only the first counts.
+    """
+    later, owners = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
+    if len(hashes):
+        order = np.argsort(hashes, kind="stable")
+        ordered, docs = hashes[order], doc[order]
+        new = np.r_[True, ordered[1:] != ordered[:-1]]
+        once = new | np.r_[True, docs[1:] != docs[:-1]]
+        begins = np.flatnonzero(new)
+        least = np.repeat(np.minimum.reduceat(ids[order], begins), np.diff(np.r_[begins, len(order)]))
+        mine = ids[order] == least
+        later[order[once & ~mine]] = True
+        owners[order[once & mine]] = True
+    return later, owners
 
 
 def _entries(blocks: np.ndarray, hashes: np.ndarray, doc: np.ndarray, ids: pa.Array, text_hashes: pa.Array):
@@ -105,9 +110,9 @@ def _entries(blocks: np.ndarray, hashes: np.ndarray, doc: np.ndarray, ids: pa.Ar
 
 
 def _index(blocks: int, window: int):
-    """One entry of every run goes to the run's block.
+    """Every run goes to its block once for each document that has the least id of the task's documents with it.
 
-    Repeats already found inside the task need no look-up: their blocks are negative.
+    Rows of equal id and text are one document here.  Repeats already found inside the task need no look-up: their blocks are negative.
     """
     def run(batches):
         hasher = RunHasher(window)
@@ -119,13 +124,19 @@ def _index(blocks: int, window: int):
             if not len(hashes):
                 return
             doc = np.repeat(np.arange(len(runs)), runs)
-            later, chosen = first_owners(hashes, ids.fill_null(NO_ID).to_numpy(zero_copy_only=False)[doc])
+            firsts = (table.append_column("row", pa.array(np.arange(len(runs))))
+                      .group_by(["doc_id", "text_hash"], use_threads=False).aggregate([("row", "min")]))["row_min"].to_numpy()
+            if len(firsts) < len(runs):
+                first = np.zeros(len(runs), bool)
+                first[firsts] = True
+                hashes, doc = hashes[first[doc]], doc[first[doc]]
+            later, owners = first_owners(hashes, ids.fill_null(NO_ID).to_numpy(zero_copy_only=False)[doc], doc)
             if later.any():
                 known = np.full(later.sum(), -1 - TaskContext.get().partitionId() % blocks)
                 yield from _entries(known, hashes[later], doc[later], ids, text_hashes)
-            own = hashes[chosen]
+            own = hashes[owners]
             to = ((own >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
-            yield from _entries(to, own, doc[chosen], ids, text_hashes)
+            yield from _entries(to, own, doc[owners], ids, text_hashes)
 
         waiting, size = [], 0
         for batch in portions(batches, most=PORTION_BYTES):
@@ -159,7 +170,7 @@ def _look_up(buckets: int):
         hashes, ids, text_hashes, counts = _flat(table)
         doc = np.repeat(np.arange(len(ids)), counts.to_numpy())
         if table["block"][0].as_py() >= 0:
-            later, _ = first_owners(hashes, ids.fill_null(NO_ID).to_numpy(zero_copy_only=False)[doc])
+            later, _ = first_owners(hashes, ids.fill_null(NO_ID).to_numpy(zero_copy_only=False)[doc], doc)
             hashes, doc = hashes[later], doc[later]
         if not len(hashes):
             return ENTRY.empty_table()
@@ -176,7 +187,8 @@ def _by_document(table: pa.Table) -> pa.Table:
     for key, start, end in zip(zip(ids.to_pylist(), text_hashes.to_pylist()), [0, *ends], ends):
         found.setdefault(key, []).append(hashes[start:end])
     return pa.table({"doc_id": pa.array([k[0] for k in found], pa.int64()), "text_hash": pa.array([k[1] for k in found], pa.int64()),
-                     "found": pa.array([b"".join(x) for x in found.values()], pa.binary())})
+                     "found": pa.array([(x[0] if len(x) == 1 else np.unique(np.concatenate(x))).tobytes() for x in found.values()],
+                                       pa.binary())})
 
 
 def factors(repeated: np.ndarray, window: int) -> list[tuple[int, int]]:
