@@ -32,8 +32,19 @@ def test_copies(odd_docs, odd_texts, no_docs):
     assert exact_dedup.find_copies(no_docs).count() == 0
     left = exact_dedup.drop_copies(odd_docs)
     assert left.columns == odd_docs.columns
-    # The first row is there twice: rows of one id share their fate.
-    assert left.count() == len(groups) + 1
+    assert left.count() == len(groups) == sum(r.kept for r in rows)
+
+
+def test_one_row_stays_of_each_group_in_a_table_loaded_twice(spark, odd_docs):
+    # NULL ids with different texts of one length, too.
+    rows = [(None, "a b c"), (None, "a b\nc"), (None, "a b c"), (7, "other words here"), (7, "other words\there")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    for drop in (exact_dedup.drop_copies, simhash.drop_near_copies):
+        left = drop(docs.union(docs)).collect()
+        assert sorted((order(r.doc_id), "".join(r.text.split())) for r in left) == [(7, "otherwordshere"), (LATE, "abc")]
+    groups = {r.component_id for r in simhash.find_near_copies(odd_docs.where("doc_id is not null")).collect()}
+    left = simhash.drop_near_copies(odd_docs.where("doc_id is not null").union(odd_docs.where("doc_id is not null")))
+    assert left.columns == odd_docs.columns and sorted(r.doc_id for r in left.collect()) == sorted(groups)
 
 
 def test_golomb_codes_round_trip():

@@ -7,8 +7,8 @@ partitions sent too.  Only texts so suspected (or repeated inside their
 partition) are shuffled, and compared byte by byte.
 
 NULL texts count as empty.  Of equal texts the one with the most characters
-stays, then the smallest ``doc_id``; a NULL id comes last.  Rows that agree in
-id and length are one document and share their fate.
+stays, then the smallest ``doc_id``; a NULL id comes last.  Of rows that agree in
+both, the one stays whose number, stored with its fingerprint, is least.
 """
 
 from __future__ import annotations
@@ -22,16 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.llm.batches import as_bytes
-from threadpulse.llm.storage import pick, saved, with_key
+from threadpulse.llm.storage import keep_marked, pick, saved, with_key
 
 SPACES = b" \t\n\x0b\x0c\r"
 
 MEMBER = pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("sha", pa.binary()),
-                    ("n_chars", pa.int64()), ("place", pa.int64()), ("again", pa.bool_())])
+                    ("n_chars", pa.int64()), ("row", pa.int64()), ("place", pa.int64()), ("again", pa.bool_())])
 SENT = pa.schema([("block", pa.int32()), ("owner", pa.int32()), ("n", pa.int32()), ("width", pa.int32()),
                   ("quotients", pa.binary()), ("remainders", pa.binary()), ("members", pa.list_(MEMBER))])
 SENT_SQL = ("block int, owner int, n int, width int, quotients binary, remainders binary, members array<struct<"
-            "doc_id: bigint, text_hash: bigint, sha: binary, n_chars: bigint, place: bigint, again: boolean>>")
+            "doc_id: bigint, text_hash: bigint, sha: binary, n_chars: bigint, row: bigint, place: bigint, again: boolean>>")
 
 
 def golomb_encode(values: np.ndarray, base: int) -> tuple[int, bytes, bytes]:
@@ -81,11 +81,11 @@ def _send(owners: int):
         firsts = np.searchsorted(to, np.arange(owners + 1))
         rows = np.searchsorted(to[place], np.arange(owners + 1))
         take = pa.array(order)
+        block = TaskContext.get().partitionId()
         members = pa.StructArray.from_arrays(
             [pa.chunked_array(ids).combine_chunks().take(take), pa.chunked_array(hashes).combine_chunks().take(take),
              pa.array(digests, pa.binary()).take(take), pa.chunked_array(lengths).combine_chunks().take(take),
-             pa.array(place - firsts[to[place]]), pa.array(counts[place] > 1)], fields=list(MEMBER))
-        block = TaskContext.get().partitionId()
+             pa.array((block << 33) + order), pa.array(place - firsts[to[place]]), pa.array(counts[place] > 1)], fields=list(MEMBER))
         for owner in np.unique(to).tolist():
             own = values[firsts[owner]:firsts[owner + 1]]
             code = golomb_encode(own, _range_start(owner, owners))
@@ -112,9 +112,7 @@ def _answer(owners: int):
 def _normalised(batches):
     for batch in batches:
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("n_chars"),
-             pa.array([x.translate(None, SPACES) for x in as_bytes(batch)], pa.binary())],
-            names=["doc_id", "n_chars", "letters"])
+            [pa.array([x.translate(None, SPACES) for x in as_bytes(batch)], pa.binary())], names=["letters"])
 
 
 def find_copies(docs: DataFrame, owners: int | None = None) -> DataFrame:
@@ -132,21 +130,22 @@ def find_copies(docs: DataFrame, owners: int | None = None) -> DataFrame:
     members = saved(
         sent.select("block", "owner", "members").join(bitmaps, ["block", "owner"])
         .select("bitmap", F.inline("members"))
-        .select("doc_id", "text_hash", "sha", "n_chars",
+        .select("doc_id", "text_hash", "sha", "n_chars", "row",
                 (F.col("again") | (F.getbit(byte, (7 - F.col("place") % 8).cast("int")) == 1)).alias("suspect")),
         "fingerprint-members")
 
     suspects = members.where("suspect")
-    texts = pick(keyed, suspects, "left_semi").mapInArrow(_normalised, "doc_id bigint, n_chars bigint, letters binary")
-    # ~doc_id turns the smallest id into the greatest without overflow; NULL stays the least.
-    groups = (texts.groupBy("letters")
-              .agg(F.max(F.struct("n_chars", F.bitwise_not("doc_id").alias("id"))).alias("best"),
-                   F.count(F.lit(1)).alias("group_size"))
-              .select(F.unhex(F.sha2("letters", 256)).alias("sha"), F.bitwise_not("best.id").alias("keep_id"),
-                      F.col("best.n_chars").alias("keep_chars"), "group_size"))
+    texts = pick(keyed, suspects, "left_semi").mapInArrow(_normalised, "letters binary")
+    sizes = (texts.groupBy("letters").agg(F.count(F.lit(1)).alias("group_size"))
+             .select(F.unhex(F.sha2("letters", 256)).alias("sha"), "group_size"))
+    # ~ turns the smallest number into the greatest without overflow; NULL stays the least.
+    best = suspects.groupBy("sha").agg(
+        F.max(F.struct("n_chars", F.bitwise_not("doc_id").alias("id"), F.bitwise_not("row").alias("row"))).alias("best"))
+    # Stored, so that the join below can divide the members of a large group among tasks.
+    groups = saved(sizes.join(best, "sha").select("sha", "group_size", F.bitwise_not("best.id").alias("keep_id"),
+                                                  F.bitwise_not("best.row").alias("keep_row")), "copy-groups")
     grouped = suspects.join(groups, "sha").select(
-        "doc_id", "keep_id", "group_size",
-        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("n_chars") == F.col("keep_chars"))).alias("kept"),
+        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
         "sha", "text_hash")
     alone = members.where("not suspect").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"),
@@ -157,5 +156,4 @@ def find_copies(docs: DataFrame, owners: int | None = None) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, in the same columns."""
-    dropped = saved(find_copies(docs).where("not kept").select("doc_id", "text_hash"), "dropped-copies")
-    return pick(docs, dropped, "left_anti")
+    return keep_marked(docs, find_copies(docs).where("group_size > 1"))

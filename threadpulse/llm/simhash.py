@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.llm.batches import as_bytes, portions
-from threadpulse.llm.storage import pick, saved, with_key
+from threadpulse.llm.storage import keep_marked, saved, with_key
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 SEED = 42
@@ -198,22 +198,31 @@ def connected_groups(links: DataFrame) -> DataFrame:
         edges = saved(small.union(least(large).select("a", F.col("low").alias("b"))).distinct(), "links")
 
 
-def find_near_copies(docs: DataFrame, words_each: int = 3, max_bits: int = 2) -> DataFrame:
-    """One row per document: ``fingerprint`` in hex and ``component_id``, the least ``doc_id`` of its group."""
+def _grouped(docs: DataFrame, words_each: int, max_bits: int) -> DataFrame:
+    """The fingerprint of every document with the ``first`` document of its group and the group's ``size``.
+
+    The first has the least id, and of rows with that id the least text hash.
+    """
     prints = saved(add_fingerprints(docs, words_each), "simhash")
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct-simhash")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("size")), "distinct-simhash")
     groups = connected_groups(link_fingerprints(distinct, max_bits))
     rooted = (distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
-              .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")))
-    ids = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    found = saved(rooted.join(ids, "root").select("fingerprint", "component_id"), "simhash-groups")
-    return prints.join(found, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
+              .select("fingerprint", "first", "size", F.coalesce("root", "fingerprint").alias("root")))
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("size").alias("size"))
+    found = saved(rooted.select("fingerprint", "root").join(firsts, "root").select("fingerprint", "first", "size"), "simhash-groups")
+    return prints.join(found, "fingerprint")
+
+
+def find_near_copies(docs: DataFrame, words_each: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row per document: ``fingerprint`` in hex and ``component_id``, the least ``doc_id`` of its group."""
+    return _grouped(docs, words_each, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"), "text_hash")
 
 
 def drop_near_copies(docs: DataFrame, words_each: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with the document of the least id of each group, in the same columns."""
-    found = find_near_copies(docs, words_each, max_bits)
-    dropped = saved(found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_hash"),
-                    "dropped-near-copies")
-    return pick(docs, dropped, "left_anti")
+    """``docs`` with one document of each group, one of the least id, in the same columns."""
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    return keep_marked(docs, _grouped(docs, words_each, max_bits).where("size > 1").select(
+        "doc_id", "text_hash", is_first.alias("kept")))

@@ -38,3 +38,22 @@ def pick(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         wanted = F.broadcast(wanted)
     same = docs["doc_id"].cast("bigint").eqNullSafe(wanted["_key_id"]) & (F.xxhash64(docs["text"]) == wanted["_key_hash"])
     return docs.join(wanted, same, how)
+
+
+def keep_marked(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """``docs`` without those of ``copies`` that aren't ``kept``.
+
+    ``copies`` has a row for each document of some groups, with ``doc_id``,
+    ``text_hash`` and ``kept``, true for one id and text in a group.  Rows that
+    agree in both have the same key; if one is kept, any one of them stays.
+    """
+    keys = saved(copies.groupBy("doc_id", "text_hash").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+                 .where("not kept or n > 1"), "copies")
+    rest = pick(docs, keys, "left_anti")
+    repeated = keys.where("kept")
+    if repeated.isEmpty():
+        return rest
+    same = (pick(docs, repeated, "left_semi")
+            .withColumns({"_key_id": F.col("doc_id").cast("bigint"), "_key_hash": F.xxhash64("text")})
+            .dropDuplicates(["_key_id", "_key_hash"]).drop("_key_id", "_key_hash"))
+    return rest.union(same)
