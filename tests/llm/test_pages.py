@@ -20,6 +20,16 @@ def test_article_text():
     assert html_text.main_text(page, tree).split("\n") == ["A heading of words", words.strip(), "Short.", words.strip()]
 
 
+WORDS = ("word " * 40).strip()
+
+
+@pytest.mark.parametrize("name", ["layout has-sidebar", "sidebar-left-layout"])
+def test_article_inside_a_layout_wrapper(name):
+    side = "<div class=sidebar><article><p>teaser</p></article></div><div class=share>share</div>"
+    page = f"<body><div class='{name}'><article><h1>Title</h1><p>{WORDS}</p>{side}</article>{side}</div></body>"
+    assert html_text.main_text(page, html_text.train_tree()) == f"Title\n{WORDS}"
+
+
 def test_pages_with_very_many_open_elements():
     tree = html_text.train_tree()
     inline = html_text.main_text("<article><p>" + "<b>x " * 50_000, tree)

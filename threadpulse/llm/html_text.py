@@ -35,6 +35,11 @@ FURNITURE_NAMES = set("""ad ads advert advertisement adverts banner breadcrumb b
     cookies dialog disclaimer discussion disqus footer header login masthead menu modal nav navbar navigation newsletter
     notice notices pagination pager popup promo promoted promotion related replies reply respond responses search share
     sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# Names of what is never a wrapper of the main text.
+BESIDE_NAMES = set("""ad ads advert advertisement adverts comment comments discussion disqus promo promoted promotion related
+    replies reply respond response responses sponsor sponsored""".split())
+# Names such as has-sidebar tell what an element holds, not what it is.
+HOLDS = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_][\w-]*")
 
 # Pages as sequences of blocks: place, words, link density in percent, and 1 for main text.
 # Places: a = in an article, o = beside an article, p = on a page without one, f = in page furniture.
@@ -93,21 +98,47 @@ def _judge(tree, row) -> bool:
     return tree
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
+def _kind(tag: str, attributes: str) -> str:
+    """What an element is: hidden, f = furniture, w = furniture unless it wraps the main text, a = main element."""
+    if tag in HIDDEN:
+        return "hidden"
     if tag in FURNITURE_TAGS:
-        return True
+        return "f"
+    if tag in MAIN_TAGS:
+        return "a"
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    return bool(names) and tag not in ("html", "body", *MAIN_TAGS) and not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    if not names or tag in ("html", "body"):
+        return ""
+    parts = FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", HOLDS.sub(" ", names)))
+    return "" if not parts else "w" if parts.isdisjoint(BESIDE_NAMES) else "f"
+
+
+def _settle(found: list[tuple[str | int, str, float]]) -> list[tuple[str, str, float]]:
+    """Replace the number of wrappers around a main element by a place.
+
+    Main elements inside something named like furniture hold the main text if
+    they have more of the page's words than those outside.
+    """
+    words = Counter()
+    for place, text, density in found:
+        if place != "f":
+            words[place] += len(text.split()) * (1 - density)
+    most = max((p for p in words if p != "o"), key=lambda p: (words[p], -p), default=-1)
+    if 0 not in words and words["o"] > words[most]:
+        most = -1
+    return [(place if place == "f" else ("p" if most < 0 else "o") if place == "o" else "a" if place <= most else "f", text, density)
+            for place, text, density in found]
 
 
 def blocks_of(html: str) -> list[tuple[str, str, float]]:
     """Place, text and link density of each block of text."""
     found, parts = [], []
     linked = total = 0
-    has_main = False
     # Open elements, the places of those that aren't inline, and how many there are of each name and kind.
     open_tags, outer = [], []
     names, kinds = Counter(), Counter()
+    # Depths of the main elements outside furniture, and the numbers of wrappers around them.
+    mains = []
 
     def leave(depth: int):
         while len(open_tags) > depth:
@@ -116,12 +147,15 @@ def blocks_of(html: str) -> list[tuple[str, str, float]]:
             kinds[kind] -= 1
         while outer and outer[-1] >= depth:
             outer.pop()
+        while mains and mains[-1][0] >= depth:
+            mains.pop()
 
     def close():
         nonlocal linked, total
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
-            place = "f" if kinds["f"] else "a" if kinds["a"] else "o"
+            wrappers = mains[-1][1] if mains else 0
+            place = "f" if kinds["f"] or kinds["w"] > wrappers else wrappers if mains else "o"
             found.append((place, text, linked / max(total, 1)))
         parts.clear()
         linked = total = 0
@@ -157,10 +191,11 @@ def blocks_of(html: str) -> list[tuple[str, str, float]]:
                 # A new block ends an open paragraph, and a list item the one before.
                 if outer and open_tags[outer[-1]][0] in {"p", "li" if tag == "li" else "p"}:
                     leave(outer[-1])
-            kind = "hidden" if tag in HIDDEN else "f" if _is_furniture(tag, attributes) else "a" if tag in MAIN_TAGS else ""
+            kind = _kind(tag, attributes)
             if kind == "f" and tag == "header" and kinds["a"]:
                 kind = ""
-            has_main |= kind == "a"
+            if kind == "a" and not kinds["f"] and not names["article"]:
+                mains.append((len(open_tags), kinds["w"]))
             if tag not in INLINE:
                 outer.append(len(open_tags))
             open_tags.append((tag, kind))
@@ -171,7 +206,7 @@ def blocks_of(html: str) -> list[tuple[str, str, float]]:
                 at = end.start() if end else len(html)
     add(html[at:])
     close()
-    return found if has_main else [("p" if place == "o" else place, text, density) for place, text, density in found]
+    return _settle(found)
 
 
 def main_text(html: str, tree) -> str:
