@@ -30,6 +30,18 @@ def test_article_inside_a_layout_wrapper(name):
     assert html_text.main_text(page, html_text.train_tree()) == f"Title\n{WORDS}"
 
 
+@pytest.mark.parametrize("outer, own", [("comments", ""), ("related-stories", ""), ("sidebar", ""), ("thread", "comment"), ("thread", "comment odd")])
+def test_page_whose_only_articles_are_beside_its_text(outer, own):
+    beside = f"<article class='{own}'><p>{WORDS}</p></article>" * 3
+    page = f"<div><p>{WORDS}</p><p>{WORDS}</p></div><div class={outer}>{beside}</div>"
+    assert html_text.main_text(page, html_text.train_tree()) == f"{WORDS}\n{WORDS}"
+
+
+def test_article_named_comment_that_is_the_page():
+    page = f"<div>Paper</div><article class=comment><p>{WORDS}</p><div class=share>share</div></article>"
+    assert html_text.main_text(page, html_text.train_tree()) == WORDS
+
+
 def test_pages_with_very_many_open_elements():
     tree = html_text.train_tree()
     inline = html_text.main_text("<article><p>" + "<b>x " * 50_000, tree)

@@ -98,6 +98,10 @@ def _judge(tree, row) -> bool:
     return tree
 
 
+def _names(attributes: str) -> str:
+    return " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
+
+
 def _kind(tag: str, attributes: str) -> str:
     """What an element is: hidden, f = furniture, w = furniture unless it wraps the main text, a = main element."""
     if tag in HIDDEN:
@@ -106,27 +110,28 @@ def _kind(tag: str, attributes: str) -> str:
         return "f"
     if tag in MAIN_TAGS:
         return "a"
-    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
+    names = _names(attributes)
     if not names or tag in ("html", "body"):
         return ""
     parts = FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", HOLDS.sub(" ", names)))
     return "" if not parts else "w" if parts.isdisjoint(BESIDE_NAMES) else "f"
 
 
-def _settle(found: list[tuple[str | int, str, float]]) -> list[tuple[str, str, float]]:
-    """Replace the number of wrappers around a main element by a place.
+def _settle(found: list[tuple[str | tuple[int, int], str, float]]) -> list[tuple[str, str, float]]:
+    """Replace the level and number of a main element by a place.
 
-    Main elements inside something named like furniture hold the main text if
-    they have more of the page's words than those outside.
+    Levels count the wrappers named like furniture, and a name of its own such
+    as comment.  The main text is on the level of the main element with most
+    words, unless all are wrapped and there are more words outside them.
     """
     words = Counter()
     for place, text, density in found:
         if place != "f":
             words[place] += len(text.split()) * (1 - density)
-    most = max((p for p in words if p != "o"), key=lambda p: (words[p], -p), default=-1)
-    if 0 not in words and words["o"] > words[most]:
-        most = -1
-    return [(place if place == "f" else ("p" if most < 0 else "o") if place == "o" else "a" if place <= most else "f", text, density)
+    longest = max((p for p in words if p != "o"), key=lambda p: (words[p], -p[0]), default=None)
+    free = any(p != "o" and p[0] == 0 for p in words)
+    most = -1 if longest is None or not free and words["o"] > words[longest] else longest[0]
+    return [(place if place == "f" else ("p" if most < 0 else "o") if place == "o" else "a" if place[0] <= most else "f", text, density)
             for place, text, density in found]
 
 
@@ -137,7 +142,7 @@ def blocks_of(html: str) -> list[tuple[str, str, float]]:
     # Open elements, the places of those that aren't inline, and how many there are of each name and kind.
     open_tags, outer = [], []
     names, kinds = Counter(), Counter()
-    # Depths of the main elements outside furniture, and the numbers of wrappers around them.
+    # Main elements outside furniture: depth, number of wrappers, and level and number for their blocks.
     mains = []
 
     def leave(depth: int):
@@ -154,8 +159,8 @@ def blocks_of(html: str) -> list[tuple[str, str, float]]:
         nonlocal linked, total
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
-            wrappers = mains[-1][1] if mains else 0
-            place = "f" if kinds["f"] or kinds["w"] > wrappers else wrappers if mains else "o"
+            _, wrappers, main = mains[-1] if mains else (0, 0, "o")
+            place = "f" if kinds["f"] or kinds["w"] > wrappers else main
             found.append((place, text, linked / max(total, 1)))
         parts.clear()
         linked = total = 0
@@ -195,7 +200,8 @@ def blocks_of(html: str) -> list[tuple[str, str, float]]:
             if kind == "f" and tag == "header" and kinds["a"]:
                 kind = ""
             if kind == "a" and not kinds["f"] and not names["article"]:
-                mains.append((len(open_tags), kinds["w"]))
+                beside = tag == "article" and not BESIDE_NAMES.isdisjoint(_names(attributes).split())
+                mains.append((len(open_tags), kinds["w"], (kinds["w"] + beside, at)))
             if tag not in INLINE:
                 outer.append(len(open_tags))
             open_tags.append((tag, kind))
