@@ -1,8 +1,9 @@
 """Runnable jobs over a folder of tables, with production parameters.
 
 Each takes a session and the folder that holds ``documents.parquet``,
-``pages.parquet`` and ``benchmark.parquet``, works on every row and whole text,
-and returns one row per document, page or packed piece.
+``pages.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``, works on every
+row and whole text, and returns one row per document, page, packed piece or
+component of a vector.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.llm import (decontamination, exact_dedup, html_text, language, packing, secret_scan, sharding, simhash,
-                             substring_dedup, warc)
+from threadpulse.llm import (decontamination, exact_dedup, html_text, language, packing, resampling, secret_scan, sharding, simhash,
+                             substring_dedup, warc, whitening)
 from threadpulse.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -102,3 +103,26 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "warc")
     warc.write_archives(table(spark, tables_dir, "pages"), path)
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def embedding_components(spark: SparkSession, tables_dir: str, components: int = 8) -> DataFrame:
+    """Every vector's whitened values on the first components of all embeddings.
+
+    ``deviation`` is NULL where it doesn't fit into 64 bits.
+    """
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", whitening.on_grid(F.col("embedding")).alias("grid"))
+    model = whitening.fit_whitening(vectors)
+    columns = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], columns)
+    shares = F.array(*[F.lit(float(e / model.total) if model.total else 0.0) for e in model.eigenvalues[:components]])
+    error = whitening.identity_error(vectors, model, components)
+    return (whitening.whiten(vectors, model, components).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"),
+                    F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened", shares[F.col("at")].alias("explained"),
+                    F.lit(error).alias("identity_error")))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of all documents of 20 words or more that a draw by likeness to the benchmark texts picks, and everyone's score."""
+    return resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
