@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import xxhash
@@ -190,6 +191,15 @@ def test_packing(odd_docs, odd_texts, no_docs):
     assert packing.pack(no_docs, path).count() == 0
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "a", " \n"])
+def test_very_long_runs_are_encoded(run):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = f"x {run * (2_000_000 // len(run))}end"
+    with open(path, encoding="utf-8") as file:
+        ids = np.frombuffer(packing.ByteLevelEncoder(file.read()).encode(text), "<u4")
+    assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_secrets(spark, no_docs):
     # All passwords and keys here are made up for the test.
     cases = {
@@ -228,3 +238,27 @@ def test_languages(spark, odd_docs, no_docs):
     nothing = language.fit_language_model(labelled.where("false"))
     assert {r.lang_pred for r in language.predict_languages(odd_docs, nothing).collect()} == {"und"}
     assert language.drop_unreadable(odd_docs, nothing).count() == language.drop_unreadable(odd_docs, model).count()
+
+
+def test_a_language_does_not_depend_on_other_rows(spark):
+    rows = [(i, " ".join(make_words(i, 1 + i % 9, lang)), lang) for i in range(300) for lang in ("xa", "yb")]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.fit_language_model(labelled)
+    judge = lambda texts: language._classify(pd.Series(texts), model.languages, model.columns, model.landmarks, model.weights)
+    texts = [x for _, x, _ in rows]
+    together, alone = judge(texts), pd.concat([judge([x]) for x in texts], ignore_index=True)
+    assert (together["lang"] == alone["lang"]).all() and np.allclose(together["score"], alone["score"], atol=1e-4)
+
+
+def test_texts_in_unknown_languages_go(spark):
+    rows = [(i, " ".join(make_words(i, 80, "xa")), "xa") for i in range(40)]
+    docs = spark.createDataFrame(rows + [(100, "жил был кот и пёс " * 30, None), (101, "жил был", None), (102, None, None), (103, "1 2", None)],
+                                 "doc_id bigint, text string, lang string")
+    left = language.drop_unreadable(docs, language.fit_language_model(docs))
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [*range(40), 101]
+
+
+def test_few_texts_are_used_of_each_of_many_languages(spark):
+    rows = [(i, f"{i % 50} " + " ".join(make_words(i, 20)), f"l{i % 50}") for i in range(1000)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), most_texts=500, most_landmarks=60)
+    assert len(model.languages) == len(model.landmarks) == 50

@@ -42,13 +42,18 @@ def _presence(texts: list[str], columns: np.ndarray, width: int) -> np.ndarray:
     encoded = [x.lower().encode("utf-8", "replace") + b"    " for x in texts]
     letters = PLAIN[np.frombuffer(b"".join(encoded), np.uint8)]
     first = np.repeat(np.arange(len(texts), dtype=np.int64) * width, [len(x) for x in encoded])
-    found = np.zeros(len(texts) * width, np.float32)
+    ends = np.cumsum([len(x) for x in encoded])
+    # The last place takes what doesn't lie in one text.
+    found = np.zeros(len(texts) * width + 1, np.float32)
     gram = np.zeros(len(letters), np.uint32)
     for n in range(1, LONGEST + 1):
         gram = gram[:len(letters) - n + 1] * np.uint32(257) + letters[n - 1:] + np.uint32(n)
         bucket = (gram * np.uint32(2654435761)) >> np.uint32(16)
-        found[first[:len(bucket)] + columns[bucket]] = 1
-    return found.reshape(len(texts), width)
+        at = first[:len(bucket)] + columns[bucket]
+        for back in range(1, n):
+            at[ends[:-1] - back] = len(found) - 1
+        found[at] = 1
+    return found[:-1].reshape(len(texts), width)
 
 
 def _kernel(found: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
@@ -57,11 +62,12 @@ def _kernel(found: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     return (known @ landmarks.T) / size[:, None]
 
 
-def _sample(labelled: DataFrame, per_language: int) -> pd.DataFrame:
-    """About ``per_language`` texts of each language, as bitmaps of their n-gram buckets."""
+def _sample(labelled: DataFrame, per_language: int, most: int) -> pd.DataFrame:
+    """About ``per_language`` texts of each language and ``most`` in all, as bitmaps of their n-gram buckets."""
     counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         return pd.DataFrame({"lang": [], "order": [], "grams": []})
+    per_language = min(per_language, max(1, most // len(counts)))
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))])
     order = F.xxhash64("doc_id", "text")
     chosen = labelled.where(F.pmod(order, F.lit(1_000_003)) / 1_000_003 < share[F.col("lang")])
@@ -74,19 +80,23 @@ def _sample(labelled: DataFrame, per_language: int) -> pd.DataFrame:
     return chosen.select("lang", order.alias("order"), bitmap("text").alias("grams")).toPandas()
 
 
-def fit_language_model(labelled: DataFrame, per_language: int = 300, landmarks: int = 24,
-                       ridge: float = 1e-2) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, per_language: int = 300, landmarks: int = 24, ridge: float = 1e-2,
+                       most_texts: int = 20_000, most_landmarks: int = 800) -> LanguageModel:
     """Learn from the columns ``doc_id``, ``text`` and ``lang``; rows with a NULL text or language don't count.
 
     About ``per_language`` texts of each language are used, ``landmarks`` of
-    them as Nystroem landmarks.  Each costs the driver 8 KB, however long it is.
+    them as Nystroem landmarks.  With many languages there are fewer of each, so that
+    about ``most_texts`` and ``most_landmarks`` are used in all, one per language at
+    least.  A text costs the driver 8 KB, however long it is.
     """
-    rows = _sample(labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()), per_language)
-    rows = rows.sort_values(["lang", "order"], ignore_index=True)
+    labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    rows = _sample(labelled, per_language, most_texts).sort_values(["lang", "order"], ignore_index=True)
     if rows.empty:
         return LanguageModel([], np.zeros(BUCKETS, np.int64), np.zeros((0, 1), np.float32), np.zeros((0, 0)))
-    bits = np.unpackbits(np.frombuffer(b"".join(rows["grams"]), np.uint8).reshape(len(rows), -1), axis=1)
-    marks = bits[rows.groupby("lang").cumcount() < landmarks]
+    languages = sorted(rows["lang"].unique())
+    packed = np.frombuffer(b"".join(rows["grams"]), np.uint8).reshape(len(rows), -1)
+    landmarks = min(landmarks, max(1, most_landmarks // len(languages)))
+    marks = np.unpackbits(packed[rows.groupby("lang").cumcount() < landmarks], axis=1)
     used = np.flatnonzero(marks.any(axis=0))
     columns = np.full(BUCKETS, len(used))
     columns[used] = np.arange(len(used))
@@ -96,9 +106,12 @@ def fit_language_model(labelled: DataFrame, per_language: int = 300, landmarks:
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = values > 1e-6 * values.max()
     project = vectors[:, good] / np.sqrt(values[good])
-    sample = np.hstack([bits[:, used], np.zeros((len(rows), 1), np.uint8)]).astype(np.float32)
-    features = _kernel(sample, marks) @ project
-    languages = sorted(rows["lang"].unique())
+
+    def similar(part: np.ndarray) -> np.ndarray:
+        known = np.unpackbits(part, axis=1)[:, used].astype(np.float32)
+        return _kernel(np.pad(known, ((0, 0), (0, 1))), marks)
+
+    features = np.vstack([similar(packed[k:k + 256]) for k in range(0, len(rows), 256)]) @ project
     target = (rows["lang"].to_numpy()[:, None] == np.array(languages, object)[None, :]).astype(float)
     # Every language weighs the same, however many texts it has.
     weight = (target / target.sum(axis=0)).sum(axis=1)[:, None] * len(rows) / len(languages)
@@ -145,9 +158,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return found.withColumns({"lang_pred": F.col("_language.lang"), "score": F.col("_language.score")}).drop("_language")
 
 
-def drop_unreadable(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without NULL texts and texts that have no letter, hence no language, in the same columns."""
+def drop_unreadable(docs: DataFrame, model: LanguageModel, least_score: float = 0.3, sure_from: int = 200) -> DataFrame:
+    """``docs`` without texts in no language or in none that the model knows, in the same columns.
+
+    NULL texts and texts without a letter go, and so do texts of ``sure_from``
+    characters or more whose score is below ``least_score``.  Shorter texts stay:
+    they share too few n-grams with any other text for a low score to mean much.
+    """
     if not model.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
     found = docs.select("*", language_of(model, docs["text"], docs).alias("_language"))
-    return found.where(F.col("_language.lang") != UNKNOWN).drop("_language")
+    known = (F.col("_language.score") >= least_score) | (F.length(docs["text"]) < sure_from)
+    return found.where((F.col("_language.lang") != UNKNOWN) & known).drop("_language")

@@ -51,6 +51,8 @@ class ByteLevelEncoder(dict):
         ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if token not in self.special}
         self.parts = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.spaces = re.compile(r" \s| $")
+        # tiktoken's patterns overflow the stack on white space of several hundred thousand characters.
+        self.long_blank = re.compile(r"\s{10000}")
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -59,7 +61,7 @@ class ByteLevelEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if any(x in text for x in self.special):
+        if any(x in text for x in self.special) or self.long_blank.search(text):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if self.spaces.search(text):
             return np.array(self.parts.encode_ordinary(text), "<u4").tobytes()
