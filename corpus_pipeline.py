@@ -14,7 +14,7 @@ from threadpulse.session import new_work_dir
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that have no text in any language."""
+    """Drop documents that are written in none of the languages learned from the labelled ones."""
     return language.drop_unreadable(docs, jobs.language_model(docs))
 
 
