@@ -18,6 +18,7 @@ from threadpulse.operators import delete_cap as DC
 from threadpulse.operators import events as E
 from threadpulse.operators import integrity as IC
 from threadpulse.operators import metrics as M
+from threadpulse.operators import presence, shared_writers, steps
 from threadpulse.operators import synth as SY
 from threadpulse.operators import topics as TP
 from threadpulse.operators.calendars import calendar_range, check_period
@@ -26,6 +27,7 @@ from threadpulse.plans import generate as GEN
 from threadpulse.plans import ingest as IG
 from threadpulse.plans import report as R
 from threadpulse.plans import snapshot as SN
+from threadpulse.plans import summaries
 from threadpulse.session import new_work_dir
 from threadpulse.sources import batches as BL
 from threadpulse.sources import csv_files as CSV
@@ -408,3 +410,44 @@ def topic_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits of each account, split where it pauses for more than 30 minutes."""
     return ACT.account_sessions(_logs(spark, tables_dir))
+
+
+def active_accounts_30_days(spark: SparkSession, tables_dir: str, from_date=REPORT_FROM, to_date=REPORT_TO) -> DataFrame:
+    """Per day the exact number of accounts active in the 30 days up to it."""
+    return ACT.active_accounts_in_days(_logs(spark, tables_dir), from_date, to_date)
+
+
+def active_accounts_any_period(spark: SparkSession, tables_dir: str, from_date=REPORT_FROM, to_date=REPORT_TO,
+                               store: str | None = None) -> DataFrame:
+    """Store a summary of each day's accounts and count those of every period of days from the summaries."""
+    store = store or new_work_dir(spark, "activity")
+    summaries.add_activity(_logs(spark, tables_dir), store)
+    return summaries.active_accounts(spark, store, from_date, to_date)
+
+
+def first_message_wait(spark: SparkSession, tables_dir: str, from_date=REPORT_FROM, to_date=REPORT_TO,
+                       store: str | None = None) -> DataFrame:
+    """Per day how long accounts registered in the 30 days up to it waited before their first message."""
+    store = store or new_work_dir(spark, "waits")
+    summaries.store_first_message_waits(_logs(spark, tables_dir), store)
+    return summaries.first_message_wait(spark, store, from_date, to_date)
+
+
+def accounts_online(spark: SparkSession, tables_dir: str, from_date=REPORT_FROM, to_date=REPORT_TO) -> DataFrame:
+    """Per day the most accounts online at once and when that was first reached."""
+    return presence.accounts_online(_logs(spark, tables_dir), from_date, to_date)
+
+
+def registration_to_first_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each registered account got on the way to its first topic."""
+    return steps.registration_to_first_topic(_logs(spark, tables_dir))
+
+
+def message_topic_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every message the state of its topic when it was written."""
+    return TP.message_topic_state(read_table(spark, tables_dir, "messages"), _logs(spark, tables_dir))
+
+
+def topics_shared_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of topics that largely the same accounts write in."""
+    return shared_writers.topics_shared_authors(read_table(spark, tables_dir, "messages"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threadpulse import schema as S
 from threadpulse.functions.dates import event_time_in_days, utc_day
 from threadpulse.functions.numeric import exact_pct
-from threadpulse.operators.calendars import check_period
+from threadpulse.operators.calendars import calendar_range, check_period
 from threadpulse.operators.events import with_utc_day
 
 
@@ -78,21 +78,54 @@ def account_retention(logs: DataFrame) -> DataFrame:
                          exact_pct(F.col("retained_7d"), F.col("new_accounts")).alias("retention_7d_pct"))
 
 
-def account_sessions(logs: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
-    """Visits of each account: runs of actions that follow each other within ``gap``.
+def active_accounts_in_days(logs: DataFrame, from_date, to_date, days: int = 30) -> DataFrame:
+    """Per date of the period, the exact number of accounts active in the ``days`` dates that end with it.
 
-    Actions in one slot of the length of ``gap`` always belong together, so they
-    are counted before the shuffle; an account then has at most one row a slot.
+    An account counts from each of its active dates until ``days`` later or, if that is
+    sooner, its next active date.  These changes add up over the calendar, so an
+    account is shuffled once per active date and never compared with other days.
+    """
+    first, last = check_period(from_date, to_date)
+    active = (with_utc_day(logs.where(F.col("user_id").isNotNull() & event_time_in_days("event_time", first - dt.timedelta(days=days - 1), last)))
+              .select("user_id", "day").distinct())
+    following = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    spans = active.select("day", F.least(F.date_add("day", days), following).alias("until"))
+    changes = (spans.select(F.inline(F.array(F.struct(F.col("day").alias("day"), F.lit(1).alias("change")),
+                                             F.struct(F.col("until").alias("day"), F.lit(-1).alias("change")))))
+               .groupBy(F.greatest("day", F.lit(first)).alias("day")).agg(F.sum("change").alias("change")))
+    running = F.sum(F.coalesce("change", F.lit(0))).over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return calendar_range(logs.sparkSession, first, last).join(changes, "day", "left").select("day", running.cast("bigint").alias("active_accounts"))
+
+
+def session_slots(logs: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """Per account and slot of the length of ``gap``: first and last action and their number.
+
+    Actions in one slot always belong to the same visit.
     """
-    micros = gap // dt.timedelta(microseconds=1)
     at = F.unix_micros("event_time")
-    slots = (logs.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-             .groupBy("user_id", (at - F.pmod(at, F.lit(max(micros, 1)))).alias("_slot"))
-             .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"), F.count(F.lit(1)).alias("_n")))
-    by_account = Window.partitionBy("user_id").orderBy("_slot")
-    pause = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(by_account))
-    return (slots.withColumn("_starts", (pause > micros).cast("int"))
+    return (logs.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+            .groupBy("user_id", (at - F.pmod(at, F.lit(_micros(gap)))).alias("slot"))
+            .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n")))
+
+
+def _micros(gap: dt.timedelta) -> int:
+    return max(gap // dt.timedelta(microseconds=1), 1)
+
+
+def join_slots(slots: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """Visits made of slots that follow each other within ``gap``."""
+    by_account = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_account))
+    return (slots.withColumn("_starts", (pause > gap // dt.timedelta(microseconds=1)).cast("int"))
             .withColumn("_session", F.sum(F.coalesce("_starts", F.lit(0))).over(by_account))
             .groupBy("user_id", "_session")
-            .agg(F.min("_first").alias("started_at"), F.max("_last").alias("ended_at"), F.sum("_n").alias("n_events"))
+            .agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("n_events"))
             .drop("_session"))
+
+
+def account_sessions(logs: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Visits of each account: runs of actions that follow each other within ``gap``.
+
+    Actions are counted per slot before the shuffle; an account then has at most one row a slot.
+    """
+    return join_slots(session_slots(logs, gap), gap)

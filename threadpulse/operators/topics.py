@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from threadpulse import schema as S
 from threadpulse.functions.dates import utc_day
 from threadpulse.functions.numeric import exact_pct
+from threadpulse.operators.asof import DAY, time_slot, with_latest
 from threadpulse.operators.calendars import calendar_between
 from threadpulse.operators.events import event_flags, filter_topic_events, with_utc_day
 
@@ -116,3 +117,21 @@ def topic_lifetimes(logs: DataFrame) -> DataFrame:
     times = events.groupBy(F.col("target_id").alias("topic_id")).agg(
         first(S.CREATE_TOPIC).alias("created_at"), first(S.DELETE_TOPIC).alias("deleted_at"))
     return times.withColumn("days_alive", F.datediff(utc_day("deleted_at"), utc_day("created_at")))
+
+
+def message_topic_state(messages: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per message whether its topic was open, deleted or not yet created (``none``) when it was written, and since when.
+
+    Of a creation and a deletion at the same time the deletion is the later one.
+    """
+    events = (logs.where(F.col("success") & F.col("action").isin(S.CREATE_TOPIC, S.DELETE_TOPIC) & (F.col("target_type") == S.TARGET_TOPIC)
+                         & F.col("target_id").isNotNull() & F.col("event_time").isNotNull())
+              .select(F.lit(None).cast("bigint").alias("id"), F.col("target_id").alias("topic"), F.col("event_time").alias("created_at"),
+                      F.when(F.col("action") == S.CREATE_TOPIC, F.lit(0)).otherwise(F.lit(1)).alias("rank"),
+                      F.struct(F.when(F.col("action") == S.CREATE_TOPIC, F.lit("open")).otherwise(F.lit("deleted")).alias("state"),
+                               F.col("event_time").alias("since")).alias("event")))
+    written = messages.where("id is not null").select("id", "topic", "created_at").dropDuplicates(["id"])
+    rows = (written.withColumns({"rank": F.lit(2), "event": F.lit(None).cast(events.schema["event"].dataType)}).unionByName(events)
+            .withColumn("slot", time_slot(F.unix_micros("created_at"), DAY)))
+    found = with_latest(rows, "topic", "slot", ["created_at", "rank"], "event", "latest").where("id is not null")
+    return found.select("id", "topic", "created_at", F.coalesce("latest.state", F.lit("none")).alias("state"), F.col("latest.since").alias("since"))

@@ -68,7 +68,7 @@ TARGET_TYPES = [
 ]
 
 REGISTER, CREATE_TOPIC, DELETE_TOPIC, WRITE_MESSAGE = 2, 5, 7, 8
-FIRST_VISIT = 1
+FIRST_VISIT, LOGIN, LOGOUT, VISIT_TOPIC = 1, 3, 4, 6
 TARGET_MESSAGE, TARGET_TOPIC = 1, 2
 
 # Columns that may never hold NULL, per table (event_time is the log's time).
