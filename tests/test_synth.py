@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from threadpulse import schema as S
@@ -102,3 +103,30 @@ def test_generated_tables_pass_every_constraint(spark):
     summary = validate_tables(tables).collect()
     assert len(summary) == 25
     assert all(r["n_bad_rows"] == 0 for r in summary), [tuple(r) for r in summary if r["n_bad_rows"]]
+
+
+@pytest.mark.parametrize("points", [16, 4096])
+def test_a_cap_that_binds_on_many_days(spark, points):
+    # Topics are created and deleted at random, with many more attempts than topics.
+    rng = random.Random(8)
+    start, rows, wanted, balance = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), [], [], 0
+    for day in range(120):
+        creates, attempts = rng.randint(0, 6), rng.randint(0, 60)
+        at = lambda k: start + dt.timedelta(days=day, seconds=k)
+        rows += [(5, 1, at(k), 2, k, True) for k in range(creates)]
+        outcomes = [rng.random() < 0.5 for _ in range(attempts)]
+        rows += [(7, 1, at(k), 2, k, ok or None) for k, ok in enumerate(outcomes)]
+        cap = balance + creates
+        kept = min(attempts, cap)
+        balance = cap - sum(outcomes[:kept])
+        wanted.append((start.date() + dt.timedelta(days=day), creates, attempts, kept, sum(outcomes[:kept]), balance))
+    first = next(k for k, x in enumerate(wanted) if x[1] or x[2])
+    assert sum(kept < attempts for _, _, attempts, kept, _, _ in wanted) > 100
+    logs = spark.createDataFrame(rows, S.LOGS).repartition(3)
+    jobs_of = lambda name: len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    for name, last in (("all", 120), ("few", 20)):
+        spark.sparkContext.setJobGroup(f"cap-{points}-{name}", "")
+        part = logs.where(F.col("event_time") < F.lit(start + dt.timedelta(days=last)))
+        assert [tuple(r) for r in cap_topic_deletes(part, points).orderBy("day").collect()] == wanted[first:last]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert points < 60 or jobs_of(f"cap-{points}-all") <= jobs_of(f"cap-{points}-few")

@@ -6,14 +6,17 @@ attempts (by time, then account, target and success) are kept, and the next
 B is cap minus the successes among them.
 
 A log is capped from its totals per day.  Only where the cap binds does it
-matter which attempts come first; their successes are then counted over all
-tasks.  Synthetic logs hold many short streams (shards) of at most a few dozen
+matter which attempts come first; the failures among them are then counted over
+all tasks, for all days at once.  Synthetic logs hold many short streams (shards) of at most a few dozen
 attempts a day, which are folded side by side, one row per stream.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
+from bisect import bisect_left
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,29 +91,83 @@ def delete_cap_plan(topic_events: DataFrame, stream: str) -> tuple[DataFrame, Da
     return folded, kept
 
 
-def cap_topic_deletes(logs: DataFrame) -> DataFrame:
-    """Per-day creates, delete attempts, kept attempts, deletes and balance of the log."""
+class _Failures:
+    """How many of a day's first attempts failed, known at some ranks only."""
+
+    def __init__(self, attempts: int, deletes: int):
+        self.attempts, self.deletes = attempts, deletes
+        self.ranks, self.counts = [0, attempts], [0, attempts - deletes]
+
+    def left(self, cap: int, upper: bool) -> int:
+        """The most or fewest topics that ``cap`` may leave alive after the day's kept attempts."""
+        if cap <= 0 or cap >= self.attempts:
+            return cap - (self.deletes if cap > 0 else 0)
+        at = bisect_left(self.ranks, cap)
+        return self.counts[at if upper or self.ranks[at] == cap else at - 1]
+
+
+def _walk(days: list, before: list[tuple[int, int]]) -> tuple[list[tuple[int, int]], int]:
+    """The least and greatest cap of each day, inside the bounds known ``before``, and the last balance if it is certain."""
+    caps, low, high = [], 0, 0
+    for (creates, known), (least, most) in zip(days, before):
+        cap = max(low + creates, least), min(high + creates, most)
+        caps.append(cap)
+        low, high = known.left(cap[0], False), known.left(cap[1], True)
+    return caps, low
+
+
+def _count_failures(spark, ranked: DataFrame, days: list, caps: list[tuple[int, int]], points: int) -> None:
+    """Count, for all days at once, the failed attempts up to ``points`` ranks inside the range of each day's cap."""
+    spans = []
+    for k, ((low, high), (_, known)) in enumerate(zip(caps, days)):
+        low, high = max(low, 0), min(high, known.attempts)
+        if 0 < high and low < known.attempts:
+            spans.append((k, low, high, max(1, -(-(high - low) // points))))
+    wanted = F.broadcast(spark.createDataFrame(spans, "k int, low bigint, high bigint, step bigint"))
+    block = F.greatest(F.ceil((F.col("_rank") - F.col("low")) / F.col("step")), F.lit(0))
+    counts: dict[int, dict[int, int]] = {}
+    for r in (ranked.join(wanted, "k").where((F.col("_rank") <= F.col("high")) & ~F.coalesce("success", F.lit(False)))
+              .groupBy("k", block.alias("block")).agg(F.count(F.lit(1)).alias("n")).collect()):
+        counts.setdefault(r["k"], {})[r["block"]] = r["n"]
+    for k, low, high, step in spans:
+        known, found = days[k][1], counts.get(k, {})
+        ranks = [*range(low, high, step), high]
+        sums = list(accumulate(found.get(j, 0) for j in range(len(ranks))))
+        known.ranks, known.counts = [*ranks, known.attempts], [*sums, known.attempts - known.deletes]
+
+
+def cap_topic_deletes(logs: DataFrame, points: int = 4096) -> DataFrame:
+    """Per-day creates, delete attempts, kept attempts, deletes and balance of the log.
+
+    The days are walked over on the driver.  Where the cap binds, the balance depends
+    on how many of the first attempts failed.  Those are counted for all days in one
+    job, at up to ``points`` ranks a day.  If a day has more attempts, its balance is
+    known within bounds after that, and the next job counts between them only.
+    """
     spark = logs.sparkSession
     events = with_utc_day(logs.where(F.col("action").isin(S.CREATE_TOPIC, S.DELETE_TOPIC)
                                      & F.col("event_time").isNotNull()))
     is_create, succeeded = F.col("action") == S.CREATE_TOPIC, F.coalesce("success", F.lit(False))
-    totals = {r["day"]: r for r in events.groupBy("day").agg(
+    totals = {r["day"]: r[1:] for r in events.groupBy("day").agg(
         F.count_if(is_create & succeeded).alias("creates"), F.count_if(~is_create).alias("attempts"),
         F.count_if(~is_create & succeeded).alias("deletes")).collect()}
-    ranked, rows, balance = None, [], 0
-    day, last = min(totals, default=dt.date.max), max(totals, default=dt.date.min)
-    while day <= last:
-        creates, attempts, deletes = totals[day][1:] if day in totals else (0, 0, 0)
-        cap = balance + creates
-        kept = min(attempts, max(cap, 0))
-        if kept < attempts:
-            if ranked is None:
-                path = new_work_dir(spark, "ranked-deletes")
-                (_rank_deletes(events.where(~is_create).withColumn("_stream", F.lit(0)), "_stream")
-                 .select("day", "_rank", "success").write.partitionBy("day").parquet(path))
-                ranked = spark.read.parquet(path)
-            deletes = ranked.where((F.col("day") == F.lit(day)) & (F.col("_rank") <= kept) & F.col("success")).count()
-        balance = cap - deletes
-        rows.append((day, creates, attempts, kept, deletes, balance))
-        day += dt.timedelta(days=1)
-    return spark.createDataFrame(rows, "day date, creates bigint, attempts bigint, kept bigint, deletes bigint, balance bigint")
+    columns = "day date, creates bigint, attempts bigint, kept bigint, deletes bigint, balance bigint"
+    if not totals:
+        return spark.createDataFrame([], columns)
+    first = min(totals)
+    dates = [first + dt.timedelta(days=k) for k in range((max(totals) - first).days + 1)]
+    days = [(creates, _Failures(attempts, deletes)) for creates, attempts, deletes in (totals.get(d, (0, 0, 0)) for d in dates)]
+    caps, last = _walk(days, [(-math.inf, math.inf)] * len(days))
+    ranked = None
+    while any(low < known.attempts and (low != high or low not in known.ranks and low > 0) for (low, high), (_, known) in zip(caps, days)):
+        if ranked is None:
+            path = new_work_dir(spark, "ranked-deletes")
+            (_rank_deletes(events.where(~is_create).withColumn("_stream", F.lit(0)), "_stream")
+             .select(F.datediff("day", F.lit(first)).alias("k"), "_rank", "success").write.parquet(path))
+            ranked = spark.read.parquet(path)
+        _count_failures(spark, ranked, days, caps, points)
+        caps, last = _walk(days, caps)
+    balances = [cap - creates for (cap, _), (creates, _) in zip(caps[1:], days[1:])] + [last]
+    rows = [(day, creates, known.attempts, min(known.attempts, max(cap, 0)), cap - balance, balance)
+            for day, (creates, known), (cap, _), balance in zip(dates, days, caps, balances)]
+    return spark.createDataFrame(rows, columns)
