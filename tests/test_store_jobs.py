@@ -8,7 +8,7 @@ from threadpulse import schema as S
 from threadpulse.operators.activity import account_sessions
 from threadpulse.operators.integrity import log_table_mismatches
 from threadpulse.plans import archive
-from threadpulse.plans.ingest import load_valid_rows, read_managed
+from threadpulse.plans.ingest import append_log_batches, load_valid_rows, read_managed
 from threadpulse.plans.report import daily_report
 from threadpulse.plans.snapshot import build_snapshot
 from threadpulse.sources.csv_files import restore_csv_export
@@ -55,9 +55,10 @@ def test_report_is_the_same_after_archiving(spark, data_root, scratch):
     logs = spark.read.parquet(os.path.join(data_root, "odd", "logs.parquet")).select(*S.LOG_COLUMNS)
     growth = build_snapshot(logs, f"{scratch}/snapshot")
     total = archive.archive_old_log(logs, scratch, "2026-02-10")
-    for cutoff in ("2026-02-10", "2026-03-01"):
-        again = archive.archive_old_log(logs, scratch, cutoff)
-        assert cutoff != "2026-02-10" or again == total
+    # An earlier cutoff leaves the later one in force.
+    for given, cutoff in (("2026-02-10", "2026-02-10"), ("2026-03-01", "2026-03-01"), ("2026-02-20", "2026-03-01"), ("2026-03-02", "2026-03-02")):
+        again = archive.archive_old_log(logs, scratch, given)
+        assert given != "2026-02-10" or again == total
         assert _rows(archive.report_after_archiving(spark, scratch, "2026-04-05")) == _rows(daily_report(logs, cutoff, "2026-04-05", growth))
         assert _rows(archive.read_archive(spark, scratch).unionByName(archive.read_remaining(spark, scratch))) == _rows(logs)
 
@@ -73,7 +74,8 @@ def test_valid_rows_load_and_others_keep_their_reason(spark, scratch):
     }
     dictionaries = {"action_type": spark.createDataFrame(S.ACTION_TYPES, "id int, name string"),
                     "target_types": spark.createDataFrame(S.TARGET_TYPES, "id int, name string")}
-    assert _rows(load_valid_rows(staged, dictionaries, scratch)) == [
+    first = _rows(load_valid_rows(staged, dictionaries, scratch))
+    assert _rows(load_valid_rows(staged, dictionaries, scratch)) == first == [
         ("logs", "loaded", 2), ("logs", "missing_value", 1), ("logs", "unknown_code", 2), ("logs", "unknown_reference", 1),
         ("messages", "loaded", 1), ("messages", "unknown_reference", 2),
         ("topics", "loaded", 1), ("topics", "unknown_reference", 1),
@@ -82,10 +84,31 @@ def test_valid_rows_load_and_others_keep_their_reason(spark, scratch):
     assert sorted(r["id"] for r in read_managed(spark, scratch, "logs").collect()) == [1, 2]
 
 
+def test_log_files_are_appended_once(spark, data_root, scratch):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "batch_lines.parquet"))
+    header = lines.where("file_name like '%/logs.csv' and line_no = 1").first().line
+    # files made up for the test: the second one names an unknown account
+    files = {"incoming/0000001/logs.csv": ["3,1,2026-01-05 10:00:00,,,True"] * 3, "incoming/0000002/logs.csv": ["3,99,2026-01-05 10:00:00,,,True"],
+             "incoming/0000003/logs.csv": ["4,1,2026-01-05 11:00:00,,,True"], "incoming/0000004/logs.csv": []}
+    rows = [(name, k + 1, line) for name, body in files.items() for k, line in enumerate([header, *body])]
+    arrived = spark.createDataFrame(rows, lines.schema)
+    users = spark.createDataFrame([(1, "ann", T0)], S.USERS)
+    first = _rows(append_log_batches(arrived.where("file_name < 'incoming/0000003'"), None, users, scratch))
+    both = _rows(append_log_batches(arrived, None, users, scratch))
+    assert [r[:5] for r in both] == [("incoming/0000001/logs.csv", True, 3, 1, 3), ("incoming/0000002/logs.csv", False, 1, None, None),
+                                     ("incoming/0000003/logs.csv", True, 1, 4, 4), ("incoming/0000004/logs.csv", True, 0, None, None)]
+    assert first[0] == both[0]
+    assert [r[:5] for r in _rows(append_log_batches(arrived, None, users, scratch))] == [r[:5] for r in both]
+    assert sorted(r.id for r in read_managed(spark, scratch, "logs").collect()) == [1, 2, 3, 4]
+
+
 def test_report_covers_given_and_incoming_rows(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.001")
     report = jobs.load_and_report(spark, tables, store=scratch)
     logs = read_managed(spark, scratch, "logs")
+    n_rows = logs.count()
+    assert _rows(jobs.load_and_report(spark, tables, store=scratch)) == _rows(report)
+    assert read_managed(spark, scratch, "logs").count() == n_rows
     assert logs.count() == logs.select("id").distinct().count()
     assert _rows(report) == _rows(daily_report(logs, jobs.REPORT_FROM, jobs.REPORT_TO, build_snapshot(logs, f"{scratch}/again")))
 

@@ -33,7 +33,7 @@ def top_topics_by_messages(logs: DataFrame, messages: DataFrame, from_date, to_d
     Ties are broken by topic id.
     """
     first, last = check_period(from_date, to_date)
-    events = (logs.where((F.col("action") == S.WRITE_MESSAGE) & F.col("target_id").isNotNull()
+    events = (logs.where((F.col("action") == S.WRITE_MESSAGE) & (F.col("target_type") == S.TARGET_MESSAGE) & F.col("target_id").isNotNull()
                          & event_time_in_days("event_time", first, last))
               .groupBy(F.col("target_id").alias("message_id"))
               .agg(F.count(F.lit(1)).alias("n")))

@@ -4,7 +4,7 @@ WITH m AS (
   WHERE id IS NOT NULL AND topic IS NOT NULL GROUP BY id
 ), e AS (
   SELECT target_id AS message_id, COUNT(*) AS n FROM logs
-  WHERE action = 8 AND target_id IS NOT NULL
+  WHERE action = 8 AND target_type = 1 AND target_id IS NOT NULL
     AND event_time >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
     AND event_time < TIMESTAMPTZ '2026-04-01 00:00:00+00'
   GROUP BY 1

@@ -291,6 +291,15 @@ def _flag(df: DataFrame, column: str, values: DataFrame, name: str) -> DataFrame
             .withColumn(name, F.col(f"{name}_key").isNotNull()).drop(f"{name}_key"))
 
 
+def _rows_mark(tables: dict[str, DataFrame]) -> str:
+    """A text that tells the contents of some tables from others, whatever the order of their rows."""
+    marks = []
+    for table, df in sorted(tables.items()):
+        total = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+        marks.append(f"{table}:{':'.join(map(str, df.agg(F.count(F.lit(1)), total).first()))}")
+    return ",".join(marks)
+
+
 def load_valid_rows(staged: dict[str, DataFrame], dictionaries: dict[str, DataFrame], store: str) -> DataFrame:
     """Load the rows of the four tables that satisfy every constraint; return (table_name, outcome, n_rows).
 
@@ -299,8 +308,15 @@ def load_valid_rows(staged: dict[str, DataFrame], dictionaries: dict[str, DataFr
     unknown_code, duplicate_key (all rows that share a key, also with a stored
     row), unknown_reference and loaded.  Rows that aren't loaded are kept as
     JSON, with their outcome, in the store's table ``rejected``.
+
+    The outcomes are stored with a mark of the given rows: the same tables are
+    never loaded twice, and a repeated call returns the same counts.
     """
     spark = staged["logs"].sparkSession
+    mark = _rows_mark(staged)
+    known = read_managed(spark, store, "valid_loads")
+    if known is not None and not (known := known.where(F.col("mark") == mark)).isEmpty():
+        return known.drop("mark")
     codes = {t: [r["id"] for r in d.where("id IS NOT NULL").select("id").collect()] for t, d in dictionaries.items()}
     loads, parents, rejected, counts = {}, {}, [], []
     for table in ORDERED_TABLES:
@@ -323,9 +339,8 @@ def load_valid_rows(staged: dict[str, DataFrame], dictionaries: dict[str, DataFr
         for column, parent in LOAD_REFERENCES.get(table, []):
             judged = _flag(judged, column, missing_parents(rows, column, parents[parent]), f"_{column}_unknown")
             outcome = outcome.when(F.col(f"_{column}_unknown"), "unknown_reference")
-        judged = judged.withColumn("outcome", outcome.otherwise("loaded")).select("outcome", *rows.columns)
+        judged = judged.withColumn("outcome", outcome.otherwise("loaded")).select("outcome", *rows.columns).checkpoint()
         if table != "logs":
-            judged = judged.checkpoint()
             counts.append(judged.select(F.lit(table).alias("table_name"), F.lit("repeated").alias("outcome"), (F.col("_n") - 1).alias("n")))
             rejected.append(judged.where("_n > 1").select(F.lit(table).alias("table_name"), F.lit("repeated").alias("outcome"),
                                                           (F.col("_n") - 1).alias("n_rows"), F.to_json(F.struct(*columns)).alias("row")))
@@ -337,7 +352,7 @@ def load_valid_rows(staged: dict[str, DataFrame], dictionaries: dict[str, DataFr
             ids = loads[table].select("id")
             parents[table] = ids if stored is None else ids.unionByName(stored.select("id"))
     result = _union_all(counts).groupBy("table_name", "outcome").agg(F.sum("n").alias("n_rows")).where("n_rows > 0").checkpoint()
-    _load_staged({**loads, "rejected": _union_all(rejected)}, store, "valid rows")
+    _load_staged({**loads, "rejected": _union_all(rejected), "valid_loads": result.withColumn("mark", F.lit(mark))}, store, "valid rows")
     return result
 
 
@@ -364,9 +379,14 @@ def append_log_batches(lines: DataFrame, logs: DataFrame | None, users: DataFram
     rejected when any data line fails the line rules or names an unknown
     account; an accepted file of k lines gets the next k ids in line order.
     Returns (file_name, accepted, n_lines, first_id, last_id, total_rows); with
-    a store, accepted rows are loaded into it.
+    a store, accepted rows are loaded into it together with the names of their
+    files.  Such a file is never appended again: a later call returns its row as it was.
     """
     spark = lines.sparkSession
+    done = read_managed(spark, store, "log_files") if store is not None else None
+    if done is not None:
+        earlier = done.join(lines.select("file_name").distinct(), "file_name", "left_semi")
+        lines = lines.join(F.broadcast(done.select("file_name")), "file_name", "left_anti")
     n_rows = _continued(spark, store, "logs", logs).count()
     after = max(n_rows, read_id_counter(spark, store) if store is not None else 0)
     users = _continued(spark, store, "users", users)
@@ -392,9 +412,11 @@ def append_log_batches(lines: DataFrame, logs: DataFrame | None, users: DataFram
         accepted_files = files.where("accepted").select("file_name")
         rows = parsed.join(accepted_files, "file_name", "left_semi")
         numbered = assign_and_record_ids(rows, store, after, [F.col("file_name"), F.col("line_no")])
-        if not numbered.isEmpty():
-            _write_load(spark, store, {"logs": numbered}, "append")
-    return summary
+        summary = summary.checkpoint()
+        accepted = summary.where("accepted")
+        if not accepted.isEmpty():
+            _write_load(spark, store, {"logs": numbered, "log_files": accepted}, "append")
+    return summary if done is None else summary.unionByName(earlier)
 
 
 # ---- incoming batch folders -----------------------------------------------------
