@@ -1,5 +1,8 @@
 """Page text and WARC archives."""
 
+import random
+from html import unescape
+
 import pytest
 
 from threadpulse.llm import html_text, warc
@@ -49,6 +52,64 @@ def test_pages_with_very_many_open_elements():
     assert html_text.main_text("<article>" + "<div>x " * 20_000 + "</article>", tree).count("x") == 20_000
 
 
+def _build_page(rng: random.Random) -> tuple[str, str]:
+    """A page made up at random, and its main text."""
+    text = lambda n: " ".join(rng.choices("alpha beta gamma delta épsilon &amp;zeta eta theta".split(), k=n))
+    link = lambda n: f"<a href=/x/>{text(n)}</a>"
+    menu = "".join(f"<li>{link(rng.randint(1, 3))}</li>" for _ in range(rng.randint(3, 6)))
+    article = rng.random() < 0.6
+    main, wanted = [], []
+
+    def say(markup: str, words: str):
+        main.append(markup.format(words))
+        wanted.append(unescape(words))
+
+    say(rng.choice(["<h1>{}</h1>", "<div class=article-header><h1>{}</h1></div>", "<header><h1>{}</h1></header>" if article else "<h1>{}</h1>"]), text(6))
+    for _ in range(rng.randint(2, 6)):
+        say(rng.choice(["<p>{}</p>", "<p>{}", "<div>{}</div>"]), text(rng.randint(25, 90)))
+        extra = rng.randrange(6)
+        if extra == 0:
+            say("<h2>{}</h2>", text(rng.randint(2, 5)))
+            say("<p>{}</p>", text(40))
+        elif extra == 1 and article:
+            words = text(4)
+            main.append(f"<p><a href=/y>{words}</a></p>")
+            wanted.append(unescape(words))
+            say("<p>{}</p>", text(30))
+        elif extra == 2:
+            main.append(f"<ul>{menu}</ul>")
+            say("<p>{}</p>", text(30))
+        elif extra == 3:
+            main.append(rng.choice(["<div class='cookie-notice'>{}</div>", "<div class=share-buttons>{}</div>", "<aside>{}</aside>"]).format(text(8)))
+    name = rng.choice(["", "post notice-board", "entry", "layout has-sidebar"])
+    body = f"<article class='{name}'>{''.join(main)}</article>" if article else f"<div class='{name}'>{''.join(main)}</div>"
+    body = rng.choice(["", "<div id=ad-slot>buy {0}</div>"]).format(text(12)) + body + f"<section class=comments><p>{text(20)}</p><p>{text(15)}</p></section>"
+    body = f"<nav><ul>{menu}</ul></nav><script src=x.js/>var a = 'no';</script>{body}<footer><p>{text(9)}</p></footer>"
+    if rng.random() < 0.4:
+        body = f"<form action=/page.aspx><label>Search</label><input name=q>{body}</form>"
+    return f"<html><head><title>{text(3)}</title></head><body>{body}</body></html>", "\n".join(wanted)
+
+
+def test_pages_with_known_text():
+    tree = html_text.train_tree()
+    for seed in range(300):
+        page, wanted = _build_page(random.Random(seed))
+        assert html_text.main_text(page, tree) == wanted, (seed, page)
+
+
+def test_links_count_by_what_surrounds_them():
+    features = set()
+
+    def walk(tree):
+        if not isinstance(tree, bool):
+            features.add(tree[0])
+            walk(tree[2])
+            walk(tree[3])
+
+    walk(html_text.train_tree())
+    assert {1, 2} <= features and features & {3, 5} and features & {4, 6}
+
+
 def test_tree_fits_its_table():
     wrong = 0
     tree = html_text.train_tree()

@@ -1,12 +1,14 @@
 """The main text of web pages, by classifying flat blocks of text.
 
 Markup is cut into blocks at block-level elements.  A block is described by its
-number of words and its link density, by those of its neighbours, and by where
-it stands: inside an article or main element or beside it, and inside page
-furniture such as menus, notices or comments.  A decision tree grown from the
-labelled blocks below tells main text from the rest.
-
-A NULL page counts as empty.  Pages without main text give an empty text.
+number of words and its link density, by those of the blocks before and after
+it, and by its place: inside an article or main element or beside it, and inside
+page furniture such as menus, notices or comments.  A decision tree grown from
+the labelled pages below tells main text from the rest.  So a line that is one
+link belongs to an article if text surrounds it, but not among other links.
+
+A form counts as furniture unless it holds most of the page.  A NULL page counts as
+empty.  Pages without main text give an empty text.
 """
 
 from __future__ import annotations
@@ -27,9 +29,9 @@ SPACE = re.compile(r"\s+")
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("script style noscript template head title iframe object svg canvas select textarea button".split())
+HIDDEN = set("script style noscript template head title iframe object svg canvas select textarea button label legend".split())
 RAW = {"script", "style", "textarea", "title"}
-FURNITURE_TAGS = set("nav header footer aside form menu dialog fieldset".split())
+FURNITURE_TAGS = set("nav header footer aside menu dialog fieldset".split())
 MAIN_TAGS = {"article", "main"}
 FURNITURE_NAMES = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie
     cookies dialog disclaimer discussion disqus footer header login masthead menu modal nav navbar navigation newsletter
@@ -38,20 +40,30 @@ FURNITURE_NAMES = set("""ad ads advert advertisement adverts banner breadcrumb b
 # Names of what is never a wrapper of the main text.
 BESIDE_NAMES = set("""ad ads advert advertisement adverts comment comments discussion disqus promo promoted promotion related
     replies reply respond response responses sponsor sponsored""".split())
-# Names such as has-sidebar tell what an element holds, not what it is.
-HOLDS = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_][\w-]*")
+# Words that may stand beside one of those names in a compound, as in site-footer or comment-list.
+# Any other word makes the compound something else, as in article-header or notice-board.
+QUALIFIERS = set("""area articles bar block bottom box button buttons container content desktop feed form global group icons inner
+    item items left link links list lower main mobile outer page panel posts primary right secondary section site slot stories sticky
+    thread top unit upper wrap wrapper""".split())
 
 # Pages as sequences of blocks: place, words, link density in percent, and 1 for main text.
 # Places: a = in an article, o = beside an article, p = on a page without one, f = in page furniture.
 LABELLED_PAGES = """
 f 6 100 0, f 12 0 0, a 9 0 1, a 80 0 1, a 3 0 1, a 45 10 1, a 1 0 1, f 7 20 0
 f 4 100 0, a 5 0 1, a 2 100 1, a 30 0 1, f 25 0 0, a 60 0 1, f 40 0 0, f 3 0 0
-o 8 0 0, o 30 0 0, a 12 0 1, a 150 2 1, a 7 50 1, o 15 100 0, o 60 0 0, f 5 0 0
-f 90 0 0, f 2 100 0, a 1 0 1, a 1 100 1, o 3 0 0, o 120 5 0, f 60 10 0
+o 8 0 0, o 30 0 0, a 12 0 1, a 150 2 1, a 7 50 1, a 1 0 1, o 15 100 0, o 60 0 0, f 5 0 0
+f 90 0 0, f 2 100 0, a 1 0 1, a 1 100 1, a 2 0 1, o 3 0 0, o 120 5 0, f 60 10 0
+a 6 0 1, a 70 0 1, a 5 100 0, a 7 100 0, a 4 100 0, f 9 0 0
+a 8 0 1, a 40 4 1, a 3 100 0, a 3 100 0, a 90 0 1, a 6 100 1, a 25 0 1
+a 1 100 0, a 1 100 0, a 2 100 0, a 11 0 1, a 55 0 1, a 2 0 1, a 12 100 1, a 4 0 1, a 30 80 1, a 20 0 1
 f 5 100 0, p 8 0 1, p 70 0 1, p 40 5 1, p 5 0 1, p 55 0 1, p 4 100 0, p 6 90 0, f 8 0 0
 f 1 100 0, p 3 100 0, p 5 100 0, p 11 0 1, p 120 3 1, p 90 0 1, p 2 100 0, p 3 100 0
+p 2 0 0, p 2 100 0, p 1 100 0, p 9 0 1, p 60 0 1, p 1 0 1, p 35 0 1, p 3 100 0, p 2 100 0, p 7 0 0
 p 2 100 0, p 12 80 0, p 25 0 1, p 9 0 1, p 33 10 1, p 10 95 0, f 200 0 0
 p 40 0 1, p 6 0 1, p 18 0 1, p 1 100 0, p 2 100 0, f 30 100 0
+f 1 100 0, p 4 0 1, p 50 0 1, p 1 0 1, p 60 0 1, p 2 100 0
+f 3 100 0, p 3 0 1, f 4 0 0
+p 2 100 0, p 2 0 0, p 2 100 0, p 1 0 0, p 1 100 0, p 30 0 1, p 2 0 1, p 2 0 1, p 45 0 1
 """
 PLACES = "fopa"
 
@@ -102,6 +114,16 @@ def _names(attributes: str) -> str:
     return " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
 
 
+def _furniture_words(names: str) -> set[str]:
+    """The names of furniture that make up a class, role or id, alone or with qualifiers."""
+    found = set()
+    for name in names.split():
+        parts = set(re.findall(r"[a-z]+", name))
+        if parts <= FURNITURE_NAMES | QUALIFIERS:
+            found |= parts & FURNITURE_NAMES
+    return found
+
+
 def _kind(tag: str, attributes: str) -> str:
     """What an element is: hidden, f = furniture, w = furniture unless it wraps the main text, a = main element."""
     if tag in HIDDEN:
@@ -110,11 +132,18 @@ def _kind(tag: str, attributes: str) -> str:
         return "f"
     if tag in MAIN_TAGS:
         return "a"
-    names = _names(attributes)
-    if not names or tag in ("html", "body"):
-        return ""
-    parts = FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", HOLDS.sub(" ", names)))
-    return "" if not parts else "w" if parts.isdisjoint(BESIDE_NAMES) else "f"
+    found = _furniture_words(_names(attributes)) if tag not in ("html", "body") else ()
+    return "" if not found else "w" if BESIDE_NAMES.isdisjoint(found) else "f"
+
+
+def _without_forms(found: list[tuple]) -> list[tuple]:
+    """The blocks as place, text and density; those of a form are furniture if it holds less than half of the words."""
+    words = Counter()
+    for place, text, _, form in found:
+        if place != "f":
+            words[form] += len(text.split())
+    small = {form for form in words if form and 2 * words[form] < words.total()}
+    return [("f" if form in small else place, text, density) for place, text, density, form in found]
 
 
 def _settle(found: list[tuple[str | tuple[int, int], str, float]]) -> list[tuple[str, str, float]]:
@@ -138,7 +167,7 @@ def _settle(found: list[tuple[str | tuple[int, int], str, float]]) -> list[tuple
 def blocks_of(html: str) -> list[tuple[str, str, float]]:
     """Place, text and link density of each block of text."""
     found, parts = [], []
-    linked = total = 0
+    linked = total = form = 0
     # Open elements, the places of those that aren't inline, and how many there are of each name and kind.
     open_tags, outer = [], []
     names, kinds = Counter(), Counter()
@@ -161,7 +190,7 @@ def blocks_of(html: str) -> list[tuple[str, str, float]]:
         if text:
             _, wrappers, main = mains[-1] if mains else (0, 0, "o")
             place = "f" if kinds["f"] or kinds["w"] > wrappers else main
-            found.append((place, text, linked / max(total, 1)))
+            found.append((place, text, linked / max(total, 1), form if names["form"] else 0))
         parts.clear()
         linked = total = 0
 
@@ -191,7 +220,7 @@ def blocks_of(html: str) -> list[tuple[str, str, float]]:
                 while open_tags[depth][0] != tag:
                     depth -= 1
                 leave(depth)
-        elif tag not in VOID and not attributes.endswith("/"):
+        elif tag not in VOID:
             if tag not in INLINE:
                 # A new block ends an open paragraph, and a list item the one before.
                 if outer and open_tags[outer[-1]][0] in {"p", "li" if tag == "li" else "p"}:
@@ -202,6 +231,8 @@ def blocks_of(html: str) -> list[tuple[str, str, float]]:
             if kind == "a" and not kinds["f"] and not names["article"]:
                 beside = tag == "article" and not BESIDE_NAMES.isdisjoint(_names(attributes).split())
                 mains.append((len(open_tags), kinds["w"], (kinds["w"] + beside, at)))
+            if tag == "form" and not names["form"]:
+                form = at
             if tag not in INLINE:
                 outer.append(len(open_tags))
             open_tags.append((tag, kind))
@@ -212,7 +243,7 @@ def blocks_of(html: str) -> list[tuple[str, str, float]]:
                 at = end.start() if end else len(html)
     add(html[at:])
     close()
-    return _settle(found)
+    return _settle(_without_forms(found))
 
 
 def main_text(html: str, tree) -> str:
