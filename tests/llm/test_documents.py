@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import make_words
-from threadpulse.llm import decontamination, exact_dedup, language, packing, secret_scan, sharding, simhash, substring_dedup
+from threadpulse.llm import decontamination, exact_dedup, language, packing, secret_scan, sharding, simhash, storage, substring_dedup
 
 LATE = 1 << 62
 order = lambda i: LATE if i is None else i
@@ -48,6 +48,34 @@ def test_one_row_stays_of_each_group_in_a_table_loaded_twice(spark, odd_docs):
     assert left.columns == odd_docs.columns and sorted(r.doc_id for r in left.collect()) == sorted(groups)
 
 
+def test_many_keys_are_picked_without_shuffling_all_texts(spark, odd_docs, monkeypatch):
+    docs = storage.with_key(odd_docs)
+    chosen = storage.saved(docs.where("doc_id % 3 = 0 or doc_id is null").select("doc_id", "text_hash"), "chosen")
+    rows = lambda df: sorted(map(repr, df.collect()))
+    few = {how: rows(storage.pick(odd_docs, chosen, how)) for how in ("left_semi", "left_anti")}
+    monkeypatch.setattr(storage, "MAX_BROADCAST_KEYS", 10)
+    for how, wanted in few.items():
+        picked = storage.pick(odd_docs, chosen, how)
+        assert picked.columns == odd_docs.columns and rows(picked) == wanted
+    # The filter lets hardly any other row into the join.
+    keys = chosen.toDF("_key_id", "_key_hash")
+    assert storage._possible(odd_docs, keys).where("_possible").count() == len(few["left_semi"])
+
+
+def test_operators_with_many_suspects(odd_docs, odd_texts, no_docs, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_BROADCAST_KEYS", 3)
+    test_copies(odd_docs, odd_texts, no_docs)
+    test_repeated_passages(odd_docs, odd_texts, no_docs)
+
+
+def test_words_that_polynomials_modulo_powers_of_two_confuse():
+    # The Thue-Morse word and its opposite have equal polynomial hashes for every factor.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    texts = [" ".join([x, *"bcdefghijklm"]).encode() for x in (word, word.translate(str.maketrans("ab", "ba")))]
+    hashes, _, runs = substring_dedup.RunHasher(13)(texts)
+    assert runs.tolist() == [1, 1] and hashes[0] != hashes[1]
+
+
 def test_golomb_codes_round_trip():
     values = np.unique(np.random.default_rng(1).integers(1 << 40, 1 << 63, 500).astype(np.uint64))
     for part in (values, values[:1], np.array([1 << 40], np.uint64)):

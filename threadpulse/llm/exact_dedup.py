@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from threadpulse.llm.batches import as_bytes
 from threadpulse.llm.storage import keep_marked, pick, saved, with_key
 
+DOCUMENTS_PER_OWNER = 1_000_000
 SPACES = b" \t\n\x0b\x0c\r"
 
 MEMBER = pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("sha", pa.binary()),
@@ -118,10 +119,10 @@ def _normalised(batches):
 def find_copies(docs: DataFrame, owners: int | None = None) -> DataFrame:
     """One row per document: the copy that stays for it, and the size of its group.
 
-    ``owners`` is the number of fingerprint ranges, by default the session's
-    number of shuffle partitions.
+    ``owners`` is the number of fingerprint ranges, each of which a task holds in
+    memory; by default it follows from the number of documents.
     """
-    owners = owners or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owners = owners or max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.count() // DOCUMENTS_PER_OWNER)
     keyed = with_key(docs).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("bigint"))
     sent = saved(keyed.mapInArrow(_send(owners), SENT_SQL), "fingerprints")
     bitmaps = (sent.drop("members").groupBy("owner")

@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from threadpulse.llm.batches import as_bytes, portions
 from threadpulse.llm.storage import pick, saved, with_key
 
-# Odd factors of polynomial hashes modulo 2^64; INVERSE undoes a power of the same factor.
+# Odd factors; those of words make up a polynomial modulo 2^64.
 BYTE_FACTOR, WORD_FACTOR = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
+# Text that an index block stands for, about, so that a task can hold its runs.
+BLOCK_BYTES = 4 << 20
 NO_ID = np.iinfo(np.int64).max
 PORTION_BYTES = 1 << 20
 RUNS_AT_ONCE = 1 << 20
@@ -36,6 +38,13 @@ ENTRY = pa.schema([("block", pa.int32()), ("hashes", pa.binary()), ("ids", pa.li
 ENTRY_SQL = "block int, hashes binary, ids array<bigint>, text_hashes array<bigint>, counts array<bigint>"
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Scrambles each number so that sums of the results say nothing about sums of the numbers."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
 def _powers(factor: int, n: int) -> np.ndarray:
     steps = np.full(n, factor, np.uint64)
     steps[:1] = 1
@@ -47,20 +56,25 @@ class RunHasher:
 
     def __init__(self, window: int):
         self.window = window
-        self.tables = {}
-
-    def _sums(self, values: np.ndarray, factor: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The polynomial hash of ``values[start:end]`` for each span, wherever it lies."""
-        powers, inverse = self.tables.get(factor, (np.empty(0), None))
-        if len(powers) <= len(values):
-            n = 2 * len(values) + 1
-            powers, inverse = self.tables[factor] = _powers(factor, n), _powers(pow(factor, -1, 1 << 64), n)
-        total = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * powers[:len(values)], out=total[1:])
-        found = (total[ends] - total[starts]) * inverse[starts]
-        found ^= found >> np.uint64(32)
-        found *= np.uint64(0xD6E8FEB86659FD93)
-        return found ^ (found >> np.uint64(29))
+        self.tables = np.empty(0, np.uint64), None
+
+    def _words(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of each word: the sum of a number for each letter and its place in the word."""
+        place = np.arange(len(letters), dtype=np.int64)
+        place[starts[0] if len(starts) else 0:] -= np.repeat(starts, np.diff(np.r_[starts, len(letters)]))
+        total = np.zeros(len(letters) + 1, np.uint64)
+        np.cumsum(_mixed((place.astype(np.uint64) * np.uint64(256) + letters) * np.uint64(BYTE_FACTOR)), out=total[1:])
+        return _mixed(total[ends] - total[starts])
+
+    def _runs(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The polynomial hash of ``window`` words from each start, wherever it lies."""
+        powers, inverse = self.tables
+        if len(powers) <= len(words):
+            n = 2 * len(words) + 1
+            powers, inverse = self.tables = _powers(WORD_FACTOR, n), _powers(pow(WORD_FACTOR, -1, 1 << 64), n)
+        total = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * powers[:len(words)], out=total[1:])
+        return _mixed((total[starts + self.window] - total[starts]) * inverse[starts])
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hashes of all runs, and the numbers of words and of runs of each text."""
@@ -71,10 +85,10 @@ class RunHasher:
         firsts = np.cumsum([1, *(len(x) + 1 for x in texts)])
         words = np.diff(np.searchsorted(starts, firsts))
         runs = np.maximum(words - self.window + 1, 0)
-        hashes = self._sums(letters.astype(np.uint64) + np.uint64(1), BYTE_FACTOR, starts, ends)
+        hashes = self._words(letters, starts, ends)
         first_word = np.repeat(np.cumsum(words) - words - (np.cumsum(runs) - runs), runs)
         at = first_word + np.arange(len(first_word))
-        return self._sums(hashes, WORD_FACTOR, at, at + self.window), words, runs
+        return self._runs(hashes, at), words, runs
 
 
 def first_owners(hashes: np.ndarray, ids: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -228,12 +242,13 @@ def remove_repeats(docs: DataFrame, window: int = 13, blocks: int | None = None)
 
     A word goes if it lies in a run of ``window`` words that a document with a
     lesser id has too.  ``blocks`` is the number of index blocks, each of which a
-    task holds in memory; by default it is four times the session's number of
-    shuffle partitions.
+    task holds in memory; by default it follows from the size of all texts.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = blocks or 4 * buckets
     keyed = with_key(docs)
+    if not blocks:
+        size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        blocks = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_BYTES)
+    buckets = -(-blocks // 4)
     repeats = keyed.mapInArrow(_index(blocks, window), ENTRY_SQL).groupBy("block").applyInArrow(_look_up(buckets), ENTRY_SQL)
     found = saved(repeats.groupBy("block").applyInArrow(_by_document, "doc_id bigint, text_hash bigint, found binary"), "repeated-runs")
     parse = _parse(window)
