@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -76,6 +77,17 @@ def test_words_that_polynomials_modulo_powers_of_two_confuse():
     assert runs.tolist() == [1, 1] and hashes[0] != hashes[1]
 
 
+def test_columns_keep_their_names(spark):
+    passage = " ".join(make_words(99, 20))
+    names = ["_hash", "_size", "_piece", "_row", "_shard", "_first", "_id", "_starts", "_ends", "doc", "starts", "ends", "items", "text_hash", "coverage"]
+    docs = spark.createDataFrame([(i, f"{passage if i % 2 else ''} " + " ".join(make_words(i, 60)), *range(len(names))) for i in range(20)],
+                                 f"doc_id bigint, text string, {', '.join(f'{n} int' for n in names)}")
+    clean = decontamination.decontaminate(docs, spark.createDataFrame([(1, passage)], "item_id bigint, text string"))
+    assert clean.columns == docs.columns and clean.where(F.contains("text", F.lit(passage))).count() == 0
+    for result in (clean, sharding.assign_shards(docs, 3)):
+        assert {tuple(r[n] for n in names) for r in result.collect()} == {tuple(range(len(names)))} and result.count() == 20
+
+
 def test_golomb_codes_round_trip():
     values = np.unique(np.random.default_rng(1).integers(1 << 40, 1 << 63, 500).astype(np.uint64))
     for part in (values, values[:1], np.array([1 << 40], np.uint64)):
@@ -243,6 +255,19 @@ def test_secrets(spark, no_docs):
     assert secret_scan.find_secrets(no_docs).count() == 0
 
 
+def test_random_letters_are_told_from_long_names(spark):
+    # Keys drawn at random for the test, and names as programmers write them.
+    rng = random.Random(2)
+    keys = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", k=40)) for _ in range(40)]
+    names = """AbstractSingletonProxyFactoryBean getElementsByTagNameAndAttribute InternalFrameInternalFrameTitlePaneMaximizeButtonPainter
+        SimpleBeanFactoryAwareAspectInstanceFactory setDefaultUncaughtExceptionHandler TransactionAwarePersistenceManagerFactoryProxy
+        Donaudampfschifffahrtsgesellschaft Incomprehensibilities
+        donaudampfschifffahrtsgesellschaftsKapitaen RequestMappingHandlerAdapterConfiguration isEnabledForCurrentUserAndOrganisation""".split()
+    docs = spark.createDataFrame(list(enumerate(keys + names)), "doc_id bigint, text string")
+    found = {r.doc_id for r in secret_scan.find_secrets(docs).where(F.size("found") > 0).collect()}
+    assert len(found & set(range(40))) >= 36 and len(found - set(range(40))) <= len(names) // 4
+
+
 def test_very_many_secrets_in_one_text(spark):
     # All strings here are made up for the test.
     text = " ".join(f"{i:05d}deadbeefcafe token={i:05d}-value-{i:05d}" for i in range(20_000))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 import pyarrow as pa
@@ -28,10 +29,10 @@ BLOCK_WORDS = 200_000
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
-FOUND = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()),
+FOUND = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_words", pa.int64()),
                    ("starts", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("items", pa.list_(pa.string()))])
-FOUND_SQL = ("doc_id bigint, text_hash bigint, text string, n_words bigint, "
-             "starts array<bigint>, ends array<bigint>, items array<string>")
+FOUND_SQL = ("doc_id bigint, text_hash bigint, n_words bigint, starts array<bigint>, ends array<bigint>, "
+             "items array<string>")
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -145,40 +146,57 @@ def _blocks(benchmark: DataFrame, window: int) -> Iterator[dict]:
     yield build_automaton(items, window)
 
 
+def _scan(automaton, window: int):
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for text in as_bytes(batch):
+                words = words_of(text)
+                spans, items = find_runs(words, automaton.value, window)
+                rows.append((len(words), [x[0] for x in spans], [x[1] for x in spans], sorted(items)))
+            found = [pa.array(c, f.type) for c, f in zip(zip(*rows), list(FOUND)[2:])] if rows else [pa.array([], f.type) for f in list(FOUND)[2:]]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), *found], schema=FOUND)
+    return run
+
+
+def _merge(batches):
+    """Join the spans and items that several blocks gave for a document."""
+    for batch in batches:
+        starts, ends, items = [], [], []
+        for first, last, names in zip(*(batch.column(c).to_pylist() for c in ("starts", "ends", "items"))):
+            spans = []
+            for start, end in sorted(zip(first, last), key=lambda x: x[1]):
+                add_span(spans, start, end)
+            starts.append([x[0] for x in spans])
+            ends.append([x[1] for x in spans])
+            items.append(sorted(set(names)))
+        columns = [batch.column(c) for c in ("doc_id", "text_hash", "n_words")]
+        yield pa.RecordBatch.from_arrays([*columns, *(pa.array(x, FOUND.field(n).type) for n, x in (("starts", starts), ("ends", ends), ("items", items)))],
+                                         schema=FOUND)
+
+
 def find_benchmark_runs(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """One row per document: ``n_words``, the hit spans (``starts``, ``ends`` in words) and ``items`` found."""
-    context = docs.sparkSession.sparkContext
-
-    def scan(automaton, keep_text: bool):
-        def run(batches):
-            for batch in batches:
-                rows = {name: [] for name in ("n_words", "starts", "ends", "items")}
-                before = batch.select(["starts", "ends", "items"]).to_pylist()
-                for text, old in zip(as_bytes(batch), before):
-                    words = words_of(text)
-                    spans, items = find_runs(words, automaton.value, window)
-                    if old["starts"]:
-                        every, spans = sorted([*spans, *zip(old["starts"], old["ends"])], key=lambda x: x[1]), []
-                        for start, end in every:
-                            add_span(spans, start, end)
-                    rows["n_words"].append(len(words))
-                    rows["starts"].append([x[0] for x in spans])
-                    rows["ends"].append([x[1] for x in spans])
-                    rows["items"].append(sorted(items.union(old["items"])))
-                text = batch.column("text") if keep_text else pa.nulls(batch.num_rows, pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("text_hash"), text,
-                     *(pa.array(rows[n], FOUND.field(n).type) for n in rows)], schema=FOUND)
-        return run
-
-    none = F.array().cast("array<bigint>")
-    found = with_key(docs).select("*", none.alias("starts"), none.alias("ends"), F.array().cast("array<string>").alias("items"))
-    blocks = _blocks(benchmark, window)
+    """One row per document: ``n_words``, the hit spans (``starts``, ``ends`` in words) and ``items`` found.
+
+    A large benchmark is cut into blocks, each scanned for in a pass over all
+    documents; of all passes but the last only the documents with hits are stored.
+    """
+    context, keyed = docs.sparkSession.sparkContext, with_key(docs)
+    earlier, blocks = [], _blocks(benchmark, window)
     block = next(blocks)
     for following in blocks:
-        found = saved(found.mapInArrow(scan(context.broadcast(block), True), FOUND_SQL), "benchmark-runs")
+        hits = keyed.mapInArrow(_scan(context.broadcast(block), window), FOUND_SQL).where(F.size("starts") > 0)
+        earlier.append(saved(hits, "benchmark-runs").dropDuplicates(["doc_id", "text_hash"]))
         block = following
-    return found.mapInArrow(scan(context.broadcast(block), False), FOUND_SQL).drop("text")
+    found = keyed.mapInArrow(_scan(context.broadcast(block), window), FOUND_SQL)
+    if not earlier:
+        return found
+    lists = ["starts", "ends", "items"]
+    before = (reduce(DataFrame.unionByName, earlier).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+              .agg(*[F.flatten(F.collect_list(c)).alias(f"_{c}") for c in lists]))
+    both = found.join(before, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left").select(
+        "doc_id", "text_hash", "n_words", *[F.when(F.col("_hash").isNull(), F.col(c)).otherwise(F.concat(c, f"_{c}")).alias(c) for c in lists])
+    return both.mapInArrow(_merge, FOUND_SQL)
 
 
 def hit_words() -> F.Column:
@@ -209,11 +227,13 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_c
     found = find_benchmark_runs(docs, benchmark, window).where(F.size("starts") > 0)
     found = saved(found.select("doc_id", "text_hash", "starts", "ends", (hit_words() / F.col("n_words")).alias("coverage"))
                   .dropDuplicates(["doc_id", "text_hash"]), "contaminated")
-    part = found.where(F.col("coverage") <= max_coverage).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends"))
+    # New columns, told apart from those of docs by their table whatever their names.
+    part = found.where(F.col("coverage") <= max_coverage).select(*[F.col(c).alias(f"run_{c}") for c in ("doc_id", "text_hash", "starts", "ends")])
     dirty = pick(docs, found, "left_semi")
-    same = dirty["doc_id"].cast("bigint").eqNullSafe(part["_id"]) & (F.xxhash64(dirty["text"]) == part["_hash"])
-    cleaned = dirty.join(part, same).withColumn("text", without_words("text", "_starts", "_ends"))
+    same = dirty["doc_id"].cast("bigint").eqNullSafe(part["run_doc_id"]) & (F.xxhash64(dirty["text"]) == part["run_text_hash"])
+    text = without_words(dirty["text"], part["run_starts"], part["run_ends"])
+    columns = {c: dirty[c] for c in docs.columns} | {"text": text}
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return pick(docs, found, "left_anti").unionByName(cleaned.select(*docs.columns))
+        columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    cleaned = dirty.join(part, same).select(*[column.alias(name) for name, column in columns.items()])
+    return pick(docs, found, "left_anti").unionByName(cleaned)

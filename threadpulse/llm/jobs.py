@@ -91,8 +91,11 @@ def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The places of passwords, keys and random strings in every document."""
     found = secret_scan.find_secrets(table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}")
-              for k, name in enumerate(secret_scan.KINDS[:3])]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint")
+
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(secret_scan.KINDS[:3])]
     base = F.filter("found", lambda s: s["kind"] < 3)
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
                         secret_scan.span_list(F.col("found")).alias("spans"))

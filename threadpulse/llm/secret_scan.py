@@ -22,14 +22,14 @@ from threadpulse.llm.storage import saved
 ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
-# Possible random strings: long, with both letters and digits.
+# Possible random strings: long, with letters and digits, or letters with a capital after a small one.
 CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
 RANDOM = 3
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Encodings from the narrowest on, with the characters in the order of their values.
-ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER,
+ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER, UPPER + LOWER,
              UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_"]
 
 SPAN = "struct<start: int, kind: int, end: int, value: string>"
@@ -60,7 +60,7 @@ def _placed(scanned: DataFrame) -> DataFrame:
     apart = good.withColumns({"reach": F.max(F.when(base, F.col("end"))).over(from_left),
                               "next": F.min(F.when(base, F.col("start"))).over(from_right)})
     free = F.coalesce(F.col("reach") <= F.col("start"), F.lit(True)) & F.coalesce(F.col("next") >= F.col("end"), F.lit(True))
-    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
+    mixed = F.col("value").rlike("[A-Za-z]") & (F.col("value").rlike("[0-9]") | F.col("value").rlike("^[A-Z]*[a-z]+[A-Z][A-Za-z]*$"))
     return apart.where(base | (free & mixed)).select("row", "start", "kind", "end", "value")
 
 

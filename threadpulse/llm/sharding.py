@@ -103,8 +103,9 @@ def assign_shards(docs: DataFrame, shards: int = 40, tolerance: float = 0.002,
 
     The columns replace any of these names.
     """
-    sized = docs.withColumns({"_hash": F.xxhash64("text"),
-                              "_size": (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("bigint")})
+    # The columns of docs stay together in one, so that none clashes with those added here.
+    sized = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("_hash"),
+                        (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("bigint").alias("_size"))
     keys = saved(sized.select("doc_id", "_hash", "_size"), "shard-keys")
     splitters, known = find_splitters(keys, shards, tolerance, rows_per_task)
 
@@ -128,9 +129,8 @@ def assign_shards(docs: DataFrame, shards: int = 40, tolerance: float = 0.002,
     return (sized.withColumn("_piece", _piece(sized, pieces))
             .withColumn("_row", F.row_number().over(inside))
             .join(F.broadcast(places), "_piece")
-            .withColumns({"size": F.col("_size"), "shard": F.col("_shard"),
-                          "slot": F.col("_first") + F.col("_row") - 1})
-            .drop("_hash", "_size", "_piece", "_row", "_shard", "_first"))
+            .select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in ("size", "shard", "slot")],
+                    F.col("_size").alias("size"), F.col("_shard").alias("shard"), (F.col("_first") + F.col("_row") - 1).alias("slot")))
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 40) -> None:

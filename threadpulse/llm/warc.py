@@ -165,11 +165,14 @@ def _read_files(batches):
 
 
 def _decode(batches):
-    """Replace each response's block by its payload, which must have the stated digest."""
+    """Join each response's blocks, which must be complete, to its payload, which must have the stated digest."""
     for batch in batches:
         payloads = []
-        for kind, digest, block in zip(*(batch.column(c).to_pylist() for c in ("record_type", "payload_digest", "block"))):
-            payloads.append(unchunked(block) if kind == "response" else None)
+        for kind, digest, blocks, total, origin in zip(*(batch.column(c).to_pylist() for c in (
+                "record_type", "payload_digest", "blocks", "total_bytes", "origin"))):
+            if blocks is None or total is not None and sum(map(len, blocks)) != total:
+                raise ValueError(f"segments are missing of {origin}")
+            payloads.append(unchunked(b"".join(blocks)) if kind == "response" else None)
             if kind == "response" and digest and digest_of(payloads[-1]) != digest:
                 raise ValueError(f"a payload doesn't have its record's digest {digest}")
         sizes = [old if x is None else len(x) for x, old in zip(payloads, batch.column("payload_bytes").to_pylist())]
@@ -181,19 +184,18 @@ def _decode(batches):
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per page in the WARC files under ``path``; ``payload`` is NULL for revisits.
 
-    Fails if segments are missing or a payload differs from its digest.
+    Records of other types, such as requests, are passed over.  Fails if segments are missing or a payload differs from its digest.
     """
     records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(_read_files, RECORD_SQL)
-    whole = records.where("segment is null")
-    first = F.min_by(F.struct("record_id", "record_type", "page_id", "url", "payload_bytes", "payload_digest", "refers_to"), "segment")
+    fields = ["record_type", "page_id", "url", "payload_bytes", "payload_digest", "refers_to"]
+    pages = F.col("record_type").isin("response", "revisit")
+    whole = records.where(F.col("segment").isNull() & pages).select(
+        *fields, "origin", F.lit(None).cast("bigint").alias("total_bytes"), F.array("block").alias("blocks"))
     parts = F.array_sort(F.collect_list(F.struct("segment", "block")))
     joined = (records.where("segment is not null").groupBy("origin")
-              .agg(first.alias("first"), parts.alias("parts"), F.max("total_bytes").alias("total_bytes"))
-              .select("first.*", F.lit(1).cast("bigint").alias("segment"), "origin", "total_bytes",
-                      F.aggregate("parts", F.lit(b""), lambda done, p: F.concat(done, p["block"])).alias("block")))
-    complete = F.octet_length("block") == F.col("total_bytes")
-    joined = joined.withColumn("block", F.when(complete, F.col("block")).otherwise(
-        F.raise_error(F.concat(F.lit("segments are missing of "), F.col("origin")))))
+              .agg(F.min_by(F.struct(*fields), "segment").alias("first"), parts.alias("parts"),
+                   F.coalesce(F.max("total_bytes"), F.lit(-1)).alias("total_bytes"))
+              .select("first.*", "origin", "total_bytes", F.col("parts.block").alias("blocks")))
     return whole.unionByName(joined).mapInArrow(
         _decode, "page_id bigint, url string, record_type string, payload_digest string, refers_to bigint, "
                  "payload_bytes bigint, payload binary")
