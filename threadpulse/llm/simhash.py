@@ -33,6 +33,8 @@ SEED = 42
 # Node pairs followed at a time, and the fingerprints that one task may join.
 MAX_FRONTIER = 1 << 20
 MAX_SUBTREE = 1 << 20
+# Text hashed at a time: its shingles take about fifty times as much memory.
+PORTION_BYTES = 1 << 20
 SPLIT_BITS = 8
 
 
@@ -61,7 +63,7 @@ def fingerprints_of(texts: list[bytes], words_each: int) -> np.ndarray:
 def add_fingerprints(docs: DataFrame, words_each: int = 3) -> DataFrame:
     """``doc_id``, ``text_hash`` and the 64-bit ``fingerprint`` of every document."""
     def run(batches):
-        for batch in portions(batches):
+        for batch in portions(batches, most=PORTION_BYTES):
             found = fingerprints_of(as_bytes(batch), words_each).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(found)],
                                              names=["doc_id", "text_hash", "fingerprint"])
