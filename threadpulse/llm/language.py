@@ -158,7 +158,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return found.withColumns({"lang_pred": F.col("_language.lang"), "score": F.col("_language.score")}).drop("_language")
 
 
-def drop_unreadable(docs: DataFrame, model: LanguageModel, least_score: float = 0.3, sure_from: int = 200) -> DataFrame:
+def drop_unreadable(docs: DataFrame, model: LanguageModel, least_score: float = 0.25, sure_from: int = 200) -> DataFrame:
     """``docs`` without texts in no language or in none that the model knows, in the same columns.
 
     NULL texts and texts without a letter go, and so do texts of ``sure_from``
