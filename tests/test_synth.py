@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadpulse import schema as S
 from threadpulse.operators.delete_cap import cap_topic_deletes
-from threadpulse.operators.synth import synth_logs, synth_messages, synth_topics, synth_users
+from threadpulse.operators.synth import Pool, synth_logs, synth_messages, synth_topics, synth_users
 
 CODES = [c for c, _ in S.ACTION_TYPES]
 
@@ -66,6 +66,13 @@ def test_synth_tables_do_not_depend_on_partitioning(spark):
     assert len({r[1] for r in synth_users(spark, 50, "2026-01-01", 10, 4).collect()}) == 50
 
 
+def test_picks_from_a_large_pool_do_not_broadcast_it(spark):
+    pool = Pool(spark.range(1000, 151_000))
+    picked = pool.pick(spark.range(20), F.col("id") * 7000, "value")
+    assert "SortMergeJoin" in picked._jdf.queryExecution().executedPlan().toString()
+    assert {r["id"]: r["value"] for r in picked.collect()} == {k: 1000 + 7000 * k for k in range(20)}
+
+
 def test_synth_logs_laws(spark):
     users = synth_users(spark, 30, "2026-01-01", 8, 11)
     topics = synth_topics(users, "2026-01-01", 8, 11, n=25)

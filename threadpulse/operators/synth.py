@@ -4,7 +4,7 @@ Rows come from ``spark.range`` and ``explode(sequence(...))``; every random
 value is a hash of (seed, table, row key, field), so a seed gives the same
 rows on any cluster.  Picks "uniform over a pool" index the pool's distinct
 ids densely and join on a uniform index; a pool is broadcast only when its
-counted size is small enough.
+counted size is small enough, otherwise picks and pool are shuffled by index.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from threadpulse.functions.random import chance, uniform_int
 from threadpulse.operators.delete_cap import delete_cap_plan
 from threadpulse.operators.ids import with_dense_index
 
-MAX_BROADCAST_POOL = 5_000_000
+MAX_BROADCAST_POOL = 100_000
 SECONDS_PER_DAY = 86_400
 
 
@@ -50,8 +50,8 @@ class Pool:
 
     def pick(self, df: DataFrame, index: Column, out: str) -> DataFrame:
         pool = self.frame.select(F.col("_idx").alias(f"_{out}_idx"), F.col("_value").alias(out))
-        if self.size <= MAX_BROADCAST_POOL:
-            pool = F.broadcast(pool)
+        # The size of the picks is unknown to the planner, so it must not broadcast them either.
+        pool = F.broadcast(pool) if self.size <= MAX_BROADCAST_POOL else pool.hint("merge")
         return df.withColumn(f"_{out}_idx", index).join(pool, f"_{out}_idx", "left") \
             .drop(f"_{out}_idx")
 
@@ -110,7 +110,8 @@ def synth_logs(users: DataFrame, topics: DataFrame, messages: DataFrame, action_
     Topic events succeed with probability 0.95 (a failure has no account);
     messages are anonymous half the time; first visits are anonymous; other
     actions have an account.  Delete attempts are then capped per shard by the
-    topics alive that day, so no shard's day ends below zero topics.
+    topics alive that day, so no shard's day ends below zero topics.  The attempts
+    are stored before that, so each pool is joined once.
     """
     spark = users.sparkSession
     start_epoch = _epoch(start)
@@ -149,7 +150,7 @@ def synth_logs(users: DataFrame, topics: DataFrame, messages: DataFrame, action_
         .when(action == S.WRITE_MESSAGE, F.lit(S.TARGET_MESSAGE)).cast("int").alias("target_type"),
         F.when(is_topic, F.col("_topic")).when(action == S.WRITE_MESSAGE, F.col("_message"))
         .otherwise(none).alias("target_id"),
-        "success")
+        "success").checkpoint()
     topic_events = logs.where(is_topic).withColumn("day", F.date_add(F.lit(to_date_value(start)), F.col("d")))
     _, kept = delete_cap_plan(topic_events, stream="shard")
     kept_deletes = kept.where(F.col("action") == S.DELETE_TOPIC).select(*S.LOG_COLUMNS)
