@@ -12,6 +12,7 @@ import threadpulse.operators as ops_pkg
 from compare import assert_same, duck_rows
 from threadpulse import jobs
 from threadpulse import schema as S
+from threadpulse.operators import activity as ACT
 from threadpulse.operators.presence import accounts_online
 from threadpulse.operators.steps import registration_to_first_topic
 from threadpulse.operators.topics import message_topic_state
@@ -133,3 +134,14 @@ def test_a_deletion_is_later_than_a_creation_at_the_same_time(spark):
     messages = spark.createDataFrame([(i, "x", t, None, at(h)) for i, t, h in written], S.MESSAGES)
     found = {r.id: (r.state, r.since and (r.since - at(0).replace(tzinfo=None)) // dt.timedelta(hours=1)) for r in message_topic_state(messages, logs).collect()}
     assert found == {1: ("none", None), 2: ("deleted", 0), 3: ("deleted", 0), 4: ("open", 50), 5: ("open", 50), 6: ("none", None), 7: ("none", None), 8: ("open", 1)}
+
+
+def test_visits_of_a_larger_log_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ACT, "ROWS_PER_TASK", 100)
+    # made-up actions: 300 accounts act ten times, the last time after a pause
+    logs = spark.range(3000).selectExpr(
+        "3 AS action", "id % 300 AS user_id",
+        "timestamp_seconds(1767225600 + 600 * (id div 300) + if(id >= 2700, 3600, 0)) AS event_time")
+    visits = ACT.account_sessions(logs)
+    assert visits.rdd.getNumPartitions() == 30
+    assert {(r["n_events"], r["count"]) for r in visits.groupBy("n_events").count().collect()} == {(9, 300), (1, 300)}

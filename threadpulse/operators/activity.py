@@ -13,6 +13,8 @@ from threadpulse.functions.numeric import exact_pct
 from threadpulse.operators.calendars import calendar_range, check_period
 from threadpulse.operators.events import with_utc_day
 
+ROWS_PER_TASK = 1_000_000
+
 
 def daily_active_accounts(logs: DataFrame) -> DataFrame:
     """Per UTC day with any dated log row: distinct accounts that acted and the
@@ -97,14 +99,15 @@ def active_accounts_in_days(logs: DataFrame, from_date, to_date, days: int = 30)
     return calendar_range(logs.sparkSession, first, last).join(changes, "day", "left").select("day", running.cast("bigint").alias("active_accounts"))
 
 
-def session_slots(logs: DataFrame, gap: dt.timedelta) -> DataFrame:
+def session_slots(logs: DataFrame, gap: dt.timedelta, n_rows: int = 0) -> DataFrame:
     """Per account and slot of the length of ``gap``: first and last action and their number.
 
     Actions in one slot always belong to the same visit.
     """
     at = F.unix_micros("event_time")
-    return (logs.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-            .groupBy("user_id", (at - F.pmod(at, F.lit(_micros(gap)))).alias("slot"))
+    actions = (logs.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+               .select("user_id", (at - F.pmod(at, F.lit(_micros(gap)))).alias("slot"), "event_time"))
+    return (_dealt(actions, n_rows, "user_id", "slot").groupBy("user_id", "slot")
             .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n")))
 
 
@@ -112,20 +115,38 @@ def _micros(gap: dt.timedelta) -> int:
     return max(gap // dt.timedelta(microseconds=1), 1)
 
 
-def join_slots(slots: DataFrame, gap: dt.timedelta) -> DataFrame:
-    """Visits made of slots that follow each other within ``gap``."""
-    by_account = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_account))
-    return (slots.withColumn("_starts", (pause > gap // dt.timedelta(microseconds=1)).cast("int"))
-            .withColumn("_session", F.sum(F.coalesce("_starts", F.lit(0))).over(by_account))
-            .groupBy("user_id", "_session")
-            .agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("n_events"))
-            .drop("_session"))
+def _dealt(df: DataFrame, n_rows: int, *columns: str) -> DataFrame:
+    """Rows with equal columns side by side, in more partitions for a larger table, so that no task needs more memory."""
+    tasks = n_rows // ROWS_PER_TASK
+    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(tasks, *columns)
+    return df.repartition(*columns)
+
+
+def join_slots(slots: DataFrame, gap: dt.timedelta, n_rows: int = 0) -> DataFrame:
+    """Visits made of slots that follow each other within ``gap``.
+
+    A slot may come in several parts.  A visit ends where the account's next one
+    starts, so its end and size are read off running totals of the sorted parts.
+    """
+    by_account = Window.partitionBy("user_id").orderBy("first")
+    before = by_account.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_account.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pause = F.unix_micros("first") - F.unix_micros("_reached")
+    starts = (_dealt(slots, n_rows, "user_id")
+              .select("user_id", "first", F.max("last").over(before).alias("_reached"), F.sum("n").over(before).alias("_n"),
+                      F.max("last").over(whole).alias("_last"), F.sum("n").over(whole).alias("_all"))
+              .where(F.col("_reached").isNull() | (pause > gap // dt.timedelta(microseconds=1))))
+    return starts.select(
+        "user_id", F.col("first").alias("started_at"),
+        F.coalesce(F.lead("_reached").over(by_account), "_last").alias("ended_at"),
+        (F.coalesce(F.lead("_n").over(by_account), "_all") - F.coalesce("_n", F.lit(0))).alias("n_events"))
 
 
 def account_sessions(logs: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
     """Visits of each account: runs of actions that follow each other within ``gap``.
 
-    Actions are counted per slot before the shuffle; an account then has at most one row a slot.
+    Actions are first counted per slot, so even the busiest account has at most one row a slot.
     """
-    return join_slots(session_slots(logs, gap), gap)
+    n_rows = logs.count()
+    return join_slots(session_slots(logs, gap, n_rows), gap, n_rows)
