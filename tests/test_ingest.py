@@ -232,3 +232,17 @@ def test_one_table_loads_with_omitted_columns(spark, scratch):
     assert all(r["created_at"] is not None for r in rows)
     Path(f"{scratch}/new/messages.csv").write_text("topic,id,text\n10,3,\n")
     assert not load_tables(read_dataset_csv(spark, f"{scratch}/new"), dictionaries, scratch).first()["loaded"]
+
+
+def test_incoming_lines_are_parsed_once(spark, scratch):
+    # accounts and incoming lines made up for the test; one line is malformed
+    lines = _lines(spark, {"incoming/1/users.csv": ["id,username,created_at", "2,bob,2026-01-01 10:00:00", "x,cat,2026-01-01 10:00:00"],
+                           "incoming/1/logs.csv": [LOG_HEADER, "3,1,2026-01-01 10:00:00,,,True", "3,2,2026-01-01 11:00:00,,,True"]})
+    reads = spark.sparkContext.accumulator(0)
+
+    def text(line):
+        reads.add(1)
+        return line
+
+    load_incoming_batches(lines.withColumn("line", F.udf(text)("line")), _tables(spark, [(1, "ann", T0)]), scratch)
+    assert reads.value == 4

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ _SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 3
 
 
 def with_dense_index(df: DataFrame, order: list[Column], start, name: str = "id",
-                     num_partitions: int | None = None) -> DataFrame:
+                     num_partitions: int | None = None,
+                     keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``name`` = start + 1, start + 2, ... following ``order``.
 
     Rows are range-partitioned on the order (sampled boundaries split a hot day
@@ -18,12 +21,14 @@ def with_dense_index(df: DataFrame, order: list[Column], start, name: str = "id"
     rows are checkpointed to reliable storage so positions never change on a
     retry, then a per-partition count (one row per partition) gives each
     partition's offset.  Rows equal in every order column are interchangeable.
+    ``keep`` may store the tagged rows in another way that holds on a retry.
     """
     # Without an explicit count, adaptive execution may merge small neighbouring
     # ranges; merged partitions stay in range order, so positions remain exact.
     ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
               else df.repartitionByRange(*order)).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = keep(tagged) if keep else tagged.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _SHIFT)
     counts = tagged.groupBy(part.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -26,7 +26,7 @@ from threadpulse.operators.joins import SALT_BUCKETS, join_keys
 from threadpulse.plans import report as R
 from threadpulse.plans import snapshot as SN
 from threadpulse.plans.maintenance import fill_defaults
-from threadpulse.session import path_exists
+from threadpulse.session import path_exists, stored
 from threadpulse.sources.batches import batch_name, bad_lines, file_kind, good_lines, parse_lines
 
 ORDERED_TABLES = ("users", "topics", "messages", "logs")
@@ -80,7 +80,7 @@ def assign_and_record_ids(logs: DataFrame, store: str, after: int | None = None,
     """
     spark = logs.sparkSession
     after = max(read_id_counter(spark, store), after or 0)
-    numbered = with_dense_index(logs, order or log_order(), after)
+    numbered = with_dense_index(logs, order or log_order(), after, keep=lambda rows: stored(rows, "numbered-log"))
     top = numbered.agg(F.max("id")).first()[0]
     if top is not None:
         record_id_counter(spark, store, int(top))
@@ -325,7 +325,7 @@ def load_valid_rows(staged: dict[str, DataFrame], dictionaries: dict[str, DataFr
         if table != "logs":
             rows = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
         missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in S.REQUIRED_COLUMNS[table]])
-        stored = read_managed(spark, store, table)
+        managed = read_managed(spark, store, table)
         outcome = F.when(missing, "missing_value")
         if table == "logs":
             outcome = outcome.when(~F.col("action").isin(codes["action_type"]) | ~F.col("target_type").isin(codes["target_types"]),
@@ -333,13 +333,13 @@ def load_valid_rows(staged: dict[str, DataFrame], dictionaries: dict[str, DataFr
         judged = rows
         for key in LOAD_KEYS.get(table, []):
             held = rows.where(~missing).select(key)
-            repeated = (held if stored is None else held.unionByName(stored.select(key))).groupBy(key).count().where("count > 1")
+            repeated = (held if managed is None else held.unionByName(managed.select(key))).groupBy(key).count().where("count > 1")
             judged = _flag(judged, key, repeated, f"_{key}_twice")
             outcome = outcome.when(F.col(f"_{key}_twice"), "duplicate_key")
         for column, parent in LOAD_REFERENCES.get(table, []):
             judged = _flag(judged, column, missing_parents(rows, column, parents[parent]), f"_{column}_unknown")
             outcome = outcome.when(F.col(f"_{column}_unknown"), "unknown_reference")
-        judged = judged.withColumn("outcome", outcome.otherwise("loaded")).select("outcome", *rows.columns).checkpoint()
+        judged = stored(judged.withColumn("outcome", outcome.otherwise("loaded")).select("outcome", *rows.columns), f"judged-{table}")
         if table != "logs":
             counts.append(judged.select(F.lit(table).alias("table_name"), F.lit("repeated").alias("outcome"), (F.col("_n") - 1).alias("n")))
             rejected.append(judged.where("_n > 1").select(F.lit(table).alias("table_name"), F.lit("repeated").alias("outcome"),
@@ -350,7 +350,7 @@ def load_valid_rows(staged: dict[str, DataFrame], dictionaries: dict[str, DataFr
         loads[table] = judged.where("outcome = 'loaded'").select(*columns)
         if table in ("users", "topics"):
             ids = loads[table].select("id")
-            parents[table] = ids if stored is None else ids.unionByName(stored.select("id"))
+            parents[table] = ids if managed is None else ids.unionByName(managed.select("id"))
     result = _union_all(counts).groupBy("table_name", "outcome").agg(F.sum("n").alias("n_rows")).where("n_rows > 0").checkpoint()
     _load_staged({**loads, "rejected": _union_all(rejected), "valid_loads": result.withColumn("mark", F.lit(mark))}, store, "valid rows")
     return result
@@ -552,7 +552,7 @@ def load_incoming_batches(lines: DataFrame, tables: dict[str, DataFrame], store:
     given = {t: _continued(spark, root, t, tables.get(t)) for t in ORDERED_TABLES}
     statuses, accepted, quarantined, cached = {}, {}, [], []
     for table in ("users", "topics", "messages"):
-        parsed = _with_batch(parse_lines(lines, table))
+        parsed = stored(_with_batch(parse_lines(lines, table)), f"parsed-{table}")
         quarantined.append(bad_lines(parsed).select("file_name", "line_no", "line", "batch",
                                                     F.col("reason").alias("status")))
         parents = {p: _parent_first_batch(given[p], accepted.get(p)) for p in ("users", "topics")}
@@ -560,14 +560,14 @@ def load_incoming_batches(lines: DataFrame, tables: dict[str, DataFrame], store:
         status = _resolve_keyed(table, parsed, given[table], parents, cached).checkpoint()
         statuses[table] = status
         accepted[table] = status.where(F.col("status") == "appended")
-    parsed = _with_batch(parse_lines(lines, "logs"))
+    parsed = stored(_with_batch(parse_lines(lines, "logs")), "parsed-logs")
     quarantined.append(bad_lines(parsed).select("file_name", "line_no", "line", "batch",
                                                 F.col("reason").alias("status")))
     parents = _parent_first_batch(given["users"], accepted["users"])
     logs_ok = _reference_ok(good_lines(parsed), "user_id", parents, "_ref0")
-    log_status = logs_ok.withColumn(
+    log_status = stored(logs_ok.withColumn(
         "status", F.when(F.col("_ref0"), F.lit("appended")).otherwise(F.lit("unknown_reference"))
-    ).drop("_ref0").checkpoint()
+    ).drop("_ref0"), "judged-lines")
 
     line_cols = ["file_name", "line_no", "line", "batch", "status"]
     everything = _union_all([*quarantined, *[statuses[t].select(*line_cols) for t in statuses],
